@@ -106,14 +106,14 @@ def with_segment_start(
     before each row of the same key (the segment it belongs to).
     """
     keys = list(keys)
-    b = _bucketed(df.withColumn("__start", F.when(is_start, F.col(order_col))), order_col, width)
+    b = _bucketed(df.withColumn("__seg_start", F.when(is_start, F.col(order_col))), order_col, width)
     w_in = (
         Window.partitionBy(*keys, _B)
         .orderBy(order_col)
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    b = b.withColumn("__in_bucket", F.max("__start").over(w_in))
-    edges = b.groupBy(*keys, _B).agg(F.max("__start").alias("__last_start"))
+    b = b.withColumn("__in_bucket", F.max("__seg_start").over(w_in))
+    edges = b.groupBy(*keys, _B).agg(F.max("__seg_start").alias("__last_start"))
     edges = edges.withColumn(
         "__carry",
         F.max("__last_start").over(
@@ -123,5 +123,5 @@ def with_segment_start(
     return (
         b.join(edges, [*keys, _B], "left")
         .withColumn(out_col, F.coalesce("__in_bucket", "__carry"))
-        .drop("__start", "__in_bucket", "__carry", _B)
+        .drop("__seg_start", "__in_bucket", "__carry", _B)
     )
