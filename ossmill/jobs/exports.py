@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 CMDB_URL_CONF = "spark.ossmill.cmdb.url"
 CMDB_USER_CONF = "spark.ossmill.cmdb.user"
 CMDB_PASSWORD_CONF = "spark.ossmill.cmdb.password"
-DEFAULT_CMDB_URL = "https://cmdb.example.invalid/api/devices"
 
 
 def stage_crm_export(ws: Workspace, insights: DataFrame, as_of=None) -> DataFrame:
@@ -67,7 +66,7 @@ def crm_sync_diff(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def _cmdb_settings(spark: SparkSession) -> tuple[str, str, str]:
     return (
-        spark.conf.get(CMDB_URL_CONF, DEFAULT_CMDB_URL),
+        spark.conf.get(CMDB_URL_CONF, ex.DEFAULT_CMDB_URL),
         spark.conf.get(CMDB_USER_CONF, ""),
         spark.conf.get(CMDB_PASSWORD_CONF, ""),
     )
@@ -142,3 +141,10 @@ def compact_table(spark: SparkSession, data_dir: str, target_bytes: int = 1 << 3
     ws = Workspace(spark, label="compact_table")
     land_from(spark, data_dir, "alarm_messages.parquet", ws, ws.checkpoint("compact_landing"))
     return tbl.compact_table(ws, "bronze.network_events", "ingestion_date", target_bytes)
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Run the whole chain in order and return its run-log row."""
+    from ossmill.plans.refresh import run_full_refresh
+
+    return run_full_refresh(spark, data_dir, as_of=as_of)

@@ -48,7 +48,7 @@ COUNT_MODES = ("true", "joined")
 
 
 def service_stats(services: DataFrame) -> DataFrame:
-    """Per customer: service rows, ACTIVE ones, price sum, mean, distinct and non-NULL counts."""
+    """Per customer: service rows, ACTIVE ones, price sum, distinct and non-NULL price counts."""
     return (
         services.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -56,7 +56,6 @@ def service_stats(services: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("s"),
             F.count_if(F.col("service_status") == "ACTIVE").alias("a"),
             F.sum("service_price").alias("price_sum"),
-            F.avg("service_price").alias("price_avg"),
             F.count("service_price").alias("priced"),
             F.count_distinct("service_price").alias("distinct_prices"),
         )
@@ -164,7 +163,7 @@ def customer_insights(
         revenue.alias("total_monthly_revenue"),
         (S * rows).cast("long").alias("total_services"),
         (A * rows).cast("long").alias("total_active_services"),
-        (F.col("price_avg") * A).cast("double").alias("avg_monthly_revenue"),
+        (F.col("price_sum").cast("double") / F.col("priced") * A).alias("avg_monthly_revenue"),
         rank.cast("int").alias("top_service_rank"),
     )
     return out.withColumn(
