@@ -261,11 +261,25 @@ def post_records(
     frame posts when evaluated; write it once (see ``deliver``).
     """
     send = transport or _default_transport()
+    _ship_by_value(send)
     rows = records.repartition(partitions) if partitions else records
     fn = _post_partition(url, _auth_header(user, password), send, retries, timeout, backoff)
     return rows.mapInPandas(fn, RECEIPT_SCHEMA)
 
 
+def _ship_by_value(transport) -> None:
+    """Pickle this module and the transport's module by value, so executor
+    tasks run the sender without needing this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in {__name__, type(transport).__module__}:
+        module = sys.modules.get(name)
+        if module is not None and name.startswith("ossmill."):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def _default_transport():
     from ossmill.plans.transport import HttpTransport
 
