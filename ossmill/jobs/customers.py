@@ -60,3 +60,9 @@ def churn_upsell_cube(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 def ticket_volume_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return cust.ticket_volume_forecast(Sources(spark, data_dir).trouble_tickets, as_of)
+
+
+def service_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's monthly revenue and rank within its customer (true counts)."""
+    src = Sources(spark, data_dir)
+    return cust.service_revenue_rank(src.services, c360_frame(src))

@@ -649,3 +649,10 @@ FROM g"""
 DUPLICATE_FILES_SQL = """SELECT lower(sha256(content)) AS sha256, COUNT(*) AS files, SUM(length) AS total_bytes,
        list_sort(list(path)) AS paths
 FROM device_files GROUP BY 1 HAVING COUNT(*) >= 2"""
+
+SERVICE_REVENUE_RANK_SQL = f"""WITH {C360_TRUE_CTE}
+SELECT s.service_id, s.customer_id, s.service_price,
+       CAST(s.service_price * c.active_services AS DECIMAL(38, 2)) AS monthly_revenue,
+       CAST(DENSE_RANK() OVER (PARTITION BY s.customer_id
+                               ORDER BY s.service_price * c.active_services DESC NULLS LAST) AS INTEGER) AS service_rank
+FROM services s JOIN c360 c ON c.customer_id = s.customer_id"""

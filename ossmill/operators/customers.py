@@ -172,13 +172,22 @@ def customer_insights(
     ).select(*INSIGHT_COLUMNS)
 
 
-def service_revenue_rank(services: DataFrame, active_per_customer: DataFrame) -> DataFrame:
-    """Per service: monthly revenue (price x customer's active count) and its dense
-    rank within the customer, highest first, NULL last."""
-    s = services.join(active_per_customer.select("customer_id", "active_services"), "customer_id", "left")
-    s = s.withColumn("monthly_revenue", F.col("service_price") * F.col("active_services"))
-    w = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("monthly_revenue"))
-    return s.withColumn("service_rank", F.dense_rank().over(w))
+def service_revenue_rank(services: DataFrame, c360: DataFrame) -> DataFrame:
+    """Per service: monthly revenue (price x the customer's active count) and
+    its dense rank within the customer, highest first, NULL last.
+
+    The rank is computed over the distinct (customer, revenue) values, which
+    are few per customer, and joined back, so a customer with very many
+    services does not become one window task.
+    """
+    active = c360.select("customer_id", "active_services")
+    s = services.where(F.col("customer_id").isNotNull()).join(active, "customer_id")
+    s = s.withColumn("monthly_revenue", (F.col("service_price") * F.col("active_services")).cast("decimal(38,2)"))
+    values = s.select(F.col("customer_id").alias("__c"), F.col("monthly_revenue").alias("__r")).distinct()
+    w = Window.partitionBy("__c").orderBy(F.desc_nulls_last("__r"))
+    ranks = values.withColumn("service_rank", F.dense_rank().over(w).cast("int"))
+    cond = (F.col("customer_id") == F.col("__c")) & F.col("monthly_revenue").eqNullSafe(F.col("__r"))
+    return s.join(ranks, cond).select("service_id", "customer_id", "service_price", "monthly_revenue", "service_rank")
 
 
 def customer_ticket_top(c360: DataFrame, k: int = 20) -> DataFrame:
