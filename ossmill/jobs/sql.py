@@ -224,7 +224,7 @@ CUSTOMER_360_JOINED_SQL = f"WITH {C360_JOINED_CTE} SELECT {C360_COLUMNS_SQL} FRO
 def _insights_cte(c360_cte: str, joined: bool) -> str:
     tickets_join = "LEFT JOIN trouble_tickets t ON t.customer_id = c.customer_id" if joined else ""
     # The fan-out mode sums per-customer totals over every joined row, as
-    # the reference text does; true counts keep the per-customer totals.
+    # the joined-count definition does; true counts keep the per-customer totals.
     total = "SUM" if joined else "MAX"
     return f"""{c360_cte},
 rev AS (

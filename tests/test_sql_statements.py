@@ -61,6 +61,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, name):
+def test_matches_sql_statement(spark, duck, name):
     job, sql = CASES[name]
     assert_same(job(spark, SF), duck, sql)
