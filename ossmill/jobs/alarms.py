@@ -13,7 +13,7 @@ from ossmill.jobs.network import bronze_alarm_rows, inventory_frame
 from ossmill.operators import alarms as alarm_ops
 from ossmill.operators import network as net
 from ossmill.plans.layers import Workspace
-from ossmill.sources.tables import Sources
+from ossmill.sources.tables import Sources, spread
 from ossmill.sources.xml_feed import XML_ALARM_COLUMNS, parse_xml_alarms
 from ossmill.streaming import alarms as streams
 
@@ -81,7 +81,7 @@ def alarm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split messages: quarantined rows with a reason to
     bronze.network_events_quarantine, good rows to bronze.network_events."""
     ws = Workspace(spark, label="alarm_quarantine")
-    classified = alarm_ops.classify_messages(Sources(spark, data_dir).alarm_messages)
+    classified = alarm_ops.classify_messages(spread(Sources(spark, data_dir).alarm_messages))
     ws.overwrite(alarm_ops.good_alarms(classified), "bronze.network_events", ["ingestion_date"])
     out = ws.overwrite(alarm_ops.quarantined(classified), "bronze.network_events_quarantine")
     return out.select(*alarm_ops.QUARANTINE_COLUMNS)

@@ -8,12 +8,12 @@ from ossmill.operators import alarms as alarm_ops
 from ossmill.operators import inventory as inv
 from ossmill.operators import network as net
 from ossmill.plans.layers import Workspace
-from ossmill.sources.tables import Sources
+from ossmill.sources.tables import Sources, spread
 
 
 def bronze_alarm_rows(src: Sources) -> DataFrame:
     """Bronze alarms as the landing stream parses them, read as a batch."""
-    return alarm_ops.bronze_alarms(src.alarm_messages)
+    return alarm_ops.bronze_alarms(spread(src.alarm_messages))
 
 
 def inventory_frame(src: Sources, as_of=None) -> DataFrame:

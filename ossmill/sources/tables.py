@@ -45,3 +45,15 @@ class Sources:
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster runs in
+    parallel (one large file in one row group) so the parsing after it uses
+    every core. Scans that are already split pass through unchanged, so on
+    large inputs this adds nothing. Round-robin repartitioning sorts first,
+    so a retried task gets the same rows."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
