@@ -103,11 +103,7 @@ PROFILED_TABLES = ("network_elements", "circuits", "customers", "services", "tro
 
 def table_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
-    out = None
-    for name in PROFILED_TABLES:
-        p = quality.column_profile(name, getattr(src, name))
-        out = p if out is None else out.unionByName(p)
-    return out
+    return quality.profile_tables({name: getattr(src, name) for name in PROFILED_TABLES})
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
