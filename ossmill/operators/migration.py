@@ -49,22 +49,19 @@ def reconcile_tables(source: DataFrame, copy: DataFrame, partition_col: str) ->
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Keys whose set of distinct rows differs between two snapshots.
 
-    One shuffle by key: each side's distinct rows are collected per key (a
-    key has few rows) and the sorted sets compared.
+    Rows present on one side only come from two set differences, which
+    shuffle on whole rows, so a key with very many rows is spread out. Their
+    keys are then classified by whether each side has the key at all.
     """
     cols = new.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    tagged = old.select(*cols, F.lit(0).alias("__side")).unionByName(new.select(*cols, F.lit(1).alias("__side")))
-    per_key = tagged.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.array_sort(F.collect_set(F.when(F.col("__side") == 0, row))).alias("__old"),
-        F.array_sort(F.collect_set(F.when(F.col("__side") == 1, row))).alias("__new"),
-    )
-    change = (
-        F.when(F.size("__old") == 0, "INSERT")
-        .when(F.size("__new") == 0, "DELETE")
-        .when(~F.col("__old").eqNullSafe(F.col("__new")), "UPDATE")
-    )
-    return per_key.select(key, change.alias("change")).where(F.col("change").isNotNull())
+    o = old.select(*cols).where(F.col(key).isNotNull())
+    n = new.select(*cols).where(F.col(key).isNotNull())
+    changed = o.subtract(n).select(key).unionByName(n.subtract(o).select(key)).distinct()
+    old_keys = o.select(key).distinct().withColumn("__in_old", F.lit(True))
+    new_keys = n.select(key).distinct().withColumn("__in_new", F.lit(True))
+    j = changed.join(old_keys, key, "left").join(new_keys, key, "left")
+    change = F.when(F.col("__in_old").isNull(), "INSERT").when(F.col("__in_new").isNull(), "DELETE").otherwise("UPDATE")
+    return j.select(key, change.alias("change"))
 
 
 def apply_changes(copy: DataFrame, source: DataFrame, changes: DataFrame, key: str) -> DataFrame:

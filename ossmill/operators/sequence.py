@@ -125,3 +125,32 @@ def with_segment_start(
         .withColumn(out_col, F.coalesce("__in_bucket", "__carry"))
         .drop("__seg_start", "__in_bucket", "__carry", _B)
     )
+
+
+def with_previous_row(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    width: int,
+    payload: Sequence[str],
+    tie_cols: Sequence[str] = (),
+    prefix: str = "previous_",
+) -> DataFrame:
+    """Add ``prefix + c`` for each payload column: its value on the row just
+    before, per key, ordered by ``order_col`` (a long) then ``tie_cols``.
+
+    Like ``with_previous_value``, but the bucket edge carries the whole last
+    row of each (key, bucket), chosen with ``max_by``.
+    """
+    keys = list(keys)
+    order = [F.col(order_col), *[F.col(c) for c in tie_cols]]
+    row = F.struct(*[F.col(c).alias(c) for c in payload])
+    b = _bucketed(df, order_col, width)
+    w = Window.partitionBy(*keys, _B).orderBy(*order)
+    b = b.withColumn("__prev_in_bucket", F.lag(row).over(w))
+    edges = b.groupBy(*keys, _B).agg(F.max_by(row, F.struct(*order)).alias("__last"))
+    edges = edges.withColumn("__carry", F.lag("__last").over(Window.partitionBy(*keys).orderBy(_B))).drop("__last")
+    joined = b.join(edges, [*keys, _B], "left").withColumn("__prev", F.coalesce("__prev_in_bucket", "__carry"))
+    return joined.select(
+        *df.columns, *[F.col("__prev")[c].alias(prefix + c) for c in payload]
+    )
