@@ -8,9 +8,12 @@ the row was created by events (``_new``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ossmill.functions.timecols import MICROS_PER_DAY
+from ossmill.operators.sequence import with_previous_row
+
 SERVICE_COLUMNS = (
     "service_id",
     "customer_id",
@@ -96,23 +99,29 @@ def services_upsert(services: DataFrame, events: DataFrame) -> DataFrame:
 HISTORY_COLUMNS = ("service_id", "service_status", "valid_from", "valid_to", "is_current")
 
 
-def service_status_history(services: DataFrame, events: DataFrame) -> DataFrame:
+def service_status_history(services: DataFrame, events: DataFrame, bucket_days: int = 30) -> DataFrame:
     """Validity intervals of each service's status.
 
     Versions are the services row (from activated_at) then each event in
     event_time order (ties: later file_name, line_no last); exact repeats of
     an event count once; consecutive versions with one status merge.
+
+    Ordering runs per (service, time bucket) with bucket edges stitched
+    together, so a service with very many events is not one task: each
+    version finds the one before it, versions whose status differs start an
+    interval, and each interval's end is the start of the interval after it.
     """
     ev = valid_events(events).where(F.col("event_time").isNotNull())
     repeat_key = [c for c in ("event_id", "service_id", "customer_id", "service_status", "service_price", "plan_name", "event_time") if c in ev.columns]
-    first_copy = Window.partitionBy(*repeat_key).orderBy("file_name", "line_no")
-    ev = ev.withColumn("__copy", F.row_number().over(first_copy)).where(F.col("__copy") == 1)
+    ev = ev.groupBy(*repeat_key).agg(F.min(F.struct("file_name", "line_no")).alias("__first")).select(
+        *repeat_key, "__first.file_name", "__first.line_no"
+    )
+    first_pos = F.lit(-(2**62)).cast("long")
     versions = services.select(
         "service_id",
         "service_status",
         F.col("activated_at").alias("start"),
-        F.lit(0).alias("__src"),
-        F.lit(None).cast("timestamp").alias("__t"),
+        first_pos.alias("__pos"),
         F.lit(None).cast("string").alias("__f"),
         F.lit(None).cast("int").alias("__l"),
     ).unionByName(
@@ -120,24 +129,39 @@ def service_status_history(services: DataFrame, events: DataFrame) -> DataFrame:
             "service_id",
             "service_status",
             F.col("event_time").alias("start"),
-            F.lit(1).alias("__src"),
-            F.col("event_time").alias("__t"),
+            F.unix_micros("event_time").alias("__pos"),
             F.col("file_name").alias("__f"),
             F.col("line_no").alias("__l"),
         )
     )
-    order = Window.partitionBy("service_id").orderBy("__src", "__t", "__f", "__l")
-    prev_status = F.lag("service_status").over(order)
-    first = F.row_number().over(order) == 1
-    changed = versions.withColumn(
-        "__change", first | ~prev_status.eqNullSafe(F.col("service_status"))
-    ).where(F.col("__change"))
-    nxt = F.lead("start").over(order)
-    is_last = F.lead("__src").over(order).isNull()
-    return changed.select(
+    width = bucket_days * MICROS_PER_DAY
+    with_prev = with_previous_row(
+        versions, ["service_id"], "__pos", width, ["service_status", "__pos"], tie_cols=["__f", "__l"], prefix="__prev_"
+    )
+    starts = with_prev.where(
+        F.col("__prev___pos").isNull() | ~F.col("__prev_service_status").eqNullSafe(F.col("service_status"))
+    ).select("service_id", "service_status", "start", "__pos", "__f", "__l")
+    linked = with_previous_row(
+        starts, ["service_id"], "__pos", width, ["__pos", "__f", "__l"], tie_cols=["__f", "__l"], prefix="__before_"
+    )
+    ends = linked.where(F.col("__before___pos").isNotNull()).select(
+        F.col("service_id").alias("__sid"),
+        F.col("__before___pos").alias("__epos"),
+        F.col("__before___f").alias("__ef"),
+        F.col("__before___l").alias("__el"),
+        F.col("start").alias("valid_to"),
+    )
+    match = (
+        (F.col("service_id") == F.col("__sid"))
+        & (F.col("__pos") == F.col("__epos"))
+        & F.col("__f").eqNullSafe(F.col("__ef"))
+        & F.col("__l").eqNullSafe(F.col("__el"))
+    )
+    j = starts.join(ends, match, "left")
+    return j.select(
         "service_id",
         "service_status",
         F.col("start").alias("valid_from"),
-        nxt.alias("valid_to"),
-        is_last.alias("is_current"),
+        "valid_to",
+        F.col("__sid").isNull().alias("is_current"),
     )

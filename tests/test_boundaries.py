@@ -318,3 +318,18 @@ def test_rest_statuses_make_receipts(spark):
     got = {r["cmdb_id"]: r for r in X.post_records(records, "http://cmdb", "u", "p", Scripted(), retries=2, backoff=0).collect()}
     assert [got[k]["ok"] for k in "abcd"] == [True, True, False, False]
     assert got["d"]["error"] == "server error" and got["c"]["http_status"] == 204 and got["a"]["error"] is None
+
+
+def test_previous_row_carries_payload_across_buckets(spark):
+    from ossmill.operators.sequence import with_previous_row
+
+    rnd = random.Random(21)
+    rows = [(rnd.choice(["a", "hot", "hot"]), rnd.randrange(0, 5000), f"p{i}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v long, label string, tie long")
+    got = {r["tie"]: r["prev_label"] for r in with_previous_row(df, ["k"], "v", 700, ["label"], tie_cols=["tie"], prefix="prev_").collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[3]))
+        for i, r in enumerate(ordered):
+            want[r[3]] = ordered[i - 1][2] if i else None
+    assert got == want
