@@ -32,6 +32,31 @@ def replace_keys(existing: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     return kept.select(*existing.columns).unionByName(updates.select(*existing.columns))
 
 
+def replace_partitions(ws: Workspace, name: str, rows: DataFrame, partition_col: str) -> None:
+    """Replace the partitions of table ``name`` that ``rows`` touch with ``rows``
+    (created when absent). ``rows`` are staged first, so they may be computed
+    from the table itself."""
+    spark = ws.spark
+    stage = os.path.join(ws.table_root(name), f"stage-{uuid.uuid4().hex[:12]}")
+    rows.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
+    staged = spark.read.parquet(stage)
+    if staged.isEmpty():
+        return
+    location = ws.location(name)
+    if location is None:
+        ws.overwrite(staged.select(*rows.columns), name, [partition_col])
+        return
+    (
+        staged.select(*rows.columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(location)
+    )
+    spark.catalog.refreshTable(name)
+    spark.catalog.recoverPartitions(name)
+
+
 def upsert(
     ws: Workspace,
     name: str,
@@ -56,16 +81,4 @@ def upsert(
         return
     touched = staged_updates.select(partition_col).distinct()
     existing = current.join(touched, partition_col, "left_semi")
-    merged_stage = stage + "-merged"
-    replace_keys(existing, staged_updates, keys).write.mode("overwrite").partitionBy(partition_col).parquet(
-        merged_stage
-    )
-    (
-        spark.read.parquet(merged_stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(location)
-    )
-    spark.catalog.refreshTable(name)
-    spark.catalog.recoverPartitions(name)
+    replace_partitions(ws, name, replace_keys(existing, staged_updates, keys), partition_col)

@@ -9,6 +9,9 @@ and appends nothing twice. Bounded runs use ``availableNow`` and are awaited.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import math
 import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,48 +124,80 @@ def dedup_alarm_stream(
     """Append each alarm_id once, with the fields of its earliest-enqueued delivery.
 
     Each micro-batch keeps its earliest delivery per alarm_id and drops ids
-    already landed. The dedup state is the set of landed (alarm_id,
-    ingestion_time) pairs; only pairs within ``retention`` of the newest
-    enqueue time seen (the watermark) are consulted, so the state read per
-    batch stays bounded. Each batch's
-    output goes to a folder named by its batch id, so a replayed batch
-    replaces its own output instead of appending again. Deliveries of one
-    alarm that land in different batches keep the first batch's row.
+    already landed. The dedup state is the landed (alarm_id, ingestion_date)
+    keys, partitioned by ingestion date and batch; a batch reads only the
+    dates within ``retention`` of the newest enqueue time seen so far (the
+    watermark, kept in a small file beside the table), so the state read per
+    batch stays bounded. A batch's output and keys are written under its
+    batch id and replace themselves when the batch is replayed; a replay
+    ignores its own earlier keys. Deliveries of one alarm that land in
+    different batches keep the first batch's row.
     """
     out_root = os.path.join(ws.table_root(table), "batches")
     keys_root = os.path.join(ws.table_root(table), "_keys")
+    mark_file = os.path.join(ws.table_root(table), "_watermark.json")
     spark = ws.spark
-    retention_us = F.expr(f"INTERVAL {retention}")
+    span = _interval_days(retention)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         alarms = batch.select(*BRONZE_ALARM_COLUMNS)
         best = alarm_ops.dedup_alarms(alarms).drop("deliveries")
-        prior = [p for p in _batch_dirs(keys_root) if p != f"batch={batch_id}"]
-        if prior:
-            seen = spark.read.parquet(*[os.path.join(keys_root, p) for p in prior])
-            newest = seen.select("ingestion_time").unionByName(alarms.select("ingestion_time"))
-            watermark = newest.agg(F.max("ingestion_time").alias("m")).first()["m"]
-            if watermark is not None:
-                seen = seen.where(F.col("ingestion_time") >= F.lit(watermark) - retention_us)
-            keyed = best.where(F.col("alarm_id").isNotNull()).join(seen.select("alarm_id"), "alarm_id", "left_anti")
+        newest = alarms.agg(F.max("ingestion_date").alias("d")).first()["d"]
+        mark = _read_mark(mark_file)
+        if newest is not None and (mark is None or newest > mark):
+            mark = newest
+        if os.path.isdir(keys_root) and mark is not None:
+            seen = (
+                spark.read.parquet(keys_root)
+                .where((F.col("batch") != batch_id) & (F.col("ingestion_date") >= F.lit(mark - span)))
+                .select("alarm_id")
+            )
+            keyed = best.where(F.col("alarm_id").isNotNull()).join(seen, "alarm_id", "left_anti")
             best = keyed.unionByName(best.where(F.col("alarm_id").isNull()))
         stage = os.path.join(out_root, f"batch={batch_id}")
         best.write.mode("overwrite").parquet(stage)
         landed = spark.read.parquet(stage)
-        landed.where(F.col("alarm_id").isNotNull()).select("alarm_id", "ingestion_time").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(keys_root, f"batch={batch_id}"))
+        (
+            landed.where(F.col("alarm_id").isNotNull())
+            .select("alarm_id", "ingestion_date", F.lit(batch_id).alias("batch"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ingestion_date", "batch")
+            .parquet(keys_root)
+        )
+        _write_mark(mark_file, mark)
 
     parsed = alarm_ops.bronze_alarms(messages)
-    writer = parsed.writeStream.foreachBatch(write).option(
-        "checkpointLocation", checkpoint or ws.checkpoint(table)
-    )
+    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
     if available_now and _batch_dirs(out_root):
         ws.register(table, out_root, ["batch"])
     return query
 
 
+def _interval_days(text: str) -> dt.timedelta:
+    number, unit = text.split()
+    days = {"day": 1, "days": 1, "hour": 1 / 24, "hours": 1 / 24}[unit.lower()]
+    return dt.timedelta(days=math.ceil(float(number) * days))
+
+
+def _read_mark(path: str) -> dt.date | None:
+    if not os.path.exists(path):
+        return None
+    with open(path, encoding="utf-8") as fh:
+        return dt.date.fromisoformat(json.load(fh)["newest_ingestion_date"])
+
+
+def _write_mark(path: str, mark: dt.date | None) -> None:
+    if mark is None:
+        return
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    tmp = f"{path}.tmp"
+    with open(tmp, "w", encoding="utf-8") as fh:
+        json.dump({"newest_ingestion_date": mark.isoformat()}, fh)
+    os.replace(tmp, path)
+
+
 def _batch_dirs(root: str) -> list[str]:
     if not os.path.isdir(root):
         return []

@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ossmill.operators.services import merge_events, service_state
+from ossmill.operators.services import merge_events, service_state, valid_events
+from ossmill.plans.merge import replace_partitions
 from ossmill.plans.layers import Workspace
 from ossmill.sources.provisioning import PROVISIONING_COLUMNS, SchemaStore, evolve_fields, parse_lines
 from ossmill.streaming.alarms import LANDING_TRIGGER, _finish, _trigger
@@ -47,6 +49,14 @@ def ingest_provisioning(
     return query
 
 
+STATE_BUCKETS = 256
+
+
+def state_bucket(service_id) -> F.Column:
+    """Hash bucket of a service id; the service state table is partitioned by it."""
+    return F.pmod(F.xxhash64(service_id), F.lit(STATE_BUCKETS)).cast("int")
+
+
 def upsert_services_stream(
     lines: DataFrame,
     services: DataFrame,
@@ -58,16 +68,21 @@ def upsert_services_stream(
 ) -> StreamingQuery:
     """Merge each micro-batch of provisioning lines into ``table`` by service_id.
 
-    The table is seeded from ``services`` on first use. The merge is
-    idempotent, so a replayed batch changes nothing.
+    The table is seeded from ``services`` on first use and partitioned by a
+    hash bucket of service_id; a batch reads and rewrites only the buckets
+    of the services it mentions. The merge is idempotent, so a replayed
+    batch changes nothing.
     """
     if ws.location(table) is None:
-        ws.overwrite(service_state(services), table)
+        seed = service_state(services).withColumn("_bucket", state_bucket(F.col("service_id")))
+        ws.overwrite(seed, table, ["_bucket"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = parse_lines(batch)
-        merged = merge_events(ws.table(table), events)
-        ws.overwrite(merged, table)
+        touched = valid_events(events).select(state_bucket(F.col("service_id")).alias("_bucket")).distinct()
+        current = ws.table(table).join(touched, "_bucket", "left_semi").drop("_bucket")
+        merged = merge_events(current, events).withColumn("_bucket", state_bucket(F.col("service_id")))
+        replace_partitions(ws, table, merged, "_bucket")
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
     return _finish(_trigger(writer, available_now, processing_time).start(), available_now)
