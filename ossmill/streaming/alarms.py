@@ -278,6 +278,11 @@ def enrichment_stream(
 
 
 HEALTH_COLUMNS = ("element_id", "alarm_count", "critical_alarms", "network_health_score")
+HEALTH_BUCKETS = 64
+
+
+def _health_bucket(element_id) -> F.Column:
+    return F.pmod(F.xxhash64(element_id), F.lit(HEALTH_BUCKETS)).cast("int")
 
 
 def element_health_stream(
@@ -294,7 +299,8 @@ def element_health_stream(
 
     A streaming aggregation per equipment keeps the running counts in state
     (one entry per equipment); each batch upserts the changed elements'
-    scores. The table starts with every inventory element at 0, 0, 100.
+    scores into the hash buckets of element_id they fall in. The table
+    starts with every inventory element at 0, 0, 100.
     Counts are scaled by the element's row count in ``elements``, as
     enrichment repeats alarms per element row.
     """
@@ -304,8 +310,8 @@ def element_health_stream(
             F.lit(0).cast("long").alias("alarm_count"),
             F.lit(0).cast("long").alias("critical_alarms"),
             F.lit(100).cast("int").alias("network_health_score"),
-        )
-        ws.overwrite(seed, table)
+        ).withColumn("_bucket", _health_bucket(F.col("element_id")))
+        ws.overwrite(seed, table, ["_bucket"])
     known = inventory.select("element_id").join(
         net.element_multiplicity(elements).withColumnRenamed("equipment_id", "element_id"), "element_id"
     )
@@ -328,8 +334,8 @@ def element_health_stream(
             (F.col("critical_alarms") * k).cast("long").alias("critical_alarms"),
         ).withColumn(
             "network_health_score", rules.network_health_score(F.col("critical_alarms"), F.col("alarm_count"))
-        )
-        upsert(ws, table, rows, ["element_id"])
+        ).withColumn("_bucket", _health_bucket(F.col("element_id")))
+        upsert(ws, table, rows, ["element_id"], "_bucket")
 
     writer = (
         running.writeStream.outputMode("update")
