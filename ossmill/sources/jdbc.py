@@ -5,8 +5,9 @@ column use bounds measured from the source; the first range also takes
 NULLs and everything below the lower bound and the last everything above the
 upper bound, so bounds only shape the splits, never filter. Bucket splits
 use ``ABS(MOD(key, n)) = i`` with NULL keys in bucket 0, so negative and
-NULL keys are kept. The same predicate lists drive ``spark.read.jdbc`` and,
-for tables already in files, ``read_split``.
+NULL keys are kept. The same predicate lists drive ``spark.read.jdbc`` (one
+query per predicate) and, for tables already in files, ``read_split`` (one
+scan, rows tagged with their split).
 """
 
 from __future__ import annotations
@@ -64,13 +65,21 @@ def measured_bounds(df: DataFrame, column: str) -> tuple:
 
 
 def read_split(table: DataFrame, predicates: list[str]) -> DataFrame:
-    """Evaluate a split over a table already in files: one filtered scan per
-    predicate, unioned, as the JDBC source would issue one query each."""
-    parts = [table.where(F.expr(p)) for p in predicates]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out
+    """Apply a split to a table already in files, in one scan.
+
+    Each row is tagged with the first predicate it satisfies and the rows
+    are partitioned by that tag, so every split is read whole by one task,
+    as the JDBC source reads one query per task. There are as many
+    partitions as splits, up to the session's shuffle partition count. A row
+    no predicate matches gets a split of its own instead of being lost.
+    """
+    tag = F.lit(len(predicates))
+    for i in reversed(range(len(predicates))):
+        tag = F.when(F.coalesce(F.expr(predicates[i]), F.lit(False)), F.lit(i)).otherwise(tag)
+    cols = table.columns
+    limit = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(len(predicates) + 1, limit))
+    return table.withColumn("__split", tag).repartition(parts, "__split").select(*cols)
 
 
 def read_ranges(table: DataFrame, column: str, partitions: int) -> DataFrame:
