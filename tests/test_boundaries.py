@@ -333,3 +333,17 @@ def test_previous_row_carries_payload_across_buckets(spark):
         for i, r in enumerate(ordered):
             want[r[3]] = ordered[i - 1][2] if i else None
     assert got == want
+
+
+def test_split_indexes_agree_with_predicates(spark):
+    df = spark.createDataFrame([(v,) for v in (-7, -5, None, 0, 1, 24, 25, 49, 50, 99, 100, 101, 250)], "k int")
+    cuts = jdbc.range_cuts(0, 100, 4)
+    preds = jdbc.range_predicates("k", 0, 100, 4)
+    tagged = df.select("k", jdbc.range_index("k", cuts).alias("i"), jdbc.bucket_index("k", 7).alias("b")).collect()
+    for r in tagged:
+        matches = [i for i, p in enumerate(preds) if df.where(F.expr(p)).where(F.col("k").eqNullSafe(F.lit(r["k"]))).count()]
+        assert matches == [r["i"]]
+        bmatches = [i for i, p in enumerate(jdbc.bucket_predicates("k", 7)) if df.where(F.expr(p)).where(F.col("k").eqNullSafe(F.lit(r["k"]))).count()]
+        assert bmatches == [r["b"]]
+    assert sorted(jdbc.read_ranges(df, "k", 4).collect(), key=str) == sorted(df.collect(), key=str)
+    assert sorted(jdbc.read_buckets(df, "k", 7).collect(), key=str) == sorted(df.collect(), key=str)
