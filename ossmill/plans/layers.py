@@ -79,7 +79,7 @@ class Workspace:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
         self.register(name, location, partition_by)
-        return self.spark.table(name)
+        return self.table(name)
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append rows with the table's fixed schema."""
@@ -93,7 +93,7 @@ class Workspace:
         self.spark.catalog.refreshTable(name)
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
-        return self.spark.table(name)
+        return self.table(name)
 
     def create_view(self, name: str, select_sql: str) -> DataFrame:
         """Publish a query as a catalog view."""
@@ -102,4 +102,11 @@ class Workspace:
         return self.spark.table(name)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(name)
+        """A table as this run wrote it: read from its own version folder, so
+        another run re-pointing the catalog name meanwhile does not change
+        what this run reads. Tables this run did not write come from the
+        catalog."""
+        location = self._versions.get(name)
+        if location is None:
+            return self.spark.table(name)
+        return self.spark.read.parquet(location)
