@@ -190,3 +190,32 @@ def alarm_bursts(alarms: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "alarms",
         "critical_alarms",
     )
+
+
+CLEAR_COLUMNS = ("alarm_id", "equipment_id", "alarm_type", "severity", "raised_at", "cleared_at", "clear_seconds")
+
+
+def alarm_clear_times(alarms: DataFrame) -> DataFrame:
+    """Each raised alarm with the first CLEARED alarm of the same equipment and
+    alarm type at or after it, and the seconds between them (NULL if none).
+
+    A forward as-of join. It runs as a segment search over reversed time, per
+    (equipment, type, day bucket), so a noisy element is not one task.
+    """
+    keys = ["equipment_id", "alarm_type"]
+    a = alarms.where(
+        F.col("equipment_id").isNotNull() & F.col("alarm_type").isNotNull() & F.col("timestamp").isNotNull()
+    ).select("alarm_id", *keys, "severity", "timestamp", (-F.unix_micros("timestamp")).alias("__neg"))
+    is_clear = F.col("severity") == "CLEARED"
+    seg = with_segment_start(a, keys, "__neg", is_clear, MICROS_PER_DAY, "__clear_neg")
+    cleared = F.timestamp_micros(-F.col("__clear_neg"))
+    return seg.where(~F.coalesce(is_clear, F.lit(False))).select(
+        "alarm_id",
+        *keys,
+        "severity",
+        F.col("timestamp").alias("raised_at"),
+        cleared.alias("cleared_at"),
+        ((-F.col("__clear_neg") - F.unix_micros("timestamp")).cast("double") / F.lit(float(MICROS_PER_SECOND))).alias(
+            "clear_seconds"
+        ),
+    )
