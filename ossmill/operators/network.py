@@ -50,11 +50,51 @@ def with_category(alarms: DataFrame) -> DataFrame:
     )
 
 
-def network_events_enriched(alarms: DataFrame, elements: DataFrame) -> DataFrame:
-    """Every alarm with the attributes of each element row of its equipment id."""
+# Keys holding at least this share of rows are joined separately (at most
+# 1 / HOT_SHARE of them), and their element rows are broadcast when there are
+# at most HOT_BROADCAST_ROWS of them.
+HOT_SHARE = 0.001
+HOT_BROADCAST_ROWS = 100_000
+
+
+def hot_keys(df: DataFrame, col: str, share: float = HOT_SHARE) -> list:
+    """Values of ``col`` holding at least ``share`` of the non-NULL rows.
+
+    Counted with a partial aggregation; at most ``1 / share`` values reach
+    the driver.
+    """
+    keyed = df.where(F.col(col).isNotNull())
+    counts = keyed.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    total = keyed.select(F.count(F.lit(1)).alias("n")).first()["n"]
+    if not total:
+        return []
+    return [r[col] for r in counts.where(F.col("n") >= F.lit(share * total)).select(col).collect()]
+
+
+def network_events_enriched(alarms: DataFrame, elements: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Every alarm with the attributes of each element row of its equipment id.
+
+    Alarms of hot equipment ids (at least ``hot_share`` of all alarms) meet
+    a broadcast of just those ids' element rows, whose size is checked
+    first; all other alarms take a shuffle join. So one noisy element never
+    lands in one join task, whether or not adaptive skew handling is on. On a
+    streaming frame each micro-batch is joined as a whole.
+    """
     attrs = elements.where(F.col("element_id").isNotNull()).select(
         F.col("element_id").alias("__eid"), *ELEMENT_ATTRS
     )
+    hot = [] if alarms.isStreaming else hot_keys(alarms, "equipment_id", hot_share)
+    if hot:
+        hot_attrs = attrs.where(F.col("__eid").isin(hot))
+        if hot_attrs.count() <= HOT_BROADCAST_ROWS:
+            is_hot = F.coalesce(F.col("equipment_id").isin(hot), F.lit(False))
+            hot_part = alarms.where(is_hot).join(
+                F.broadcast(hot_attrs), F.col("equipment_id") == F.col("__eid"), "left"
+            )
+            cold_part = alarms.where(~is_hot).join(
+                attrs.where(~F.col("__eid").isin(hot)), F.col("equipment_id") == F.col("__eid"), "left"
+            )
+            return with_category(hot_part.unionByName(cold_part).drop("__eid")).select(*ENRICHED_COLUMNS)
     joined = alarms.join(attrs, alarms["equipment_id"] == attrs["__eid"], "left").drop("__eid")
     return with_category(joined).select(*ENRICHED_COLUMNS)
 
