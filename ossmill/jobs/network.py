@@ -44,7 +44,8 @@ def network_events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver.network_events_enriched."""
     src = Sources(spark, data_dir)
     ws = Workspace(spark, label="network_events_enriched")
-    enriched = net.network_events_enriched(bronze_alarm_rows(src), src.network_elements)
+    hot = net.hot_keys(src.alarm_messages, "partition_key")
+    enriched = net.network_events_enriched(bronze_alarm_rows(src), src.network_elements, hot=hot)
     return ws.overwrite(enriched, "silver.network_events_enriched").select(*net.ENRICHED_COLUMNS)
 
 

@@ -50,11 +50,10 @@ def with_category(alarms: DataFrame) -> DataFrame:
     )
 
 
-# Keys holding at least this share of rows are joined separately (at most
-# 1 / HOT_SHARE of them), and their element rows are broadcast when there are
-# at most HOT_BROADCAST_ROWS of them.
+# Keys holding at least this share of rows are spread over HOT_SALTS join
+# tasks; at most 1 / HOT_SHARE keys qualify.
 HOT_SHARE = 0.001
-HOT_BROADCAST_ROWS = 100_000
+HOT_SALTS = 32
 
 
 def hot_keys(df: DataFrame, col: str, share: float = HOT_SHARE) -> list:
@@ -71,31 +70,37 @@ def hot_keys(df: DataFrame, col: str, share: float = HOT_SHARE) -> list:
     return [r[col] for r in counts.where(F.col("n") >= F.lit(share * total)).select(col).collect()]
 
 
-def network_events_enriched(alarms: DataFrame, elements: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+def network_events_enriched(
+    alarms: DataFrame, elements: DataFrame, hot: list | None = None, salts: int = HOT_SALTS
+) -> DataFrame:
     """Every alarm with the attributes of each element row of its equipment id.
 
-    Alarms of hot equipment ids (at least ``hot_share`` of all alarms) meet
-    a broadcast of just those ids' element rows, whose size is checked
-    first; all other alarms take a shuffle join. So one noisy element never
-    lands in one join task, whether or not adaptive skew handling is on. On a
+    Alarms of hot equipment ids are salted over ``salts`` join tasks and the
+    element rows of those ids are repeated once per salt, so one noisy
+    element never lands in one join task, whether or not adaptive skew
+    handling is on. ``hot`` is only a distribution hint (for example the ids
+    as sent on the bus); when omitted it is counted from ``alarms``. On a
     streaming frame each micro-batch is joined as a whole.
     """
     attrs = elements.where(F.col("element_id").isNotNull()).select(
         F.col("element_id").alias("__eid"), *ELEMENT_ATTRS
     )
-    hot = [] if alarms.isStreaming else hot_keys(alarms, "equipment_id", hot_share)
-    if hot:
-        hot_attrs = attrs.where(F.col("__eid").isin(hot))
-        if hot_attrs.count() <= HOT_BROADCAST_ROWS:
-            is_hot = F.coalesce(F.col("equipment_id").isin(hot), F.lit(False))
-            hot_part = alarms.where(is_hot).join(
-                F.broadcast(hot_attrs), F.col("equipment_id") == F.col("__eid"), "left"
-            )
-            cold_part = alarms.where(~is_hot).join(
-                attrs.where(~F.col("__eid").isin(hot)), F.col("equipment_id") == F.col("__eid"), "left"
-            )
-            return with_category(hot_part.unionByName(cold_part).drop("__eid")).select(*ENRICHED_COLUMNS)
-    joined = alarms.join(attrs, alarms["equipment_id"] == attrs["__eid"], "left").drop("__eid")
+    if alarms.isStreaming:
+        joined = alarms.join(attrs, alarms["equipment_id"] == attrs["__eid"], "left").drop("__eid")
+        return with_category(joined).select(*ENRICHED_COLUMNS)
+    hot = hot_keys(alarms, "equipment_id") if hot is None else [k for k in hot if k is not None]
+    if not hot:
+        joined = alarms.join(attrs, alarms["equipment_id"] == attrs["__eid"], "left").drop("__eid")
+        return with_category(joined).select(*ENRICHED_COLUMNS)
+    spread_key = F.xxhash64("alarm_id", "timestamp", "ingestion_time", "details")
+    salted = alarms.withColumn(
+        "__salt",
+        F.when(F.coalesce(F.col("equipment_id").isin(hot), F.lit(False)), F.pmod(spread_key, F.lit(salts))).otherwise(F.lit(0)),
+    )
+    copies = F.when(F.col("__eid").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_attrs = attrs.withColumn("__esalt", F.explode(copies))
+    cond = (F.col("equipment_id") == F.col("__eid")) & (F.col("__salt") == F.col("__esalt"))
+    joined = salted.join(salted_attrs, cond, "left").drop("__eid", "__salt", "__esalt")
     return with_category(joined).select(*ENRICHED_COLUMNS)
 
 

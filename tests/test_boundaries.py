@@ -347,3 +347,20 @@ def test_split_indexes_agree_with_predicates(spark):
         assert bmatches == [r["b"]]
     assert sorted(jdbc.read_ranges(df, "k", 4).collect(), key=str) == sorted(df.collect(), key=str)
     assert sorted(jdbc.read_buckets(df, "k", 7).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_salted_enrichment_equals_plain_join(spark):
+    rnd = random.Random(4)
+    el = spark.createDataFrame(
+        [element("HOT"), element("HOT", status="DOWN"), element("B"), element("C")] + [element(f"E{i}") for i in range(20)],
+        ELEMENT_SCHEMA,
+    )
+    rows = [alarm(f"h{i}", "HOT", T0 + dt.timedelta(seconds=i)) for i in range(300)]
+    rows += [alarm(f"x{i}", rnd.choice(["B", "C", "E3", "UNKNOWN", None]), T0 + dt.timedelta(seconds=i)) for i in range(100)]
+    rows += [alarm("h0", "HOT", T0)]
+    al = spark.createDataFrame(rows, ALARM_SCHEMA)
+    plain = N.network_events_enriched(al, el, hot=[])
+    for hot in (["HOT"], ["HOT", "B", None], None):
+        salted = N.network_events_enriched(al, el, hot=hot, salts=7)
+        assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+    assert plain.count() == 301 * 2 + 100
