@@ -278,7 +278,8 @@ def enrichment_stream(
 
 
 HEALTH_COLUMNS = ("element_id", "alarm_count", "critical_alarms", "network_health_score")
-HEALTH_BUCKETS = 64
+# Hash buckets of the running health table; raise with the element count.
+HEALTH_BUCKETS = 16
 
 
 def _health_bucket(element_id) -> F.Column:

@@ -49,12 +49,14 @@ def ingest_provisioning(
     return query
 
 
-STATE_BUCKETS = 256
+# Hash buckets of the service state table; raise with the table's size so a
+# bucket stays near a target file size.
+STATE_BUCKETS = 32
 
 
-def state_bucket(service_id) -> F.Column:
+def state_bucket(service_id, buckets: int = STATE_BUCKETS) -> F.Column:
     """Hash bucket of a service id; the service state table is partitioned by it."""
-    return F.pmod(F.xxhash64(service_id), F.lit(STATE_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(service_id), F.lit(buckets)).cast("int")
 
 
 def upsert_services_stream(
@@ -65,6 +67,7 @@ def upsert_services_stream(
     checkpoint: str | None = None,
     available_now: bool = True,
     processing_time: str = LANDING_TRIGGER,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Merge each micro-batch of provisioning lines into ``table`` by service_id.
 
@@ -74,14 +77,14 @@ def upsert_services_stream(
     batch changes nothing.
     """
     if ws.location(table) is None:
-        seed = service_state(services).withColumn("_bucket", state_bucket(F.col("service_id")))
+        seed = service_state(services).withColumn("_bucket", state_bucket(F.col("service_id"), buckets))
         ws.overwrite(seed, table, ["_bucket"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = parse_lines(batch)
-        touched = valid_events(events).select(state_bucket(F.col("service_id")).alias("_bucket")).distinct()
+        touched = valid_events(events).select(state_bucket(F.col("service_id"), buckets).alias("_bucket")).distinct()
         current = ws.table(table).join(touched, "_bucket", "left_semi").drop("_bucket")
-        merged = merge_events(current, events).withColumn("_bucket", state_bucket(F.col("service_id")))
+        merged = merge_events(current, events).withColumn("_bucket", state_bucket(F.col("service_id"), buckets))
         replace_partitions(ws, table, merged, "_bucket")
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
