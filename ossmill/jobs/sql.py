@@ -11,8 +11,16 @@ from __future__ import annotations
 AS_OF_TS = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
 AS_OF_DATE = "DATE '2026-07-01'"
 
+
+def _zoned(expr: str) -> str:
+    """Timestamp text with '+00:00' appended when it carries no zone, so it
+    reads as UTC whatever the session time zone."""
+    zone = r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)$"
+    return f"CASE WHEN regexp_matches({expr}, '{zone}') THEN {expr} ELSE {expr} || '+00:00' END"
+
+
 # Bronze alarms: message bodies parsed to the six alarm fields.
-BRONZE_CTE = """
+BRONZE_CTE = f"""
 msg AS (
     SELECT TRY(decode(body)) AS txt, enqueued_time FROM alarm_messages
 ),
@@ -26,10 +34,10 @@ bronze AS (
            json_extract_string(j, '$.severity') AS severity,
            json_extract_string(j, '$.alarm_type') AS alarm_type,
            json_extract_string(j, '$.equipment_id') AS equipment_id,
-           TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS "timestamp",
+           TRY_CAST({_zoned("json_extract_string(j, '$.timestamp')")} AS TIMESTAMPTZ) AS "timestamp",
            json_extract_string(j, '$.details') AS details,
            enqueued_time AS ingestion_time,
-           CAST(enqueued_time AS DATE) AS ingestion_date
+           CAST(timezone('UTC', enqueued_time) AS DATE) AS ingestion_date
     FROM obj
 )"""
 
@@ -115,7 +123,7 @@ SELECT region_id, network_status, COUNT(*) AS element_count, AVG(network_health_
 FROM metrics GROUP BY region_id, network_status"""
 
 OPERATIONAL_METRICS_SQL = f"""WITH {ENRICHED_CTE}
-SELECT CAST("timestamp" AS DATE) AS alarm_date, region_id, COUNT(*) AS alarms,
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS alarm_date, region_id, COUNT(*) AS alarms,
        COUNT(*) FILTER (WHERE severity = 'CRITICAL') AS critical_alarms,
        COUNT(DISTINCT equipment_id) AS affected_elements
 FROM enriched GROUP BY 1, 2"""
@@ -134,7 +142,7 @@ SELECT region_id, network_status, data_quality_score, COUNT(*) AS elements, COUN
 FROM inventory GROUP BY 1, 2, 3"""
 
 ALARM_CATEGORY_PIVOT_SQL = f"""WITH {ENRICHED_CTE}
-SELECT equipment_id, CAST("timestamp" AS DATE) AS alarm_date,
+SELECT equipment_id, CAST(timezone('UTC', "timestamp") AS DATE) AS alarm_date,
        COUNT(*) FILTER (WHERE event_category = 'CONNECTIVITY') AS connectivity,
        COUNT(*) FILTER (WHERE event_category = 'PERFORMANCE') AS performance,
        COUNT(*) FILTER (WHERE event_category = 'SECURITY') AS security,
@@ -166,8 +174,8 @@ SELECT t.ticket_id, t.element_id, t.created_date,
 FROM trouble_tickets t
 LEFT JOIN bronze b
   ON b.equipment_id = t.element_id
- AND b."timestamp" >= CAST(t.created_date AS TIMESTAMPTZ) - INTERVAL 24 HOUR
- AND b."timestamp" < CAST(t.created_date AS TIMESTAMPTZ)
+ AND b."timestamp" >= timezone('UTC', CAST(t.created_date AS TIMESTAMP)) - INTERVAL 24 HOUR
+ AND b."timestamp" < timezone('UTC', CAST(t.created_date AS TIMESTAMP))
 WHERE t.element_id IS NOT NULL AND t.created_date IS NOT NULL
 GROUP BY 1, 2, 3"""
 
@@ -330,7 +338,7 @@ LATE_ALARMS_SQL = f"""WITH {BRONZE_CTE},
 d AS (
     SELECT alarm_id, equipment_id, "timestamp", ingestion_time,
            (epoch_us(ingestion_time) - epoch_us("timestamp")) / 1e6 AS delay_seconds,
-           CAST("timestamp" AS DATE) <> CAST(ingestion_time AS DATE) AS crosses_date
+           CAST(timezone('UTC', "timestamp") AS DATE) <> CAST(timezone('UTC', ingestion_time) AS DATE) AS crosses_date
     FROM bronze WHERE "timestamp" IS NOT NULL
 )
 SELECT * FROM d WHERE delay_seconds > 3600"""
@@ -393,7 +401,7 @@ SELECT equipment_id, MIN("timestamp") AS burst_start, MAX("timestamp") AS burst_
        COUNT(*) FILTER (WHERE severity = 'CRITICAL') AS critical_alarms
 FROM flagged GROUP BY equipment_id, burst"""
 
-PROVISIONING_CTE = """
+PROVISIONING_CTE = f"""
 lines AS (
     SELECT file_name, line_no, arrived_at, json_text,
            CASE WHEN json_valid(json_text) AND json_type(json_text) = 'OBJECT' THEN json_text END AS j
@@ -407,7 +415,7 @@ parsed AS (
            json_extract_string(j, '$.service_status') AS service_status,
            TRY_CAST(json_extract_string(j, '$.service_price') AS DECIMAL(12, 2)) AS service_price,
            json_extract_string(j, '$.plan_name') AS plan_name,
-           TRY_CAST(json_extract_string(j, '$.event_time') AS TIMESTAMPTZ) AS event_time,
+           TRY_CAST({_zoned("json_extract_string(j, '$.event_time')")} AS TIMESTAMPTZ) AS event_time,
            json_extract_string(j, '$.channel') AS channel,
            CASE WHEN j IS NULL THEN json_text END AS corrupt_record
     FROM lines
@@ -592,7 +600,7 @@ UNION ALL SELECT 'trouble_tickets', COUNT(*), {AS_OF_DATE} FROM trouble_tickets"
 BI_EXTRACTS_SQL = f"""WITH {METRICS_CTE}, {INSIGHTS_CTE}
 SELECT 'network_performance' AS extract, COUNT(*) AS row_count FROM metrics
 UNION ALL SELECT 'customer_insights', COUNT(*) FROM insights
-UNION ALL SELECT 'operational_metrics', COUNT(*) FROM (SELECT DISTINCT CAST("timestamp" AS DATE), region_id FROM enriched)"""
+UNION ALL SELECT 'operational_metrics', COUNT(*) FROM (SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE), region_id FROM enriched)"""
 
 CRM_EXPORT_CTE = INSIGHTS_CTE + f""",
 export AS (
