@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,10 +32,6 @@ def parse_iso_timestamp(text: Column) -> Column:
     return normalised.try_cast("timestamp")
 
 
-def timestamp_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp")
-
-
 def iso_text(ts: Column) -> Column:
     """ISO-8601 text of an instant in UTC, e.g. 2026-07-01T00:00:00Z."""
     micros = F.unix_micros(ts)

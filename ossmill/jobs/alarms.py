@@ -116,10 +116,6 @@ def alarm_bursts(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> D
     return alarm_ops.alarm_bursts(bronze_alarm_rows(Sources(spark, data_dir)), gap_minutes)
 
 
-def compact_folder(path: str) -> str:
-    return os.path.join(path, "compacted")
-
-
 def alarm_clear_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from each raised alarm to the next CLEARED alarm of its equipment and type."""
     return alarm_ops.alarm_clear_times(bronze_alarm_rows(Sources(spark, data_dir)))
