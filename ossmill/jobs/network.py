@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ossmill.config import new_run_dir
+from ossmill.functions.parsing import BRONZE_ALARM_COLUMNS
 from ossmill.operators import alarms as alarm_ops
 from ossmill.operators import inventory as inv
 from ossmill.operators import network as net
@@ -12,8 +16,17 @@ from ossmill.sources.tables import Sources, spread
 
 
 def bronze_alarm_rows(src: Sources) -> DataFrame:
-    """Bronze alarms as the landing stream parses them, read as a batch."""
-    return alarm_ops.bronze_alarms(spread(src.alarm_messages))
+    """Bronze alarms as the landing stream parses them, read as a batch.
+
+    The messages are parsed once and written under a fresh folder of the
+    shared folder; every consumer then reads the parsed columns (with
+    pruning and pushed-down filters) instead of parsing the bodies again in
+    each branch of its plan.
+    """
+    spark = src.spark
+    folder = os.path.join(new_run_dir(spark, "bronze-batch"), "alarms")
+    alarm_ops.bronze_alarms(spread(src.alarm_messages)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).select(*BRONZE_ALARM_COLUMNS)
 
 
 def inventory_frame(src: Sources, as_of=None) -> DataFrame:
@@ -44,8 +57,7 @@ def network_events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver.network_events_enriched."""
     src = Sources(spark, data_dir)
     ws = Workspace(spark, label="network_events_enriched")
-    hot = net.hot_keys(src.alarm_messages, "partition_key")
-    enriched = net.network_events_enriched(bronze_alarm_rows(src), src.network_elements, hot=hot)
+    enriched = net.network_events_enriched(bronze_alarm_rows(src), src.network_elements)
     return ws.overwrite(enriched, "silver.network_events_enriched").select(*net.ENRICHED_COLUMNS)
 
 
