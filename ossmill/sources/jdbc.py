@@ -61,8 +61,10 @@ def bucket_predicates(key: str, buckets: int) -> list[str]:
 def measured_bounds_jdbc(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple:
     """MIN and MAX of ``column``, computed by the database."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, query, properties=properties).first()
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    row = spark.read.jdbc(url, query, properties=properties).first().asDict()
+    # Databases differ in the case they report column names in.
+    by_name = {k.lower(): v for k, v in row.items()}
+    return by_name["lo"], by_name["hi"]
 
 
 def read_jdbc_ranges(
