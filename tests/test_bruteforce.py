@@ -235,6 +235,7 @@ def test_cmdb_retry_failed_resends_everything(spark):
 
 
 def test_prepare_columns_round_trip(spark):
+    # The key is made up for the test.
     spark.conf.set(inventory_ops.ENCRYPTION_KEY_CONF, "0123456789abcdef0123456789abcdef")
     try:
         out = inventory_ops.prepare_columns(spark, SF)
