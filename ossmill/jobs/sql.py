@@ -674,3 +674,9 @@ SELECT r.alarm_id, r.equipment_id, r.alarm_type, r.severity, r."timestamp" AS ra
 FROM raised r ASOF LEFT JOIN cleared c
   ON c.equipment_id = r.equipment_id AND c.alarm_type = r.alarm_type AND c.cleared_at >= r."timestamp"
 """
+
+ELEMENT_MTTR_SQL = f"""WITH clears AS ({ALARM_CLEAR_TIMES_SQL})
+SELECT equipment_id, CAST(date_trunc('month', CAST(timezone('UTC', raised_at) AS DATE)) AS DATE) AS month,
+       COUNT(*) AS raised, COUNT(cleared_at) AS cleared, AVG(clear_seconds) AS mean_clear_seconds,
+       MAX(clear_seconds) AS max_clear_seconds
+FROM clears GROUP BY 1, 2"""

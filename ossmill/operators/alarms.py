@@ -219,3 +219,15 @@ def alarm_clear_times(alarms: DataFrame) -> DataFrame:
             "clear_seconds"
         ),
     )
+
+
+def element_mttr(clear_times: DataFrame) -> DataFrame:
+    """Per equipment and UTC month of raising: alarms raised, how many were
+    cleared, and the mean and longest time to clear in seconds."""
+    month = F.trunc(utc_date(F.col("raised_at")), "month")
+    return clear_times.groupBy("equipment_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("raised"),
+        F.count("cleared_at").alias("cleared"),
+        F.avg("clear_seconds").alias("mean_clear_seconds"),
+        F.max("clear_seconds").alias("max_clear_seconds"),
+    )

@@ -40,6 +40,7 @@ CASES = {
     "alarm_time_window": (alarms.alarm_time_window, ref.ALARM_TIME_WINDOW_SQL),
     "alarm_bursts": (alarms.alarm_bursts, ref.ALARM_BURSTS_SQL),
     "alarm_clear_times": (alarms.alarm_clear_times, ref.ALARM_CLEAR_TIMES_SQL),
+    "element_mttr": (alarms.element_mttr, ref.ELEMENT_MTTR_SQL),
     "provisioning_ingest": (provisioning.provisioning_ingest, ref.PROVISIONING_INGEST_SQL),
     "provisioning_schema_drift": (provisioning.provisioning_schema_drift, ref.PROVISIONING_SCHEMA_DRIFT_SQL),
     "services_upsert": (provisioning.services_upsert, ref.SERVICES_UPSERT_SQL),
