@@ -243,7 +243,9 @@ def ticket_volume_forecast(
     days = F.explode(F.sequence(F.lit(end), F.lit(end + dt.timedelta(days=horizon_days - 1))))
     severities = hist.select("severity").distinct().select("severity", days.alias("forecast_date"))
     plan = severities.withColumn("dow", F.dayofweek("forecast_date"))
-    return plan.join(per_weekday, ["severity", "dow"], "left").select(
+    hist_counts = per_weekday.select(F.col("severity").alias("__sev"), F.col("dow").alias("__dow"), "tickets")
+    match = F.col("severity").eqNullSafe(F.col("__sev")) & (F.col("dow") == F.col("__dow"))
+    return plan.join(hist_counts, match, "left").select(
         "severity",
         "forecast_date",
         (F.coalesce("tickets", F.lit(0)) / F.lit(float(history_weeks))).alias("expected_tickets"),

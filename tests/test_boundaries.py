@@ -364,3 +364,17 @@ def test_salted_enrichment_equals_plain_join(spark):
         salted = N.network_events_enriched(al, el, hot=hot, salts=7)
         assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
     assert plain.count() == 301 * 2 + 100
+
+
+def test_ticket_forecast_keeps_null_severity(spark):
+    as_of = dt.date(2026, 7, 1)
+    rows = [(i, 1, None if i % 2 else "CRITICAL", as_of - dt.timedelta(days=7 * (1 + i % 8))) for i in range(16)]
+    rows.append((99, 1, "MINOR", as_of + dt.timedelta(days=300)))
+    tickets = spark.createDataFrame(rows, TICKET_SCHEMA)
+    got = C.ticket_volume_forecast(tickets, horizon_days=14).collect()
+    per = {}
+    for r in got:
+        per.setdefault(r["severity"], []).append(r["expected_tickets"])
+    assert set(per) == {None, "CRITICAL"}
+    assert all(len(v) == 14 for v in per.values())
+    assert sum(per[None]) == 8 / 8 * 2 and sum(per["CRITICAL"]) == 8 / 8 * 2
