@@ -50,54 +50,72 @@ def with_category(alarms: DataFrame) -> DataFrame:
     )
 
 
-# Keys holding at least this share of rows are spread over HOT_SALTS join
-# tasks; at most 1 / HOT_SHARE keys qualify.
+# Keys holding at least this share of rows are salted (at most 1 / HOT_SHARE
+# keys qualify); each gets one join task per ROWS_PER_TASK of its rows, at
+# least MIN_SALTS and at most MAX_SALTS.
 HOT_SHARE = 0.001
-HOT_SALTS = 32
+ROWS_PER_TASK = 2_000_000
+MIN_SALTS = 8
+MAX_SALTS = 4096
 
 
-def hot_keys(df: DataFrame, col: str, share: float = HOT_SHARE) -> list:
-    """Values of ``col`` holding at least ``share`` of the non-NULL rows.
-
-    Counted with a partial aggregation; at most ``1 / share`` values reach
-    the driver.
-    """
+def hot_key_counts(df: DataFrame, col: str, share: float = HOT_SHARE) -> dict:
+    """{value: rows} for values of ``col`` holding at least ``share`` of the
+    non-NULL rows. Counted with a partial aggregation; at most ``1 / share``
+    entries reach the driver."""
     keyed = df.where(F.col(col).isNotNull())
     counts = keyed.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     total = keyed.select(F.count(F.lit(1)).alias("n")).first()["n"]
     if not total:
-        return []
-    return [r[col] for r in counts.where(F.col("n") >= F.lit(share * total)).select(col).collect()]
+        return {}
+    return {r[col]: r["n"] for r in counts.where(F.col("n") >= F.lit(share * total)).collect()}
+
+
+def hot_keys(df: DataFrame, col: str, share: float = HOT_SHARE) -> list:
+    """Values of ``col`` holding at least ``share`` of the non-NULL rows."""
+    return list(hot_key_counts(df, col, share))
+
+
+def salt_counts(hot: dict | list, rows_per_task: int = ROWS_PER_TASK) -> dict:
+    """Join tasks per hot key: one per ``rows_per_task`` rows, within
+    [MIN_SALTS, MAX_SALTS]; keys given without counts get MIN_SALTS."""
+    if isinstance(hot, dict):
+        return {
+            k: max(MIN_SALTS, min(MAX_SALTS, -(-int(n) // rows_per_task))) for k, n in hot.items() if k is not None
+        }
+    return {k: MIN_SALTS for k in hot if k is not None}
 
 
 def network_events_enriched(
-    alarms: DataFrame, elements: DataFrame, hot: list | None = None, salts: int = HOT_SALTS
+    alarms: DataFrame, elements: DataFrame, hot: dict | list | None = None, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Every alarm with the attributes of each element row of its equipment id.
 
-    Alarms of hot equipment ids are salted over ``salts`` join tasks and the
-    element rows of those ids are repeated once per salt, so one noisy
-    element never lands in one join task, whether or not adaptive skew
-    handling is on. ``hot`` is only a distribution hint (for example the ids
-    as sent on the bus); when omitted it is counted from ``alarms``. On a
-    streaming frame each micro-batch is joined as a whole.
+    Alarms of hot equipment ids are salted over as many join tasks as their
+    row count needs, and the element rows of those ids are repeated once
+    per salt, so one noisy element never lands in one join task, whether or
+    not adaptive skew handling is on. ``hot`` ({id: rows}, or a list of ids)
+    only steers distribution; when omitted it is counted from ``alarms``.
+    On a streaming frame each micro-batch is joined as a whole.
     """
     attrs = elements.where(F.col("element_id").isNotNull()).select(
         F.col("element_id").alias("__eid"), *ELEMENT_ATTRS
     )
-    if alarms.isStreaming:
-        joined = alarms.join(attrs, alarms["equipment_id"] == attrs["__eid"], "left").drop("__eid")
-        return with_category(joined).select(*ENRICHED_COLUMNS)
-    hot = hot_keys(alarms, "equipment_id") if hot is None else [k for k in hot if k is not None]
-    if not hot:
+    plain = alarms.isStreaming
+    salts = {} if plain else salt_counts(hot_key_counts(alarms, "equipment_id") if hot is None else hot, rows_per_task)
+    if not salts:
         joined = alarms.join(attrs, alarms["equipment_id"] == attrs["__eid"], "left").drop("__eid")
         return with_category(joined).select(*ENRICHED_COLUMNS)
+    per_key = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
     spread_key = F.xxhash64("alarm_id", "timestamp", "ingestion_time", "details")
+    n_alarm = per_key[F.col("equipment_id")]
     salted = alarms.withColumn(
-        "__salt",
-        F.when(F.coalesce(F.col("equipment_id").isin(hot), F.lit(False)), F.pmod(spread_key, F.lit(salts))).otherwise(F.lit(0)),
+        "__salt", F.when(n_alarm.isNotNull(), F.pmod(spread_key, n_alarm)).otherwise(F.lit(0)).cast("long")
+    )
+    n_elem = per_key[F.col("__eid")]
+    copies = F.when(n_elem.isNotNull(), F.sequence(F.lit(0).cast("long"), (n_elem - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
     )
-    copies = F.when(F.col("__eid").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_attrs = attrs.withColumn("__esalt", F.explode(copies))
     cond = (F.col("equipment_id") == F.col("__eid")) & (F.col("__salt") == F.col("__esalt"))
     joined = salted.join(salted_attrs, cond, "left").drop("__eid", "__salt", "__esalt")

@@ -360,9 +360,10 @@ def test_salted_enrichment_equals_plain_join(spark):
     rows += [alarm("h0", "HOT", T0)]
     al = spark.createDataFrame(rows, ALARM_SCHEMA)
     plain = N.network_events_enriched(al, el, hot=[])
-    for hot in (["HOT"], ["HOT", "B", None], None):
-        salted = N.network_events_enriched(al, el, hot=hot, salts=7)
+    for hot in (["HOT"], ["HOT", "B", None], {"HOT": 301, "C": 5}, None):
+        salted = N.network_events_enriched(al, el, hot=hot, rows_per_task=3)
         assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+    assert N.salt_counts({"HOT": 301, "C": 5}, rows_per_task=3) == {"HOT": 101, "C": 8}
     assert plain.count() == 301 * 2 + 100
 
 
