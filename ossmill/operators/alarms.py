@@ -147,19 +147,24 @@ def _timed(alarms: DataFrame) -> DataFrame:
     )
 
 
-def alarm_time_window(alarms: DataFrame, window_hours: int = 24) -> DataFrame:
-    """Per alarm: same-equipment alarms in the trailing window and seconds since the previous one."""
+def alarm_time_window(alarms: DataFrame, window_hours: int = 24, bucket_minutes: int = 60) -> DataFrame:
+    """Per alarm: same-equipment alarms in the trailing window and seconds since the previous one.
+
+    Both are computed per (equipment, ``bucket_minutes`` bucket), so one task
+    holds at most one bucket of one equipment's alarms.
+    """
     span = window_hours * 3600 * MICROS_PER_SECOND
+    width = bucket_minutes * 60 * MICROS_PER_SECOND
     timed = _timed(alarms).select("alarm_id", "equipment_id", "timestamp", "ingestion_time", "__t")
     prev = with_previous_value(
         timed,
         ["equipment_id"],
         "__t",
-        span,
+        width,
         tie_cols=[F.col("alarm_id").asc_nulls_first(), F.col("ingestion_time")],
         out_col="__prev_t",
     )
-    counted = with_trailing_count(prev, ["equipment_id"], "__t", span, out_col="alarms_in_window")
+    counted = with_trailing_count(prev, ["equipment_id"], "__t", span, out_col="alarms_in_window", width=width)
     return counted.select(
         "alarm_id",
         "equipment_id",

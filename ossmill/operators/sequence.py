@@ -3,7 +3,8 @@
 A window partitioned only by a key (one equipment, one bus partition) sends
 all of that key's rows to one task. These helpers partition by the key and a
 fixed-width bucket of the ordering value instead, and stitch bucket edges
-together through a small per-(key, bucket) table. Results are exact.
+together through a small per-(key, bucket) table. Results are exact for any
+bucket width; the width only sets how many rows one task holds.
 """
 
 from __future__ import annotations
@@ -50,53 +51,71 @@ def with_previous_value(
 
 
 def with_trailing_count(
-    df: DataFrame, keys: Sequence[str], order_col: str, span: int, out_col: str = "trailing_count"
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    span: int,
+    out_col: str = "trailing_count",
+    width: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: rows of the same key with order value in
     ``[v - span, v]`` (both ends inclusive, the row itself included).
 
-    With buckets of width ``span`` the range touches the row's bucket and
-    the one before. The first part is a running count inside the bucket; the
-    second is answered by sending a probe row ``v - span`` into the previous
-    bucket and counting data rows at or after it there.
+    The count is G(v) - G(v - span, exclusive), where G(x) counts the key's
+    rows at or below x. G of each row is a prefix sum over the small
+    per-(key, bucket) count table plus a running count inside its bucket.
+    The exclusive lower count is an as-of lookup of G: a probe at
+    ``v - span`` takes the G of the last row before it, in its own bucket or
+    carried from earlier buckets. ``width`` (default ``span``) sets the task
+    granularity independently of the span.
     """
     keys = list(keys)
+    width = width or span
     cols = df.columns
-    b = _bucketed(df, order_col, span)
+    b = _bucketed(df, order_col, width)
+    sizes = b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__n"))
+    sizes = sizes.withColumn(
+        "__before",
+        F.coalesce(
+            F.sum("__n").over(Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).drop("__n")
     w_in = (
         Window.partitionBy(*keys, _B)
         .orderBy(order_col)
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    b = b.withColumn("__own", F.count(F.lit(1)).over(w_in))
-    probes = b.select(
+    ranked = b.join(sizes, [*keys, _B]).withColumn("__g", F.col("__before") + F.count(F.lit(1)).over(w_in))
+    probes = ranked.select(
         *cols,
-        "__own",
-        (F.col(_B) - 1).alias(_B),
+        "__g",
         (F.col(order_col) - F.lit(span)).alias("__pos"),
         F.lit(0).alias("__is_data"),
     )
-    data = b.select(
+    data = ranked.select(
         *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in cols if c not in keys],
         *keys,
-        F.lit(None).cast("long").alias("__own"),
-        F.col(_B),
+        "__g",
         F.col(order_col).alias("__pos"),
         F.lit(1).alias("__is_data"),
-    ).select(*cols, "__own", _B, "__pos", "__is_data")
-    both = probes.unionByName(data)
+    ).select(*cols, "__g", "__pos", "__is_data")
+    both = _bucketed(probes.unionByName(data), "__pos", width)
     w_run = (
         Window.partitionBy(*keys, _B)
         .orderBy("__pos", "__is_data")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    w_all = Window.partitionBy(*keys, _B)
-    counted = both.withColumn("__before", F.sum("__is_data").over(w_run)).withColumn(
-        "__total", F.sum("__is_data").over(w_all)
-    )
-    return counted.where(F.col("__is_data") == 0).select(
-        *cols, (F.col("__own") + F.col("__total") - F.col("__before")).cast("long").alias(out_col)
-    )
+    data_g = F.when(F.col("__is_data") == 1, F.col("__g"))
+    both = both.withColumn("__last_g", F.last(data_g, ignorenulls=True).over(w_run))
+    edges = both.groupBy(*keys, _B).agg(F.max(data_g).alias("__bucket_g"))
+    edges = edges.withColumn(
+        "__carry_g",
+        F.max("__bucket_g").over(Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)),
+    ).drop("__bucket_g")
+    probed = both.where(F.col("__is_data") == 0).join(edges, [*keys, _B], "left")
+    below = F.coalesce(F.col("__last_g"), F.col("__carry_g"), F.lit(0))
+    return probed.select(*cols, (F.col("__g") - below).cast("long").alias(out_col))
 
 
 def with_segment_start(

@@ -237,10 +237,11 @@ def test_trailing_count_and_previous_across_buckets(spark):
     rows = [(rnd.choice(["a", "b", "hot", "hot", "hot"]), rnd.randrange(-3000, 9000), i) for i in range(400)]
     rows += [("edge", 0, 1000), ("edge", 1000, 1001), ("edge", 1000, 1002), ("edge", 2000, 1003), ("edge", 3999, 1004)]
     df = spark.createDataFrame(rows, "k string, v long, tie long")
-    prev = with_previous_value(df, ["k"], "v", span, tie_cols=[F.col("tie")], out_col="prev")
-    both = with_trailing_count(prev, ["k"], "v", span, out_col="n")
-    got = sorted(((r["k"], r["v"], r["tie"], r["n"], r["prev"]) for r in both.collect()), key=str)
-    assert got == _brute_window(rows, span)
+    for width in (span, 170, 2500):
+        prev = with_previous_value(df, ["k"], "v", width, tie_cols=[F.col("tie")], out_col="prev")
+        both = with_trailing_count(prev, ["k"], "v", span, out_col="n", width=width)
+        got = sorted(((r["k"], r["v"], r["tie"], r["n"], r["prev"]) for r in both.collect()), key=str)
+        assert got == _brute_window(rows, span), width
 
 
 def test_alarm_bursts_gap_is_exclusive(spark):
