@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ossmill.functions.parsing import ALARM_FIELDS, BRONZE_ALARM_COLUMNS, alarm_columns, decode_utf8_lenient
-from ossmill.functions.timecols import MICROS_PER_DAY, MICROS_PER_SECOND, seconds_between, utc_date
+from ossmill.functions.timecols import MICROS_PER_SECOND, seconds_between, utc_date
 from ossmill.operators.quantiles import lower_median
 from ossmill.operators.sequence import with_previous_value, with_segment_start, with_trailing_count
 
@@ -177,13 +177,18 @@ def alarm_time_window(alarms: DataFrame, window_hours: int = 24, bucket_minutes:
     )
 
 
-def alarm_bursts(alarms: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Bursts of each equipment's alarms separated by more than ``gap_minutes`` of silence."""
+def alarm_bursts(alarms: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+    """Bursts of each equipment's alarms separated by more than ``gap_minutes`` of silence.
+
+    Ordering runs per (equipment, ``bucket_minutes`` bucket); a burst may
+    span many buckets.
+    """
     gap = gap_minutes * 60 * MICROS_PER_SECOND
+    width = bucket_minutes * 60 * MICROS_PER_SECOND
     timed = _timed(alarms).select("equipment_id", "severity", "__t")
-    prev = with_previous_value(timed, ["equipment_id"], "__t", MICROS_PER_DAY, out_col="__prev_t")
+    prev = with_previous_value(timed, ["equipment_id"], "__t", width, out_col="__prev_t")
     starts = F.col("__prev_t").isNull() | ((F.col("__t") - F.col("__prev_t")) > F.lit(gap))
-    seg = with_segment_start(prev, ["equipment_id"], "__t", starts, MICROS_PER_DAY, "__start")
+    seg = with_segment_start(prev, ["equipment_id"], "__t", starts, width, "__start")
     return seg.groupBy("equipment_id", "__start").agg(
         F.max("__t").alias("__end"),
         F.count(F.lit(1)).alias("alarms"),
@@ -200,19 +205,20 @@ def alarm_bursts(alarms: DataFrame, gap_minutes: int = 30) -> DataFrame:
 CLEAR_COLUMNS = ("alarm_id", "equipment_id", "alarm_type", "severity", "raised_at", "cleared_at", "clear_seconds")
 
 
-def alarm_clear_times(alarms: DataFrame) -> DataFrame:
+def alarm_clear_times(alarms: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Each raised alarm with the first CLEARED alarm of the same equipment and
     alarm type at or after it, and the seconds between them (NULL if none).
 
     A forward as-of join. It runs as a segment search over reversed time, per
-    (equipment, type, day bucket), so a noisy element is not one task.
+    (equipment, type, ``bucket_minutes`` bucket), so a noisy element is not
+    one task.
     """
     keys = ["equipment_id", "alarm_type"]
     a = alarms.where(
         F.col("equipment_id").isNotNull() & F.col("alarm_type").isNotNull() & F.col("timestamp").isNotNull()
     ).select("alarm_id", *keys, "severity", "timestamp", (-F.unix_micros("timestamp")).alias("__neg"))
     is_clear = F.col("severity") == "CLEARED"
-    seg = with_segment_start(a, keys, "__neg", is_clear, MICROS_PER_DAY, "__clear_neg")
+    seg = with_segment_start(a, keys, "__neg", is_clear, bucket_minutes * 60 * MICROS_PER_SECOND, "__clear_neg")
     cleared = F.timestamp_micros(-F.col("__clear_neg"))
     return seg.where(~F.coalesce(is_clear, F.lit(False))).select(
         "alarm_id",
