@@ -262,18 +262,26 @@ def enrichment_stream(
     available_now: bool = True,
     processing_time: str = LANDING_TRIGGER,
 ) -> StreamingQuery:
-    """Enrich alarms as they land: a stream-static left join per micro-batch."""
-    enriched = net.network_events_enriched(alarm_ops.bronze_alarms(messages), elements)
-    path = os.path.join(ws.table_root(table), "stream")
-    writer = (
-        enriched.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint or ws.checkpoint(table))
-        .option("path", path)
-    )
+    """Enrich alarms as they land: each micro-batch is joined to the static
+    element table.
+
+    The join runs inside ``foreachBatch``, where the batch is an ordinary
+    DataFrame, so hot equipment ids are salted and adaptive execution
+    applies. Each batch writes its rows under its batch id and a replayed
+    batch replaces them, so the table gets every batch exactly once.
+    """
+    out_root = os.path.join(ws.table_root(table), "batches")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alarms = batch.select(*BRONZE_ALARM_COLUMNS)
+        stage = os.path.join(out_root, f"batch={batch_id}")
+        net.network_events_enriched(alarms, elements).write.mode("overwrite").parquet(stage)
+
+    parsed = alarm_ops.bronze_alarms(messages)
+    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
-    if available_now and os.path.isdir(os.path.join(path, "_spark_metadata")):
-        ws.register(table, path)
+    if available_now and _batch_dirs(out_root):
+        ws.register(table, out_root, ["batch"])
     return query
 
 

@@ -139,3 +139,26 @@ def test_services_stream_equals_batch_merge(spark):
     assert streamed == batch
     status = {r["service_id"]: r["service_status"] for r in streamed}
     assert status == {1: "SUSPENDED", 2: "ACTIVE", 3: "ACTIVE"}
+
+
+def test_enrichment_stream_restart_lands_each_alarm_once(spark):
+    from ossmill.operators import network as N
+
+    ws = Workspace(spark, label="test-enrich")
+    folder = ws.path("landing")
+    ck = ws.checkpoint("enrich")
+    elements = spark.createDataFrame(
+        [("NE-1", 1, "h", "ip", "ACTIVE"), ("NE-1", 2, "h2", "ip", "DOWN"), ("NE-2", 3, None, None, None)],
+        "element_id string, region_id int, hostname string, ip_address string, operational_status string",
+    )
+    first = _messages(spark, [(0, i, T0, _body(f"A{i}", equip="NE-1" if i % 3 else "NE-2")) for i in range(9)])
+    second = _messages(spark, [(0, 20, T0, _body("B1", equip="NE-9")), (0, 21, T0, None)])
+    _drop(first, folder)
+    streams.enrichment_stream(streams.message_stream(spark, folder), elements, ws, checkpoint=ck)
+    _drop(second, folder)
+    streams.enrichment_stream(streams.message_stream(spark, folder), elements, ws, checkpoint=ck)
+    streams.enrichment_stream(streams.message_stream(spark, folder), elements, ws, checkpoint=ck)
+    got = ws.table("silver.network_events_enriched").select(*N.ENRICHED_COLUMNS)
+    want = N.network_events_enriched(A.bronze_alarms(first.unionByName(second)), elements, hot=[])
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert got.count() == 6 * 2 + 3 + 2
