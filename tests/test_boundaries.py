@@ -380,3 +380,31 @@ def test_ticket_forecast_keeps_null_severity(spark):
     assert set(per) == {None, "CRITICAL"}
     assert all(len(v) == 14 for v in per.values())
     assert sum(per[None]) == 8 / 8 * 2 and sum(per["CRITICAL"]) == 8 / 8 * 2
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import os
+
+    from tests.compare import spark_rows
+    from tests.conftest import SF
+
+    def same(a, b):
+        # Doubles are compared to 9 significant digits: sums of doubles
+        # depend on the order the partitions are added in.
+        return spark_rows(a)[1] == spark_rows(b)[1]
+
+    read = lambda n: spark.read.parquet(os.path.join(SF, f"{n}.parquet"))
+    shuffled = lambda df, n: df.repartition(n, F.rand(n))
+    customers, services, tickets = read("customers"), read("services"), read("trouble_tickets")
+    base = C.customer_insights(customers, services, tickets)
+    other = C.customer_insights(shuffled(customers, 3), shuffled(services, 5), shuffled(tickets, 7))
+    assert same(base, other)
+    elements, circuits = read("network_elements"), read("circuits")
+    alarms = A.bronze_alarms(read("alarm_messages"))
+    inv = I.network_inventory(elements, circuits)
+    m1 = N.network_performance_metrics(inv, alarms, elements)
+    m2 = N.network_performance_metrics(I.network_inventory(shuffled(elements, 4), shuffled(circuits, 6)), shuffled(alarms, 9), elements)
+    assert same(m1, m2)
+    w1 = A.alarm_time_window(alarms).select("alarm_id", "equipment_id", "timestamp", "alarms_in_window")
+    w2 = A.alarm_time_window(shuffled(alarms, 11)).select("alarm_id", "equipment_id", "timestamp", "alarms_in_window")
+    assert same(w1, w2)
