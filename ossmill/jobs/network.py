@@ -72,8 +72,10 @@ def network_performance_dashboard(spark: SparkSession, data_dir: str, as_of=None
     """Write the metrics table and publish gold.network_performance_dashboard over it."""
     ws = Workspace(spark, label="network_performance_dashboard")
     ws.overwrite(metrics_frame(Sources(spark, data_dir), as_of), "gold.network_performance_metrics")
-    view = net.DASHBOARD_VIEW_SQL.format(metrics="`gold`.`network_performance_metrics`")
-    return ws.create_view("gold.network_performance_dashboard", view)
+    # The view reads this run's version of the metrics, so a later re-point
+    # of the catalog name by another run does not change what it shows.
+    metrics = f"parquet.`{ws.location('gold.network_performance_metrics')}`"
+    return ws.create_view("gold.network_performance_dashboard", net.DASHBOARD_VIEW_SQL.format(metrics=metrics))
 
 
 def network_performance_dashboard_frame(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
