@@ -44,9 +44,24 @@ class Workspace:
         return self.path(layer, table)
 
     def location(self, name: str) -> str | None:
-        """Folder of the current version of a table, if written."""
+        """Folder of the current version of a table, if written. A workspace
+        opened again on the same root (a restarted job) finds it through the
+        table's pointer file."""
+        if name not in self._versions:
+            pointer = os.path.join(self.table_root(name), "_current")
+            if os.path.exists(pointer):
+                with open(pointer, encoding="utf-8") as fh:
+                    self._versions[name] = fh.read().strip()
         return self._versions.get(name)
 
+    def _point(self, name: str, location: str) -> None:
+        root = self.table_root(name)
+        os.makedirs(root, exist_ok=True)
+        tmp = os.path.join(root, f"_current.{uuid.uuid4().hex[:8]}")
+        with open(tmp, "w", encoding="utf-8") as fh:
+            fh.write(location)
+        os.replace(tmp, os.path.join(root, "_current"))
+
     def _ensure_db(self, name: str) -> None:
         db = name.split(".", 1)[0]
         self.spark.sql(
@@ -61,6 +76,7 @@ class Workspace:
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
         self._versions[name] = location
+        self._point(name, location)
 
     # -- writes ----------------------------------------------------------
     def overwrite(
@@ -106,7 +122,7 @@ class Workspace:
         another run re-pointing the catalog name meanwhile does not change
         what this run reads. Tables this run did not write come from the
         catalog."""
-        location = self._versions.get(name)
+        location = self.location(name)
         if location is None:
             return self.spark.table(name)
         return self.spark.read.parquet(location)

@@ -162,3 +162,19 @@ def test_enrichment_stream_restart_lands_each_alarm_once(spark):
     want = N.network_events_enriched(A.bronze_alarms(first.unionByName(second)), elements, hot=[])
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.count() == 6 * 2 + 3 + 2
+
+
+def test_restart_in_a_new_workspace_keeps_stream_state(spark):
+    root = tempfile.mkdtemp(prefix="ossmill-root-")
+    folder = os.path.join(root, "landing")
+    ck = os.path.join(root, "_checkpoints", "windows")
+    m = dt.timedelta(minutes=1)
+    b1 = _messages(spark, [(0, i, T0 + i * m, _body(f"A{i}", ts=T0 + i * m)) for i in range(6)])
+    b2 = _messages(spark, [(0, 10 + i, T0, _body(f"B{i}", ts=T0 + i * m)) for i in range(4)])
+    _drop(b1, folder)
+    streams.window_count_stream(streams.message_stream(spark, folder), Workspace(spark, root=root), checkpoint=ck)
+    _drop(b2, folder)
+    again = Workspace(spark, root=root)
+    streams.window_count_stream(streams.message_stream(spark, folder), again, checkpoint=ck)
+    got = again.table("gold.alarm_window_counts").agg(F.sum("alarms")).first()[0]
+    assert got == 10
