@@ -12,6 +12,8 @@ breadth-first search that needs one round per hop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,19 +59,27 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def connected_components(circuits: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Per node: component_id (smallest element id in its component) and component_size."""
-    edges = _cut(undirected_edges(circuits))
-    for _ in range(max_rounds):
-        large = _cut(_large_star(edges))
-        small = _cut(_small_star(large))
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Per node of the edges (u, v): node and component, the smallest node it is linked with.
+
+    Nodes can be of any type that has an order. A node whose only edges lead to itself is left out.
+    """
+    links = edges.where(F.col("u") != F.col("v"))
+    edges = _cut(links.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+    while True:
+        small = _cut(_small_star(_large_star(edges)))
         if _same(small, edges):
             break
         edges = small
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged: every edge points from a node to its component's minimum.
-    labels = edges.groupBy(F.col("u").alias("element_id")).agg(F.min("v").alias("component_id"))
+    labels = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+    least = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return labels.unionByName(least)
+
+
+def connected_components(circuits: DataFrame) -> DataFrame:
+    """Per node: component_id (smallest element id in its component) and component_size."""
+    labels = component_labels(undirected_edges(circuits)).toDF("element_id", "component_id")
     nodes = graph_nodes(circuits).withColumnRenamed("node", "element_id")
     labelled = nodes.join(labels, "element_id", "left").select(
         "element_id", F.coalesce("component_id", "element_id").alias("component_id")
@@ -78,7 +88,7 @@ def connected_components(circuits: DataFrame, max_rounds: int = 200) -> DataFram
     return labelled.join(sizes, "component_id").select("element_id", "component_id", "component_size")
 
 
-def hop_distance(circuits: DataFrame, is_core, max_hops: int = 10_000) -> DataFrame:
+def hop_distance(circuits: DataFrame, is_core) -> DataFrame:
     """Per node reachable from a core node: least hops to a core node and the
     smallest core id at that distance."""
     edges = undirected_edges(circuits)
@@ -89,19 +99,17 @@ def hop_distance(circuits: DataFrame, is_core, max_hops: int = 10_000) -> DataFr
             F.col("node").alias("element_id"), F.lit(0).alias("hops"), F.col("node").alias("nearest_core")
         )
     )
-    visited = frontier
-    hops = 0
+    reached = [frontier]
     while not frontier.isEmpty():
-        hops += 1
-        if hops > max_hops:
-            raise RuntimeError("hop distance did not finish")
-        step = (
+        # A neighbour of the last frontier was reached in the frontier before it, in the last one, or is new.
+        recent = reached[-1].select("element_id") if len(reached) == 1 else (
+            reached[-1].select("element_id").unionByName(reached[-2].select("element_id")))
+        frontier = _cut(
             frontier.join(adj, frontier["element_id"] == adj["u"])
             .groupBy(F.col("v").alias("element_id"))
             .agg(F.min("nearest_core").alias("nearest_core"))
-            .join(visited.select("element_id"), "element_id", "left_anti")
-            .select("element_id", F.lit(hops).alias("hops"), "nearest_core")
+            .join(recent, "element_id", "left_anti")
+            .select("element_id", F.lit(len(reached)).alias("hops"), "nearest_core")
         )
-        frontier = _cut(step)
-        visited = _cut(visited.unionByName(frontier))
-    return visited.select("element_id", F.col("hops").cast("int").alias("hops"), "nearest_core")
+        reached.append(frontier)
+    return reduce(DataFrame.unionByName, reached).select("element_id", F.col("hops").cast("int").alias("hops"), "nearest_core")
