@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from ossmill.config import new_run_dir
 from ossmill.llm.arrays import RangeHash, lower_ascii, mix, ragged, text_bytes, words_of
@@ -162,8 +162,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
     rows = keyed(docs, id_col, text_col)
-    schema = StructType([rows.schema["id"], *(StructField(c, LongType()) for c in ("k1", "k2", "n_shingles")),
-                         StructField("set_id", BinaryType()), StructField("bands", ArrayType(LongType()))])
+    schema = StructType([rows.schema["id"], StructField("k1", LongType()), StructField("k2", IntegerType()),
+                         StructField("n_shingles", LongType()), StructField("set_id", BinaryType()), StructField("bands", ArrayType(LongType()))])
     rows.mapInArrow(_describe(BANDS, BAND_ROWS), schema).write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
     sets = described.where("set_id is not null").groupBy("set_id").agg(

@@ -23,7 +23,7 @@ from ossmill.llm import repeats
 from ossmill.llm.arrays import RangeHash, ragged, text_bytes, words_of
 
 WINDOW = 35
-GRAM = 12
+GRAM = 8
 #: Super-k-mers per bucket of one minimiser.
 BUCKET = 20_000
 
@@ -37,7 +37,7 @@ def _find_runs(window: int, gram: int):
     return find
 
 
-PACKED_SCHEMA = "gram long, same_gram long, k1 long, k2 long, start long, n long, packed binary"
+PACKED_SCHEMA = f"gram long, same_gram long, {repeats.SPAN_SCHEMA}, packed binary"
 
 
 def _pack(window: int):
@@ -51,9 +51,9 @@ def _pack(window: int):
             a, b, raw = starts[first], ends[first + n + window - 2], data.tobytes()
             spans = batch.column("spans").flatten()
             yield pa.RecordBatch.from_arrays(
-                [spans.field("gram"), spans.field("same_gram"), *(pa.array(np.asarray(batch.column(k))[row]) for k in repeats.KEY),
-                 pa.array(start), pa.array(n), pa.array([raw[i:j] for i, j in zip(a.tolist(), b.tolist())], pa.binary())],
-                names=["gram", "same_gram", "k1", "k2", "start", "n", "packed"])
+                [spans.field("gram"), spans.field("same_gram"), *repeats.key_arrays(batch, row),
+                 pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array([raw[i:j] for i, j in zip(a.tolist(), b.tolist())], pa.binary())],
+                names=["gram", "same_gram", *repeats.KEY, "start", "n", "packed"])
 
     return pack
 
@@ -61,16 +61,16 @@ def _pack(window: int):
 def _count_windows(window: int):
     """Compare the windows of whole buckets; rows come sorted by bucket."""
     def compared(rows: pa.Table) -> pa.RecordBatch:
-        column = {c: rows.column(c).to_numpy() for c in ("gram", "k1", "k2", "start", "n", "parts")}
+        column = {c: rows.column(c).to_numpy() for c in ("gram", *repeats.KEY, "start", "n", "buckets")}
         words, _, _, offsets = words_of(*text_bytes(rows.column("packed").combine_chunks()))
         n = column["n"]
         of = np.repeat(np.arange(len(n)), n)
         hashes = np.concatenate([
             RangeHash(words[offsets[k]:offsets[min(k + 5000, len(n))]]).windows(window)[ragged(offsets[k:k + 5000][:len(n) - k] - offsets[k], n[k:k + 5000])]
             for k in range(0, len(n), 5000)])
-        found = repeats.compare_windows(column["k1"][of], column["k2"][of], ragged(column["start"], n),
+        found = repeats.compare_windows(*(column[k][of] for k in repeats.KEY), ragged(column["start"], n),
                                         column["gram"][of], hashes.view(np.int64))
-        split = set(column["gram"][column["parts"] > 1].tolist())
+        split = set(column["gram"][column["buckets"] > 1].tolist())
         lead, many = found.column("lead"), np.asarray(found.column("many"))
         settled = np.asarray(lead.is_null())
         open_ = np.isin(np.asarray(lead.fill_null(0)), list(split)) & ~settled if split else np.zeros(len(many), dtype=bool)
@@ -81,7 +81,7 @@ def _count_windows(window: int):
         size = 0
         for batch in batches:
             if size >= BUCKET * 2:
-                bucket = np.stack([np.asarray(batch.column(c)) for c in ("gram", "part")])
+                bucket = np.stack([np.asarray(batch.column(c)) for c in ("gram", "bucket")])
                 edge = np.flatnonzero((bucket[:, 1:] != bucket[:, :-1]).any(axis=0))
                 if len(edge):
                     yield compared(pa.Table.from_batches([*held, batch.slice(0, int(edge[0]) + 1)]))
@@ -95,22 +95,22 @@ def _count_windows(window: int):
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """k1, k2, start, n: runs of n windows that also start elsewhere, in words. `docs` is `repeats.keyed`."""
+    """k1, k2, part, start, n: runs of n windows that also start elsewhere, in words. `docs` is `repeats.keyed`."""
     spark = docs.sparkSession
-    texts = docs.select("k1", "k2", "text")
+    texts = docs.select(*repeats.KEY, "text")
     settled, undecided = repeats.sort_out(texts.mapInArrow(_find_runs(window, gram), repeats.RUN_SCHEMA))
     spans = undecided.groupBy(*repeats.KEY).agg(F.collect_list(F.struct("start", "n", "gram", "same_gram")).alias("spans"))
     packed = spans.join(texts, repeats.KEY).mapInArrow(_pack(window), PACKED_SCHEMA)
-    parts = F.ceil(F.col("same_gram") / BUCKET)
-    dealt = packed.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("k1", "k2", "start"), parts)).drop("same_gram")
+    buckets = F.ceil(F.col("same_gram") / BUCKET)
+    dealt = packed.withColumn("buckets", buckets).withColumn("bucket", F.pmod(F.xxhash64("k1", "k2", "start"), buckets)).drop("same_gram")
     folder = new_run_dir(spark, "windows")
-    dealt.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(
+    dealt.repartition("gram", "bucket").sortWithinPartitions("gram", "bucket").mapInArrow(
         _count_windows(window), repeats.WINDOW_SCHEMA).write.parquet(folder)
     windows = spark.read.schema(repeats.WINDOW_SCHEMA).parquet(folder)
     certain = windows.where("lead is null or many").select(*repeats.KEY, "start", "n")
     # Windows of minimisers with several buckets: a row here stands for one bucket at most.
     across = windows.where("lead is not null")
-    common = across.groupBy("lead", "rest").agg(F.count(F.lit(1)).alias("buckets")).where("buckets > 1")
+    common = across.groupBy("lead", "rest").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     return settled.unionByName(certain).unionByName(
         across.join(common, ["lead", "rest"]).select(*repeats.KEY, "start", "n"))
 

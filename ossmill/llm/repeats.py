@@ -27,15 +27,16 @@ from pyspark.sql import functions as F
 from ossmill.config import new_run_dir
 from ossmill.llm.arrays import BLOCK, RangeHash, sliding_minimum
 
-KEY = ["k1", "k2"]
+#: Two hashes of a row's id and text, and the unit where a part of the text begins (0 for whole texts).
+KEY = ["k1", "k2", "part"]
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, text and a 128-bit key of both. Rows equal in both share a key and any result."""
+    """id, text and a 96-bit key of both. Rows equal in both share a key and any result."""
     both = [F.col(f"`{id_col}`"), F.col(f"`{text_col}`")]
     return docs.select(
         both[0].alias("id"), both[1].alias("text"),
-        F.xxhash64(F.lit(1), *both).alias("k1"), F.xxhash64(F.lit(2), *reversed(both)).alias("k2"),
+        F.xxhash64(F.lit(1), *both).alias("k1"), F.hash(*reversed(both)).alias("k2"), F.lit(0).alias("part"),
     )
 
 
@@ -78,15 +79,21 @@ def window_runs(
     return tuple(np.concatenate(x).astype(np.int64) for x in zip(*found))
 
 
-RUN_SCHEMA = "k1 long, k2 long, start long, n long, gram long, content long"
+KEY_SCHEMA = "k1 long, k2 int, part int"
+SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, n int"
+RUN_SCHEMA = f"{SPAN_SCHEMA}, gram long, content long"
+
+
+def key_arrays(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
+    return [pa.array(np.asarray(batch.column(k))[rows]) for k in KEY]
 
 
 def run_rows(batch: pa.RecordBatch, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     """Rows of RUN_SCHEMA for the runs found in a batch with the key columns."""
     text, start, n, gram, content = found
-    keys = [np.asarray(batch.column(k))[text] for k in KEY]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, start, n, gram, content)],
-                                      names=["k1", "k2", "start", "n", "gram", "content"])
+    return pa.RecordBatch.from_arrays(
+        [*key_arrays(batch, text), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(gram), pa.array(content)],
+        names=[*KEY, "start", "n", "gram", "content"])
 
 
 def sort_out(found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,21 +104,23 @@ def sort_out(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared folder. Open runs carry `same_gram`, the number of runs with their gram.
     """
     spark, folder = found.sparkSession, new_run_dir(found.sparkSession, "repeated-runs")
-    found.write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
-    grams = found.groupBy("gram").agg(
-        F.count(F.lit(1)).alias("same_gram"), (F.min("content") < F.max("content")).alias("mixed")
-    ).where("same_gram > 1")
+    # The runs are found twice rather than written: they are many, and most are dropped at once.
+    grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("same_gram")).where("same_gram > 1")
     found.join(grams, "gram").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    contents = shared.where("mixed").groupBy("gram", "content").agg(
+    contents = shared.groupBy("gram", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEY, "start", "n")).alias("one"), F.first("same_gram").alias("same_gram"))
     contents.write.parquet(f"{folder}/contents")
     contents = spark.read.parquet(f"{folder}/contents")
     copied = contents.where("copies > 1").select("gram", "content")
-    settled = shared.where("not mixed").select(*KEY, "start", "n").unionByName(
-        shared.where("mixed").join(copied, ["gram", "content"]).select(*KEY, "start", "n"))
-    return settled, contents.select("one.*", "gram", "same_gram")
+    settled = shared.join(copied, ["gram", "content"]).select(*KEY, "start", "n")
+    undecided = contents.where("copies < same_gram").select("one.*", "gram", "same_gram")
+    return settled, undecided
+
+
+def whole_text(spans: DataFrame) -> DataFrame:
+    """Spans of text parts as spans of the texts."""
+    return spans.select("k1", "k2", F.lit(0).alias("part"), (F.col("part") + F.col("start")).alias("start"), "n")
 
 
 def by_text(spans: DataFrame, name: str = "spans") -> DataFrame:
@@ -135,23 +144,23 @@ def covered(total: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-WINDOW_SCHEMA = "k1 long, k2 long, start long, n long, lead long, rest long, many boolean"
+WINDOW_SCHEMA = f"{SPAN_SCHEMA}, lead long, rest long, many boolean"
 #: Windows compared within a task before any of them travels.
 GATHERED = 1_000_000
 
 
-def compare_windows(k1, k2, start, lead, rest) -> pa.RecordBatch:
+def compare_windows(k1, k2, part, start, lead, rest) -> pa.RecordBatch:
     """WINDOW_SCHEMA: one row per distinct (lead, rest), `many` if it was seen more than once, and
     rows without lead for the other windows seen with it, which are repeated for certain."""
     order = np.lexsort((rest, lead))
-    k1, k2, start, lead, rest = (x[order] for x in (k1, k2, start, lead, rest))
+    lead, rest = lead[order], rest[order]
     new = np.ones(len(lead), dtype=bool)
     new[1:] = (lead[1:] != lead[:-1]) | (rest[1:] != rest[:-1])
     many = ~np.append(new[1:], True)
-    one = np.ones(len(lead), dtype=np.int64)
+    one = np.ones(len(lead), dtype=np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(k1), pa.array(k2), pa.array(start), pa.array(one), pa.array(lead, mask=~new), pa.array(rest), pa.array(many)],
-        names=["k1", "k2", "start", "n", "lead", "rest", "many"])
+        [*(pa.array(x[order]) for x in (k1, k2, part, start.astype(np.int32))), pa.array(one), pa.array(lead, mask=~new), pa.array(rest), pa.array(many)],
+        names=[*KEY, "start", "n", "lead", "rest", "many"])
 
 
 def distinct_windows(blocks: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 A byte goes if any string of `window` bytes that covers it also starts
 elsewhere, in the same text or another. Suffixes of all texts are sorted, and
 a suffix repeats if its first `window` bytes equal those of a neighbour.
-Most suffixes are settled before that by `repeats`; the open ones are dealt to
+Most suffixes are settled before that by `repeats`, in two steps; the open ones are dealt to
 range partitions by sampled splitters of their leading bytes, each partition
 is sorted by multikey quicksort, and neighbours are compared. Splitters are
 whole suffixes, so equal suffixes never lie on both sides of a boundary.
@@ -24,8 +24,9 @@ from ossmill.llm import repeats
 from ossmill.llm.arrays import BYTE_CODES, RangeHash, ragged, text_bytes
 
 WINDOW = 400
-#: Bytes of the gram that gathers windows in runs. Longer grams leave fewer windows open but make more runs.
-GRAM = 160
+#: Bytes of the grams that gather windows in runs. Longer grams leave fewer windows open but make more runs,
+#: so the second one is used only where the first left windows open.
+GRAMS = (100, 330)
 
 
 def _find_runs(window: int, gram: int):
@@ -38,6 +39,20 @@ def _find_runs(window: int, gram: int):
     return find
 
 
+def _pack(window: int):
+    """The bytes of open runs, each as a text part of its own."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            row, start, n = repeats.span_arrays(batch.column("spans"))
+            at, raw = offsets[row] + start, data.tobytes()
+            parts = [raw[a:b] for a, b in zip(at.tolist(), (at + n + window - 1).tolist())]
+            keys = repeats.key_arrays(batch, row)[:2]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(start.astype(np.int32)), pa.array(parts, pa.binary())], names=[*repeats.KEY, "text"])
+
+    return pack
+
+
 def _suffixes(window: int):
     """The suffixes that start in open runs: their first 8 bytes as an ordered number, and a hash of the window."""
     def blocks(batches):
@@ -57,7 +72,7 @@ def _suffixes(window: int):
                 for byte in range(min(8, window)):
                     lead = (lead << np.uint64(8)) | text[first + byte]
                 of = np.repeat(row[part], n[part])
-                yield (keys[0][of], keys[1][of], ragged(start[part], n[part]),
+                yield (*(key[of] for key in keys), ragged(start[part], n[part]),
                        (lead ^ np.uint64(1 << 63)).view(np.int64), hashes.view(np.int64))
 
     return lambda batches: repeats.distinct_windows(blocks(batches))
@@ -93,20 +108,23 @@ def _repeated_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 BUCKET = 500_000
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """k1, k2, start, n: runs of n windows that also start elsewhere. `docs` is `repeats.keyed`."""
-    spark = docs.sparkSession
-    settled, undecided = repeats.sort_out(docs.select("k1", "k2", "text").mapInArrow(_find_runs(window, gram), repeats.RUN_SCHEMA))
-    folder = new_run_dir(spark, "suffixes")
-    texts = repeats.by_text(undecided).join(docs.select("k1", "k2", "text"), repeats.KEY)
-    texts.mapInArrow(_suffixes(window), repeats.WINDOW_SCHEMA).write.parquet(folder)
-    suffixes = spark.read.schema(repeats.WINDOW_SCHEMA).parquet(folder)
+def repeated_spans(docs: DataFrame, window: int = WINDOW, grams: tuple[int, int] = GRAMS) -> DataFrame:
+    """k1, k2, part, start, n: runs of n windows that also start elsewhere. `docs` is `repeats.keyed`."""
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "suffixes")
+    texts = docs.select(*repeats.KEY, "text")
+    settled, undecided = repeats.sort_out(texts.mapInArrow(_find_runs(window, grams[0]), repeats.RUN_SCHEMA))
+    repeats.by_text(undecided).join(texts, repeats.KEY).mapInArrow(
+        _pack(window), f"{repeats.KEY_SCHEMA}, text binary").write.parquet(f"{folder}/parts")
+    parts = spark.read.parquet(f"{folder}/parts")
+    settled_parts, undecided = repeats.sort_out(parts.mapInArrow(_find_runs(window, grams[1]), repeats.RUN_SCHEMA))
+    repeats.by_text(undecided).join(parts, repeats.KEY).mapInArrow(_suffixes(window), repeats.WINDOW_SCHEMA).write.parquet(f"{folder}/suffixes")
+    suffixes = spark.read.schema(repeats.WINDOW_SCHEMA).parquet(f"{folder}/suffixes")
     to_sort = suffixes.where(F.col("lead").isNotNull())
     buckets = max(1, math.ceil(to_sort.count() / BUCKET))
-    compared = to_sort.repartitionByRange(buckets, "lead", "rest").mapInArrow(
-        _repeated_suffixes, "k1 long, k2 long, start long, n long")
+    compared = to_sort.repartitionByRange(buckets, "lead", "rest").mapInArrow(_repeated_suffixes, repeats.SPAN_SCHEMA)
     certain = suffixes.where("lead is null or many").select(*repeats.KEY, "start", "n")
-    return settled.unionByName(certain).unionByName(compared)
+    in_parts = settled_parts.unionByName(certain).unionByName(compared)
+    return settled.unionByName(repeats.whole_text(in_parts))
 
 
 def _cut(window: int):
@@ -134,7 +152,7 @@ def _cut(window: int):
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, gram: int = GRAM
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, grams: tuple[int, int] = GRAMS
 ) -> DataFrame:
     """Per row of `docs`: id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (binary: what is left).
 
@@ -143,7 +161,7 @@ def remove_repeated_bytes(
     repeated. Other columns are not read. An empty table gives no rows.
     """
     rows = repeats.keyed(docs, id_col, text_col)
-    spans = repeats.by_text(repeated_spans(rows, window, gram))
+    spans = repeats.by_text(repeated_spans(rows, window, grams))
     id_type = rows.schema["id"].dataType.simpleString()
     joined = rows.join(spans, repeats.KEY, "left").select("id", "text", "spans")
     return joined.mapInArrow(_cut(window), f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -43,7 +43,7 @@ def test_repeated_bytes(spark, seed):
     texts = made_up_texts(seed, "ab é")
     data = [(t or "").encode() for t in texts]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("kept", F.lit("clash"))
-    got = {r.id: r for r in suffix_dedup.remove_repeated_bytes(docs, window=24, gram=9).collect()}
+    got = {r.id: r for r in suffix_dedup.remove_repeated_bytes(docs, window=24, grams=(7, 19)).collect()}
     assert len(got) == len(texts)
     for k, (raw, gone) in enumerate(zip(data, covered(data, 24))):
         spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
@@ -67,7 +67,7 @@ def test_repeated_passages(spark, seed, bucket, monkeypatch):
 def test_repeated_rows_and_ids(spark):
     rows = [(1, "one two three four five six seven")] * 2 + [(None, None), (1, "other words"), (None, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    bytes_cut = suffix_dedup.remove_repeated_bytes(docs, window=10, gram=4).collect()
+    bytes_cut = suffix_dedup.remove_repeated_bytes(docs, window=10, grams=(4, 8)).collect()
     words_cut = passage_dedup.remove_repeated_passages(docs, window=5, gram=2).collect()
     assert sorted(r.n_removed for r in bytes_cut) == [0, 0, 0, 33, 33]
     assert sorted(r.n_removed for r in words_cut) == [0, 0, 0, 7, 7]
