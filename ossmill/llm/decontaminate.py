@@ -40,21 +40,22 @@ def edits_allowed(length: int, share: float = EDIT_SHARE, gram: int = GRAM) -> i
     return max(0, min(int(length * share), (length - gram) // gram))
 
 
-def aligned(pattern: np.ndarray, region: np.ndarray, budget: int, band: int) -> tuple[int, int] | None:
+def aligned(pattern: np.ndarray, region: np.ndarray, budget: int, band: int, before: int = 0) -> tuple[int, int] | None:
     """Least edits that turn the pattern into a part of the region, and where that part ends, within the budget.
 
     The part may start anywhere in the first `band` bytes of the region, and cells further than that
-    from the diagonal are not filled.
+    from the diagonal are not filled. `before` places in front of the region hold no byte; ends count them.
     """
     exact = region.tobytes().find(pattern.tobytes())
     if exact >= 0:
-        return 0, exact + len(pattern)
+        return 0, before + exact + len(pattern)
     width = band + 1
     far = len(pattern) + band + 1
     steps = np.arange(width)
     row = np.zeros(width, dtype=np.int64)
-    text = np.concatenate([region, np.zeros(max(0, far + width - len(region)), np.uint8)])
-    valid = len(region)
+    valid = before + len(region)
+    text = np.full(max(valid, far + width), -1)
+    text[before:valid] = region
     for i, byte in enumerate(pattern):
         # Cell j of row i stands for the region's first i + j bytes.
         change = row + (text[i:i + width] != byte)
@@ -120,11 +121,10 @@ class BenchmarkIndex:
                 pattern = self.data[self.offsets[item]:self.offsets[item + 1]]
                 own = data[offsets[doc]:offsets[doc + 1]]
                 low = at * 2 * (budget + 1) - shift * (budget + 1) - len(self.data) - budget
-                start = max(0, low)
-                region = own[start:max(0, low + len(pattern) + 4 * (budget + 1) + budget)]
-                if hit := aligned(pattern, region, budget, 4 * (budget + 1)):
+                region = own[max(0, low):max(0, low + len(pattern) + 5 * (budget + 1))]
+                if hit := aligned(pattern, region, budget, 4 * (budget + 1), max(0, -low)):
                     edits, end = hit
-                    value = (edits, max(start, start + end - len(pattern) - edits), start + end)
+                    value = (edits, max(0, low + end - len(pattern) - edits), low + end)
                     found[doc, item] = min(value, found.get((doc, item), value))
         for (doc, item), (edits, start, end) in sorted(found.items()):
             yield doc, item, start, end, edits

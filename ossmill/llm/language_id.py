@@ -121,6 +121,8 @@ def fit_machine(rows: np.ndarray, signs: np.ndarray, epochs: int = 60, strength:
 def train(texts: list[str], languages: list[str]) -> Machines:
     """Machines for every pair of families, and every pair of languages within one."""
     known = sorted(set(languages))
+    if not known:
+        return Machines([], [], np.zeros((0, FEATURES), dtype=np.float32))
     data, offsets = text_bytes(pa.array(texts, pa.string()))
     rows = np.zeros((len(texts), FEATURES), dtype=np.float32)
     for k in range(len(texts)):

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 
 from ossmill.config import new_run_dir
 from ossmill.llm.arrays import RangeHash, lower_ascii, mix, ragged, text_bytes, words_of
-from ossmill.llm.repeats import keyed
+from ossmill.llm.repeats import keyed, row_key
 from ossmill.operators.graph import component_labels
 
 WORDS = 5
@@ -153,7 +153,8 @@ def linked_sets(sets: DataFrame, docs: DataFrame, similar: int, folder: str) ->
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:
-    """Per row of `docs`: id, n_shingles, component_id (least id it is linked with, directly or not) and kept.
+    """Per row of `docs`: id, n_shingles, component_id (least id it is linked with, directly or not), kept,
+    and k1, k2 and first: the row's key as in `repeats.keyed`, and whether it is the one its group is named after.
 
     Words are divided by ASCII white space, A-Z in lower case. A text of fewer than five words is one
     shingle; one without words, or null, has none and is linked with nothing. `kept` marks the rows whose
@@ -167,13 +168,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows.mapInArrow(_describe(BANDS, BAND_ROWS), schema).write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
     sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("id").alias("least"), F.min(F.struct("k1", "k2", "n_shingles", "bands")).alias("one")).select("set_id", "least", "one.*")
+        F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "k1", "k2")).alias("least"), F.min(F.struct("k1", "k2", "n_shingles", "bands")).alias("one")).select("set_id", "least", "one.*")
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     components = linked_sets(sets, rows, similar, folder)
     grouped = sets.select("set_id", "least").join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = grouped.join(least, "component").select("set_id", "component_id")
-    return described.select("id", "n_shingles", "set_id").join(named, "set_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
-        F.col("id").eqNullSafe(F.coalesce("component_id", "id")).alias("kept"))
+    least = grouped.groupBy("component").agg(F.min("least").alias("named"))
+    named = grouped.join(least, "component").select("set_id", "named")
+    own = F.struct(F.col("id").isNull().alias("nameless"), "id", "k1", "k2")
+    return described.join(named, "set_id", "left").withColumn("named", F.coalesce("named", own)).select(
+        F.col("id").alias(id_col), "n_shingles", F.col("named.id").alias("component_id"), F.col("id").eqNullSafe(F.col("named.id")).alias("kept"),
+        "k1", "k2", ((F.col("k1") == F.col("named.k1")) & (F.col("k2") == F.col("named.k2"))).alias("first"))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:
+    """`docs` with one row of each group of near duplicates, the one with the least id. Repeated rows go too."""
+    groups = near_duplicate_groups(docs, id_col, text_col, similar).where("first").select("k1", "k2")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *row_key(id_col, text_col))
+    return packed.join(groups, ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"]).select("row.*")

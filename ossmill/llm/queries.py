@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ossmill.llm import decontaminate, language_id, near_duplicates, passage_dedup, suffix_dedup, url_filter
+from ossmill.llm import (
+    decontaminate,
+    language_id,
+    language_model,
+    near_duplicates,
+    packing,
+    passage_dedup,
+    quality_rules,
+    suffix_dedup,
+    token_files,
+    url_filter,
+)
 from ossmill.sources.tables import read_source
 
 
@@ -37,3 +50,27 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document belong to passages that occur elsewhere, and a checksum of the rest."""
     return passage_dedup.removal_report(read_source(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in training sequences of 1024 tokens."""
+    return packing.pack(read_source(spark, data_dir, "documents"), _tokenizer())
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether to keep it."""
+    return quality_rules.judge(read_source(spark, data_dir, "documents"))
+
+
+def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files and report what the files hold."""
+    return token_files.token_digest(read_source(spark, data_dir, "documents"), _tokenizer())
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under the byte model and a word unigram model."""
+    return language_model.score_texts(read_source(spark, data_dir, "documents"))
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ossmill.config import new_run_dir
@@ -31,13 +31,15 @@ from ossmill.llm.arrays import BLOCK, RangeHash, sliding_minimum
 KEY = ["k1", "k2", "part"]
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, text and a 96-bit key of both. Rows equal in both share a key and any result."""
+def row_key(id_col: str, text_col: str) -> list[Column]:
+    """k1 and k2, 96 bits that stand for a row's id and text."""
     both = [F.col(f"`{id_col}`"), F.col(f"`{text_col}`")]
-    return docs.select(
-        both[0].alias("id"), both[1].alias("text"),
-        F.xxhash64(F.lit(1), *both).alias("k1"), F.hash(*reversed(both)).alias("k2"), F.lit(0).alias("part"),
-    )
+    return [F.xxhash64(F.lit(1), *both).alias("k1"), F.hash(*reversed(both)).alias("k2")]
+
+
+def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """id, text and key of every row. Rows equal in id and text share a key and any result."""
+    return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *row_key(id_col, text_col), F.lit(0).alias("part"))
 
 
 def window_runs(

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ossmill.config import new_run_dir
 from ossmill.llm import repeats
@@ -161,10 +162,25 @@ def remove_repeated_bytes(
     repeated. Other columns are not read. An empty table gives no rows.
     """
     rows = repeats.keyed(docs, id_col, text_col)
-    spans = repeats.by_text(repeated_spans(rows, window, grams))
-    id_type = rows.schema["id"].dataType.simpleString()
-    joined = rows.join(spans, repeats.KEY, "left").select("id", "text", "spans")
-    return joined.mapInArrow(_cut(window), f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _apply(rows.select("id", "text", *repeats.KEY), repeated_spans(rows, window, grams), window)
+
+
+def _apply(rows: DataFrame, spans: DataFrame, window: int) -> DataFrame:
+    """The first column of `rows`, and what is left of their texts."""
+    first = rows.schema[0]
+    joined = rows.join(repeats.by_text(spans), repeats.KEY, "left").select(first.name, "text", "spans")
+    schema = StructType([first, *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
+    return joined.mapInArrow(_cut(window), schema)
+
+
+def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` with repeated strings cut from the text. What is left of a character that was cut in two goes as well."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
+    spans = repeated_spans(repeats.keyed(docs, id_col, text_col))
+    rows = docs.select(others.alias("others"), F.col(f"`{text_col}`").alias("text"), *repeats.row_key(id_col, text_col), F.lit(0).alias("part"))
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole)
+    return _apply(rows, spans, WINDOW).select(*(text.alias(c) if c == text_col else F.col(f"others.`{c}`") for c in docs.columns))
 
 
 def removal_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ossmill.llm.near_duplicates import near_duplicate_groups
+from ossmill.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
 
 def expected(rows, similar=85):
@@ -47,11 +47,12 @@ def test_groups_equal_all_pairs(spark):
     ids = r.sample(range(1000), len(texts))
     rows = list(zip(ids, texts))
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component", F.lit("clash"))
-    assert sorted(map(tuple, near_duplicate_groups(docs).collect())) == sorted(expected(rows))
+    assert sorted(tuple(r)[:4] for r in near_duplicate_groups(docs).collect()) == sorted(expected(rows))
 
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, "c"), (2, None)], "doc_id long, text string")
-    got = sorted(map(tuple, near_duplicate_groups(docs).collect()), key=str)
+    got = sorted((tuple(r)[:4] for r in near_duplicate_groups(docs).collect()), key=str)
     assert got == sorted([(1, 1, 1, True), (1, 1, 1, True), (None, 1, 1, False), (None, 1, None, True), (2, 0, 2, True)], key=str)
     assert near_duplicate_groups(docs.where("false")).count() == 0
+    assert sorted(map(tuple, one_of_each_group(docs).collect()), key=str) == sorted([(1, "a b"), (None, "c"), (2, None)], key=str)
