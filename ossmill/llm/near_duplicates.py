@@ -9,7 +9,9 @@ Bands of the sketch propose pairs, and full sets confirm them.
 
 Within a band's bucket not all pairs are compared. Members are compared with a
 few pivots, linked members join components, and only pairs of different
-components go on to the next round, with more pivots, until none is left.
+components go on to the next round, with more pivots, until none is left. Sets
+that share buckets with many others come first as pivots: the original of a
+group of copies is such a set. In the first round each set meets one pivot only.
 """
 
 from __future__ import annotations
@@ -121,27 +123,30 @@ def linked_sets(sets: DataFrame, docs: DataFrame, similar: int, folder: str) ->
     """
     spark = sets.sparkSession
     each = sets.select("set_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = each.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
-    each.join(shared, "band").write.parquet(f"{folder}/members-0")
+    shared = each.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    each.join(shared, "band").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    met = shared.groupBy("set_id").agg((-F.sum("members")).alias("met"))
+    shared.join(met, "set_id").select("band", "set_id", "n_shingles", F.struct("met", "set_id", "n_shingles").alias("order")).write.parquet(f"{folder}/members-0")
     members = spark.read.parquet(f"{folder}/members-0").withColumn("component", F.col("set_id"))
     wanted = members.select("set_id").distinct().join(sets.select("set_id", "k1", "k2"), "set_id")
     wanted.join(docs.select("k1", "k2", "text"), ["k1", "k2"]).select("set_id", "text").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    pivots, turn = 1, 0
+    close = 100 * F.least("n_shingles", "size_v") >= similar * F.greatest("n_shingles", "size_v")
+    firsts = members.groupBy("band").agg(F.min("order").alias("pivot"))
+    pairs = members.join(firsts, "band").groupBy("set_id", "n_shingles").agg(F.min("pivot").alias("pivot")).select(
+        "set_id", "n_shingles", F.col("pivot.set_id").alias("v"), F.col("pivot.n_shingles").alias("size_v")).where("set_id != v")
+    pivots, turn = 0, 0
     while True:
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("set_id"))
-        chosen = members.withColumn("rank", rank).where(F.col("rank") <= pivots).select(
-            "band", F.col("set_id").alias("v"), F.col("n_shingles").alias("size_v"), F.col("component").alias("component_v"))
-        close = 100 * F.least("n_shingles", "size_v") >= similar * F.greatest("n_shingles", "size_v")
-        pairs = members.join(chosen, "band").where((F.col("component") != F.col("component_v")) & close).select(
-            F.greatest("set_id", "v").alias("u"), F.least("set_id", "v").alias("v")).distinct()
-        with_texts = pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
+        named = pairs.where(close).select(F.greatest("set_id", "v").alias("u"), F.least("set_id", "v").alias("v")).distinct()
+        with_texts = named.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
         with_texts.select("u", "v", "text_u", "text_v").mapInArrow(_confirm(similar), "u binary, v binary").write.parquet(f"{folder}/links/turn={turn}")
         links = spark.read.schema("u binary, v binary").parquet(*[f"{folder}/links/turn={k}" for k in range(turn + 1)])
         component_labels(links).write.parquet(f"{folder}/components-{turn}")
         components = spark.read.parquet(f"{folder}/components-{turn}").toDF("set_id", "component")
-        # Pivots have met all members of their buckets. Buckets of one component are done.
-        rest = members.drop("component").join(chosen.select("band", F.col("v").alias("set_id")), ["band", "set_id"], "left_anti")
+        rest = members.drop("component")
+        if pivots:  # these have met all members of their buckets
+            rest = rest.join(chosen.select("band", F.col("v").alias("set_id")), ["band", "set_id"], "left_anti")
         rest = rest.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         mixed = rest.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("band")
         turn += 1
@@ -149,7 +154,11 @@ def linked_sets(sets: DataFrame, docs: DataFrame, similar: int, folder: str) ->
         members = spark.read.parquet(f"{folder}/members-{turn}")
         if members.isEmpty():
             return components
-        pivots *= 8
+        pivots = pivots * 8 or 1
+        rank = F.row_number().over(Window.partitionBy("band").orderBy("order"))
+        chosen = members.withColumn("rank", rank).where(F.col("rank") <= pivots).select(
+            "band", F.col("set_id").alias("v"), F.col("n_shingles").alias("size_v"), F.col("component").alias("component_v"))
+        pairs = members.join(chosen, "band").where(F.col("component") != F.col("component_v"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ossmill.config import new_run_dir
+
 WORDS = r"[ \t-\r]+"
 MIN_WORDS = 50
 #: A text fails outright if more than this share (in hundredths) of its words is repeated in 3-word windows.
@@ -118,7 +120,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules
         "id", *(F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words")))
     names = [name for name, *_ in rules]
     voted = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
-    voted = voted.select("*", *votes(rules))
+    # Measuring is the costly part and both the votes and the result need it, so it is written once.
+    folder = new_run_dir(docs.sparkSession, "quality")
+    voted.select("*", *votes(rules)).write.parquet(folder)
+    voted = docs.sparkSession.read.parquet(folder)
     patterns = [(tuple(r[n] for n in names), r["count"]) for r in voted.where("not base_failed").groupBy(*names).count().collect()]
     odds, weights = log_odds(*learn_accuracies(patterns))
     total = F.lit(odds)
