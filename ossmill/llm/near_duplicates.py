@@ -7,11 +7,11 @@ of the first round that reaches it, and after as many rounds as there are bins
 each further round fills one bin from all shingles, so no bin stays empty.
 Bands of the sketch propose pairs, and full sets confirm them.
 
-Within a band's bucket not all pairs are compared. Members are compared with a
-few pivots, linked members join components, and only pairs of different
-components go on to the next round, with more pivots, until none is left. Sets
-that share buckets with many others come first as pivots: the original of a
-group of copies is such a set. In the first round each set meets one pivot only.
+Each set first meets one other, of the sets in its buckets the one that shares
+buckets with most, as the original of a group of copies does. Linked sets join
+components. Buckets that still hold several components are then compared in
+blocks: a task gets two blocks of a bucket, each set once, and counts what all
+of their sets have in common.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -116,6 +116,50 @@ def _confirm(similar: int):
     return confirm
 
 
+#: Sets of a bucket in one block. A task compares two blocks at a time.
+BLOCK_SETS = 400
+
+
+def linked_within(shingles: np.ndarray, text: np.ndarray, texts: int, similar: int) -> np.ndarray:
+    """For each text the least one that it is linked with, directly or not. `text` has the text of every shingle."""
+    _, column, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    rows, columns = text[common], np.cumsum(times > 1)[column[common]] - 1
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    shared = np.zeros((texts, texts), dtype=np.float32)
+    for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+        a, b = np.searchsorted(columns, [at, at + 4096])
+        has = np.zeros((texts, 4096), dtype=np.float32)
+        has[rows[a:b], columns[a:b] - at] = 1
+        shared += has @ has.T
+    sizes = np.bincount(text, minlength=texts)
+    linked = 100 * shared >= similar * (sizes[:, None] + sizes[None, :] - shared)
+    label = np.arange(texts)
+    while True:
+        least = np.where(linked, label[None, :], texts).min(axis=1)
+        least = np.minimum(label, least)
+        if (least == label).all():
+            return label
+        label = least[least]
+
+
+def _compare_blocks(similar: int):
+    def compare(group: pa.Table) -> pa.Table:
+        texts = group.column("text").combine_chunks()
+        keys, text = [], []
+        for at in range(0, len(texts), 1 << TOGETHER_BITS):
+            found = shingle_sets(*text_bytes(texts.slice(at, 1 << TOGETHER_BITS)))
+            keys.append(found << np.uint64(TOGETHER_BITS))
+            text.append((found >> np.uint64(64 - TOGETHER_BITS)).astype(np.int64) + at)
+        label = linked_within(np.concatenate(keys), np.concatenate(text), len(texts), similar)
+        linked = np.flatnonzero(label != np.arange(len(label)))
+        sets = group.column("set_id")
+        return pa.table({"u": sets.take(pa.array(linked)), "v": sets.take(pa.array(label[linked]))})
+
+    return compare
+
+
 def linked_sets(sets: DataFrame, docs: DataFrame, similar: int, folder: str) -> DataFrame:
     """set_id and component of the shingle sets that are linked with another one.
 
@@ -123,42 +167,35 @@ def linked_sets(sets: DataFrame, docs: DataFrame, similar: int, folder: str) ->
     """
     spark = sets.sparkSession
     each = sets.select("set_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = each.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    each.join(shared, "band").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    met = shared.groupBy("set_id").agg((-F.sum("members")).alias("met"))
-    shared.join(met, "set_id").select("band", "set_id", "n_shingles", F.struct("met", "set_id", "n_shingles").alias("order")).write.parquet(f"{folder}/members-0")
-    members = spark.read.parquet(f"{folder}/members-0").withColumn("component", F.col("set_id"))
-    wanted = members.select("set_id").distinct().join(sets.select("set_id", "k1", "k2"), "set_id")
-    wanted.join(docs.select("k1", "k2", "text"), ["k1", "k2"]).select("set_id", "text").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    close = 100 * F.least("n_shingles", "size_v") >= similar * F.greatest("n_shingles", "size_v")
-    firsts = members.groupBy("band").agg(F.min("order").alias("pivot"))
-    pairs = members.join(firsts, "band").groupBy("set_id", "n_shingles").agg(F.min("pivot").alias("pivot")).select(
-        "set_id", "n_shingles", F.col("pivot.set_id").alias("v"), F.col("pivot.n_shingles").alias("size_v")).where("set_id != v")
-    pivots, turn = 0, 0
-    while True:
-        named = pairs.where(close).select(F.greatest("set_id", "v").alias("u"), F.least("set_id", "v").alias("v")).distinct()
-        with_texts = named.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
-        with_texts.select("u", "v", "text_u", "text_v").mapInArrow(_confirm(similar), "u binary, v binary").write.parquet(f"{folder}/links/turn={turn}")
-        links = spark.read.schema("u binary, v binary").parquet(*[f"{folder}/links/turn={k}" for k in range(turn + 1)])
-        component_labels(links).write.parquet(f"{folder}/components-{turn}")
-        components = spark.read.parquet(f"{folder}/components-{turn}").toDF("set_id", "component")
-        rest = members.drop("component")
-        if pivots:  # these have met all members of their buckets
-            rest = rest.join(chosen.select("band", F.col("v").alias("set_id")), ["band", "set_id"], "left_anti")
-        rest = rest.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        mixed = rest.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("band")
-        turn += 1
-        rest.join(mixed, "band").write.parquet(f"{folder}/members-{turn}")
-        members = spark.read.parquet(f"{folder}/members-{turn}")
-        if members.isEmpty():
-            return components
-        pivots = pivots * 8 or 1
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("order"))
-        chosen = members.withColumn("rank", rank).where(F.col("rank") <= pivots).select(
-            "band", F.col("set_id").alias("v"), F.col("n_shingles").alias("size_v"), F.col("component").alias("component_v"))
-        pairs = members.join(chosen, "band").where(F.col("component") != F.col("component_v"))
+    sizes = each.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    each.join(sizes, "band").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    wanted = members.groupBy("set_id").agg((-F.sum("members")).alias("met")).join(sets.select("set_id", "k1", "k2"), "set_id")
+    wanted.join(docs.select("k1", "k2", "text"), ["k1", "k2"]).select("set_id", "met", "text").write.parquet(f"{folder}/texts")
+    met = spark.read.parquet(f"{folder}/texts")
+    texts = met.select("set_id", "text").dropDuplicates(["set_id"])
+
+    ordered = members.join(met.select("set_id", "met").distinct(), "set_id").select(
+        "band", "set_id", "n_shingles", F.struct("met", "set_id", "n_shingles").alias("order"))
+    firsts = ordered.groupBy("band").agg(F.min("order").alias("pivot"))
+    pairs = ordered.join(firsts, "band").groupBy("set_id", "n_shingles").agg(F.min("pivot").alias("pivot"))
+    close = 100 * F.least("n_shingles", "pivot.n_shingles") >= similar * F.greatest("n_shingles", "pivot.n_shingles")
+    pairs = pairs.where((F.col("set_id") != F.col("pivot.set_id")) & close).select(F.col("set_id").alias("u"), F.col("pivot.set_id").alias("v"))
+    with_texts = pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
+    with_texts.select("u", "v", "text_u", "text_v").mapInArrow(_confirm(similar), "u binary, v binary").write.parquet(f"{folder}/links/turn=0")
+    links = spark.read.schema("u binary, v binary").parquet(f"{folder}/links/turn=0")
+    component_labels(links).write.parquet(f"{folder}/components")
+    components = spark.read.parquet(f"{folder}/components").toDF("set_id", "component")
+
+    rest = members.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    mixed = rest.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("band")
+    blocks = F.ceil(F.col("members") / BLOCK_SETS)
+    own = F.pmod(F.xxhash64("set_id"), blocks)
+    dealt = rest.join(mixed, "band").select("band", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = dealt.select("band", "set_id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    dealt.join(texts, "set_id").groupBy("band", "a", "b").applyInArrow(_compare_blocks(similar), "u binary, v binary").distinct().write.parquet(f"{folder}/links/turn=1")
+    links = spark.read.schema("u binary, v binary").parquet(f"{folder}/links/turn=0", f"{folder}/links/turn=1")
+    return component_labels(links).toDF("set_id", "component")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:
