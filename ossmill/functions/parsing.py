@@ -41,6 +41,16 @@ def decode_utf8_lenient(body: Column) -> Column:
     return F.make_valid_utf8(body.cast("string"))
 
 
+#: JSON as the standard has it: double quotes only, and no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether text is one JSON value with nothing after it, which the parser alone would skip."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), T.ArrayType(T.StringType()), STRICT_JSON)
+    return F.coalesce((F.size(listed) == 2) & (F.element_at(listed, -1) == "#end"), F.lit(False))
+
+
 def parse_json_object(text: Column, schema: T.StructType) -> Column:
     """Parse text as one JSON object; NULL for malformed or non-object text.
 
@@ -48,9 +58,9 @@ def parse_json_object(text: Column, schema: T.StructType) -> Column:
     from the result.
     """
     parsed = F.from_json(
-        text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+        text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
     )
-    return F.when(parsed.isNotNull() & parsed[_CORRUPT].isNull(), parsed)
+    return F.when(parsed.isNotNull() & parsed[_CORRUPT].isNull() & is_one_json_value(text), parsed)
 
 
 def parse_alarm_body(body: Column) -> Column:
@@ -79,4 +89,6 @@ def alarm_columns(body: Column, enqueued_time: Column) -> list[Column]:
 
 def alarm_value(details: Column) -> Column:
     """Field ``value`` of the details JSON as a double, when numeric or numeric text."""
-    return F.get_json_object(details, "$.value").try_cast("double")
+    value = F.get_json_object(details, "$.value")
+    # A cast alone would also take NaN, Infinity and Java's suffixes such as 1d.
+    return F.when(value.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"), value.try_cast("double"))

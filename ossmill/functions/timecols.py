@@ -25,11 +25,11 @@ def parse_iso_timestamp(text: Column) -> Column:
     """ISO-8601 text ('T' or space, optional fraction) to an instant.
 
     An offset or 'Z' is applied; text without one is read as UTC, whatever
-    the session time zone. Unparseable text gives NULL.
+    the session time zone. Unparseable text, or a time without a date, gives NULL.
     """
     has_zone = text.rlike(r"(?i)\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)$")
     normalised = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    return normalised.try_cast("timestamp")
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), normalised.try_cast("timestamp"))
 
 
 def iso_text(ts: Column) -> Column:

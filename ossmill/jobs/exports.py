@@ -15,7 +15,7 @@ from ossmill.operators import network as net
 from ossmill.plans import exports as ex
 from ossmill.plans import tables as tbl
 from ossmill.plans.layers import Workspace
-from ossmill.plans.transport import OutboxTransport
+from ossmill.plans.transport import HttpTransport, OutboxTransport
 from ossmill.sources import jdbc
 from ossmill.sources.tables import Sources
 
@@ -72,14 +72,19 @@ def _cmdb_settings(spark: SparkSession) -> tuple[str, str, str]:
     )
 
 
+def _cmdb_transport(spark: SparkSession, ws: Workspace):
+    """HTTP if an address is set; else an outbox folder of the run."""
+    return HttpTransport() if spark.conf.get(CMDB_URL_CONF, None) else OutboxTransport(ws.path("cmdb_outbox"))
+
+
 def cmdb_export(spark: SparkSession, data_dir: str, as_of=None, transport=None) -> DataFrame:
     """Send every element's metrics to the CMDB; receipts to gold.cmdb_receipts.
 
-    Without a transport the records go to an outbox folder of the run.
+    Without a transport the records go to the address that is set, or else to an outbox folder of the run.
     """
     ws = Workspace(spark, label="cmdb_export")
     url, user, password = _cmdb_settings(spark)
-    send = transport or OutboxTransport(ws.path("cmdb_outbox"))
+    send = transport or _cmdb_transport(spark, ws)
     records = ex.cmdb_payload(metrics_frame(Sources(spark, data_dir), as_of), as_of)
     return ex.deliver(ws, ex.post_records(records, url, user, password, send))
 
@@ -88,7 +93,7 @@ def cmdb_export_limited(spark: SparkSession, data_dir: str, n: int = 1000, as_of
     """Send a trial batch: the ``n`` elements with the smallest ids."""
     ws = Workspace(spark, label="cmdb_export_limited")
     url, user, password = _cmdb_settings(spark)
-    send = transport or OutboxTransport(ws.path("cmdb_outbox"))
+    send = transport or _cmdb_transport(spark, ws)
     records = ex.first_by_key(ex.cmdb_payload(metrics_frame(Sources(spark, data_dir), as_of), as_of), "cmdb_id", n)
     return ex.deliver(ws, ex.post_records(records, url, user, password, send))
 

@@ -39,7 +39,8 @@ def _long_form(table_name: str, df: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{f.name}', CAST(`{f.name}` AS STRING)" for f in fields)
     cells = df.selectExpr(f"stack({len(fields)}, {pairs}) AS (column_name, value)")
     cells = cells.withColumn("is_text", F.col("column_name").isin(*text_cols) if text_cols else F.lit(False))
-    row_key = F.to_json(F.struct(*[F.col(f"`{f.name}`") for f in fields]), {"ignoreNullFields": "false"})
+    row_key = F.to_json(F.struct(*[F.col(f"`{f.name}`") for f in fields]),
+                        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     rows = df.select(F.lit(ROW_MARKER).alias("column_name"), row_key.alias("value"), F.lit(False).alias("is_text"))
     return cells.unionByName(rows).withColumn("table_name", F.lit(table_name))
 

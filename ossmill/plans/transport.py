@@ -21,9 +21,9 @@ class HttpTransport:
         req = urllib.request.Request(url, data=body, headers=headers, method="POST")
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read(4096).decode("utf-8", "replace")
+                return resp.status, resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
-            return err.code, err.read(4096).decode("utf-8", "replace")
+            return err.code, err.read().decode("utf-8", "replace")
         except (urllib.error.URLError, OSError) as err:
             return 0, str(err)
 

@@ -10,7 +10,6 @@ and appends nothing twice. Bounded runs use ``availableNow`` and are awaited.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import math
 import os
 from pyspark.sql import DataFrame, SparkSession
@@ -135,21 +134,18 @@ def dedup_alarm_stream(
     """
     out_root = os.path.join(ws.table_root(table), "batches")
     keys_root = os.path.join(ws.table_root(table), "_keys")
-    mark_file = os.path.join(ws.table_root(table), "_watermark.json")
     spark = ws.spark
     span = _interval_days(retention)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         alarms = batch.select(*BRONZE_ALARM_COLUMNS)
         best = alarm_ops.dedup_alarms(alarms).drop("deliveries")
-        newest = alarms.agg(F.max("ingestion_date").alias("d")).first()["d"]
-        mark = _read_mark(mark_file)
-        if newest is not None and (mark is None or newest > mark):
-            mark = newest
-        if os.path.isdir(keys_root) and mark is not None:
+        # Ids are remembered for the retention before the oldest alarm of this batch, however long the batch spans.
+        oldest = alarms.agg(F.min("ingestion_date").alias("d")).first()["d"]
+        if os.path.isdir(keys_root) and oldest is not None:
             seen = (
                 spark.read.parquet(keys_root)
-                .where((F.col("batch") != batch_id) & (F.col("ingestion_date") >= F.lit(mark - span)))
+                .where((F.col("batch") != batch_id) & (F.col("ingestion_date") >= F.lit(oldest - span)))
                 .select("alarm_id")
             )
             keyed = best.where(F.col("alarm_id").isNotNull()).join(seen, "alarm_id", "left_anti")
@@ -165,7 +161,6 @@ def dedup_alarm_stream(
             .partitionBy("ingestion_date", "batch")
             .parquet(keys_root)
         )
-        _write_mark(mark_file, mark)
 
     parsed = alarm_ops.bronze_alarms(messages)
     writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
@@ -181,23 +176,6 @@ def _interval_days(text: str) -> dt.timedelta:
     return dt.timedelta(days=math.ceil(float(number) * days))
 
 
-def _read_mark(path: str) -> dt.date | None:
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as fh:
-        return dt.date.fromisoformat(json.load(fh)["newest_ingestion_date"])
-
-
-def _write_mark(path: str, mark: dt.date | None) -> None:
-    if mark is None:
-        return
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({"newest_ingestion_date": mark.isoformat()}, fh)
-    os.replace(tmp, path)
-
-
 def _batch_dirs(root: str) -> list[str]:
     if not os.path.isdir(root):
         return []

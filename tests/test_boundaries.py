@@ -11,7 +11,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ossmill.functions.parsing import BRONZE_ALARM_COLUMNS
+from ossmill.functions.parsing import BRONZE_ALARM_COLUMNS, alarm_value, parse_alarm_body
+from ossmill.functions.timecols import parse_iso_timestamp
 from ossmill.operators import alarms as A
 from ossmill.operators import customers as C
 from ossmill.operators import inventory as I
@@ -408,3 +409,17 @@ def test_results_do_not_depend_on_partitioning(spark):
     w1 = A.alarm_time_window(alarms).select("alarm_id", "equipment_id", "timestamp", "alarms_in_window")
     w2 = A.alarm_time_window(shuffled(alarms, 11)).select("alarm_id", "equipment_id", "timestamp", "alarms_in_window")
     assert same(w1, w2)
+
+
+def test_only_valid_input_is_parsed(spark):
+    """Made-up message bodies and details that lenient parsers would accept."""
+    good = '{"alarm_id": "a", "timestamp": "2026-06-01T00:00:00Z"}'
+    bad = ["{'alarm_id': 'a'}", '{"alarm_id": NaN}', good + " more", good + good, good + ",", "[" + good + "]"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate([good, *bad])], "k int, text string")
+    parsed = rows.select("k", parse_alarm_body(F.col("text").cast("binary")).alias("a")).select("k", "a.*").orderBy("k").collect()
+    assert [r.alarm_id for r in parsed] == ["a"] + [None] * len(bad)
+    times = spark.createDataFrame([("12:30:00",), ("2026-06-01 12:30:00",)], "t string").select(parse_iso_timestamp(F.col("t"))).collect()
+    assert times[0][0] is None and times[1][0] is not None
+    values = ['"1d"', '"NaN"', '"1.5"', "2", '"x"', '"-3e2"']
+    details = spark.createDataFrame([(f'{{"value": {v}}}',) for v in values], "d string")
+    assert [r[0] for r in details.select(alarm_value(F.col("d"))).collect()] == [None, None, 1.5, 2.0, None, -300.0]
