@@ -71,6 +71,16 @@ def test_dedup_stream_keeps_first_delivery_across_batches(spark):
     assert a1["ingestion_time"].timestamp() == T0.timestamp()
 
 
+def test_dedup_stream_remembers_ids_for_a_batch_of_many_days(spark):
+    ws = Workspace(spark, label="test-dedup-days")
+    folder, ck, day = ws.path("landing"), ws.checkpoint("dedup"), dt.timedelta(days=1)
+    _drop(_messages(spark, [(0, 1, T0, _body("A1"))]), folder)
+    streams.dedup_alarm_stream(streams.message_stream(spark, folder), ws, checkpoint=ck)
+    _drop(_messages(spark, [(0, 2, T0 + day, _body("A1")), (0, 3, T0 + 9 * day, _body("A2"))]), folder)
+    streams.dedup_alarm_stream(streams.message_stream(spark, folder), ws, checkpoint=ck)
+    assert sorted(r["alarm_id"] for r in ws.table("silver.network_events_dedup").collect()) == ["A1", "A2"]
+
+
 def test_window_counts_stream_equals_batch_grouping(spark):
     ws = Workspace(spark, label="test-windows")
     folder = ws.path("landing")
