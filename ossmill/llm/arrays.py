@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Units (bytes or words) hashed at a time; keeps every temporary array within the processor's cache.
 BLOCK = 1 << 18
@@ -25,6 +28,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+#: Text bytes that a task works on at a time. Its arrays take up to 40 times as much.
+SLICE_BYTES = 4 << 20
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", rows: int = 1 << 62, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in slices of at most `rows` rows and `size` bytes of text; a longer text has a slice of its own."""
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.binary_length(batch.column(column)).fill_null(0)), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            done = ends[at - 1] if at else 0
+            to = min(max(at + 1, int(np.searchsorted(ends, done + size, "right"))), at + rows)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

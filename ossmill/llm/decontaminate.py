@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ossmill.config import new_run_dir
-from ossmill.llm.arrays import BLOCK, BYTE_CODES, RangeHash, lower_ascii, ragged, text_bytes
+from ossmill.llm.arrays import BLOCK, BYTE_CODES, RangeHash, lower_ascii, ragged, text_bytes, text_slices
 
 GRAM = 12
 #: Edits allowed per character of a benchmark text. GRAM * EDIT_SHARE must be under 1.
@@ -156,7 +156,7 @@ def _match(sent, text_ids: bool):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = sent.value
         index = BenchmarkIndex(texts)
-        for batch in batches:
+        for batch in text_slices(batches):
             found = list(index.matches(*text_bytes(batch.column("text"))))
             doc, item, start, end, edits = (list(x) for x in zip(*found)) if found else ([], [], [], [], [])
             kind = pa.string() if text_ids else pa.int64()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from ossmill.config import new_run_dir
-from ossmill.llm.arrays import RangeHash, lower_ascii, mix, ragged, text_bytes, words_of
+from ossmill.llm.arrays import RangeHash, lower_ascii, mix, ragged, text_bytes, text_slices, words_of
 from ossmill.llm.repeats import keyed, row_key
 from ossmill.operators.graph import component_labels
 
@@ -77,26 +77,24 @@ def sketches(shingles: np.ndarray, texts: int, bins: int) -> np.ndarray:
 def _describe(bands: int, rows: int):
     """Per text: the size and a 128-bit name of its shingle set, and the set's band hashes."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1 << TOGETHER_BITS):
-                batch = whole.slice(at, 1 << TOGETHER_BITS)
-                data, offsets = text_bytes(batch.column("text"))
-                shingles, n = shingle_sets(data, offsets), len(batch)
-                text = (shingles >> np.uint64(64 - TOGETHER_BITS)).astype(np.int64)
-                sizes = np.bincount(text, minlength=n)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                own = shingles << np.uint64(TOGETHER_BITS)
-                names = np.stack([np.diff(np.concatenate([[np.uint64(0)], np.cumsum(mix(own + np.uint64(salt)))])[ends]) for salt in (1, 2)], axis=1)
-                raw = np.ascontiguousarray(names).tobytes()
-                coordinates = sketches(shingles, n, bands * rows).reshape(n, bands, rows)
-                band = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (n, 1))
-                for k in range(rows):
-                    band = mix(band * np.uint64(31) + coordinates[:, :, k])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("k1"), batch.column("k2"), pa.array(sizes),
-                     pa.array([raw[16 * k:16 * k + 16] if sizes[k] else None for k in range(n)], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pa.array(band.ravel().view(np.int64)))],
-                    names=["id", "k1", "k2", "n_shingles", "set_id", "bands"])
+        for batch in text_slices(batches, rows=1 << TOGETHER_BITS):
+            data, offsets = text_bytes(batch.column("text"))
+            shingles, n = shingle_sets(data, offsets), len(batch)
+            text = (shingles >> np.uint64(64 - TOGETHER_BITS)).astype(np.int64)
+            sizes = np.bincount(text, minlength=n)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            own = shingles << np.uint64(TOGETHER_BITS)
+            names = np.stack([np.diff(np.concatenate([[np.uint64(0)], np.cumsum(mix(own + np.uint64(salt)))])[ends]) for salt in (1, 2)], axis=1)
+            raw = np.ascontiguousarray(names).tobytes()
+            coordinates = sketches(shingles, n, bands * rows).reshape(n, bands, rows)
+            band = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (n, 1))
+            for k in range(rows):
+                band = mix(band * np.uint64(31) + coordinates[:, :, k])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("k1"), batch.column("k2"), pa.array(sizes),
+                 pa.array([raw[16 * k:16 * k + 16] if sizes[k] else None for k in range(n)], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pa.array(band.ravel().view(np.int64)))],
+                names=["id", "k1", "k2", "n_shingles", "set_id", "bands"])
 
     return describe
 
@@ -104,14 +102,12 @@ def _describe(bands: int, rows: int):
 def _confirm(similar: int):
     """Keep the pairs whose full shingle sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1 << TOGETHER_BITS):
-                batch = whole.slice(at, 1 << TOGETHER_BITS)
-                left, right = (shingle_sets(*text_bytes(batch.column(c))) for c in ("text_u", "text_v"))
-                both = np.sort(np.concatenate([left, right]))
-                pair = lambda x: np.bincount((x >> np.uint64(64 - TOGETHER_BITS)).astype(np.int64), minlength=len(batch))
-                shared = pair(both[:-1][both[1:] == both[:-1]])
-                yield batch.select(["u", "v"]).filter(pa.array(100 * shared >= similar * (pair(both) - shared)))
+        for batch in text_slices(batches, "text_u", rows=1 << TOGETHER_BITS):
+            left, right = (shingle_sets(*text_bytes(batch.column(c))) for c in ("text_u", "text_v"))
+            both = np.sort(np.concatenate([left, right]))
+            pair = lambda x: np.bincount((x >> np.uint64(64 - TOGETHER_BITS)).astype(np.int64), minlength=len(batch))
+            shared = pair(both[:-1][both[1:] == both[:-1]])
+            yield batch.select(["u", "v"]).filter(pa.array(100 * shared >= similar * (pair(both) - shared)))
 
     return confirm
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ossmill.config import new_run_dir
 from ossmill.llm import repeats
-from ossmill.llm.arrays import RangeHash, ragged, text_bytes, words_of
+from ossmill.llm.arrays import RangeHash, ragged, text_bytes, text_slices, words_of
 
 WINDOW = 35
 GRAM = 8
@@ -30,7 +30,7 @@ BUCKET = 20_000
 
 def _find_runs(window: int, gram: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words, _, _, offsets = words_of(*text_bytes(batch.column("text")))
             yield repeats.run_rows(batch, repeats.window_runs(lambda a, b: words[a:b], offsets, window, gram))
 
@@ -43,7 +43,7 @@ PACKED_SCHEMA = f"gram long, same_gram long, {repeats.SPAN_SCHEMA}, packed binar
 def _pack(window: int):
     """Super-k-mers as bytes from their first word to their last."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             data, text_offsets = text_bytes(batch.column("text"))
             _, starts, ends, offsets = words_of(data, text_offsets)
             row, start, n = repeats.span_arrays(batch.column("spans"))
@@ -117,7 +117,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
 
 def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             data, text_offsets = text_bytes(batch.column("text"))
             _, starts, ends, offsets = words_of(data, text_offsets)
             row, start, n = repeats.span_arrays(batch.column("spans"))

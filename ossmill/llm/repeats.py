@@ -148,7 +148,7 @@ def covered(total: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 WINDOW_SCHEMA = f"{SPAN_SCHEMA}, lead long, rest long, many boolean"
 #: Windows compared within a task before any of them travels.
-GATHERED = 1_000_000
+GATHERED = 400_000
 
 
 def compare_windows(k1, k2, part, start, lead, rest) -> pa.RecordBatch:
@@ -166,7 +166,7 @@ def compare_windows(k1, k2, part, start, lead, rest) -> pa.RecordBatch:
 
 
 def distinct_windows(blocks: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    """`compare_windows` over a task's blocks, so that a frequent window travels once per million windows."""
+    """`compare_windows` over a task's blocks, so that a frequent window travels once per that many windows."""
     held, size = [], 0
     for block in blocks:
         held.append(block)

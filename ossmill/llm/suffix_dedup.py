@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ossmill.config import new_run_dir
 from ossmill.llm import repeats
-from ossmill.llm.arrays import BYTE_CODES, RangeHash, ragged, text_bytes
+from ossmill.llm.arrays import BYTE_CODES, RangeHash, ragged, text_bytes, text_slices
 
 WINDOW = 400
 #: Bytes of the grams that gather windows in runs. Longer grams leave fewer windows open but make more runs,
@@ -32,7 +32,7 @@ GRAMS = (100, 330)
 
 def _find_runs(window: int, gram: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             found = repeats.window_runs(lambda a, b: BYTE_CODES[data[a:b]], offsets, window, gram)
             yield repeats.run_rows(batch, found)
@@ -43,7 +43,7 @@ def _find_runs(window: int, gram: int):
 def _pack(window: int):
     """The bytes of open runs, each as a text part of its own."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             row, start, n = repeats.span_arrays(batch.column("spans"))
             at, raw = offsets[row] + start, data.tobytes()
@@ -57,7 +57,7 @@ def _pack(window: int):
 def _suffixes(window: int):
     """The suffixes that start in open runs: their first 8 bytes as an ordered number, and a hash of the window."""
     def blocks(batches):
-        for batch in batches:
+        for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             keys = [np.asarray(batch.column(k)) for k in repeats.KEY]
             row, start, n = repeats.span_arrays(batch.column("spans"))
@@ -130,7 +130,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, grams: tuple[int, int]
 
 def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             row, start, n = repeats.span_arrays(batch.column("spans"))
             at = offsets[row] + start

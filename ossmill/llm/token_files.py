@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from ossmill.config import new_run_dir
+from ossmill.llm.arrays import text_slices
 from ossmill.llm.tokens import encoder
 
 END_OF_TEXT = 0
@@ -39,21 +40,19 @@ def _write_shard(folder: str, tokenizer_file: str, end_id: int):
         # Each attempt of a task writes files of its own, and only the rows of one that ends well name them.
         store, path = _open_folder(folder)
         name, ids_file, place, starts = uuid.uuid4().hex, None, 0, []
-        for whole in batches:
-            for at in range(0, len(whole), 2000):
-                batch = whole.slice(at, 2000)
-                ids, offsets = tokens.encode(batch.column("text"))
-                with_ends = np.insert(ids, offsets[1:], end_id).astype(kind)
-                if ids_file is None:
-                    store.create_dir(path, recursive=True)
-                    ids_file = store.open_output_stream(f"{path}/{name}.ids")
-                ids_file.write(with_ends.tobytes())
-                own = place + offsets[:-1] + np.arange(len(batch))
-                starts.append(own)
-                place += len(with_ends)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array([name] * len(batch), pa.string()), pa.array(np.arange(len(batch)) + sum(map(len, starts[:-1])))],
-                    names=["id", "shard", "position"])
+        for batch in text_slices(batches, rows=2000):
+            ids, offsets = tokens.encode(batch.column("text"))
+            with_ends = np.insert(ids, offsets[1:], end_id).astype(kind)
+            if ids_file is None:
+                store.create_dir(path, recursive=True)
+                ids_file = store.open_output_stream(f"{path}/{name}.ids")
+            ids_file.write(with_ends.tobytes())
+            own = place + offsets[:-1] + np.arange(len(batch))
+            starts.append(own)
+            place += len(with_ends)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([name] * len(batch), pa.string()), pa.array(np.arange(len(batch)) + sum(map(len, starts[:-1])))],
+                names=["id", "shard", "position"])
         if ids_file is not None:
             ids_file.close()
             with store.open_output_stream(f"{path}/{name}.offsets") as out:
