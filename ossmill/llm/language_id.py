@@ -107,9 +107,10 @@ def family_of(language: str) -> str:
 def fit_machine(rows: np.ndarray, signs: np.ndarray, epochs: int = 60, strength: float = 1e-4) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss) by gradient steps with momentum."""
     balance = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs <= 0).sum()))
-    weights = np.zeros(rows.shape[1])
+    signs, balance = signs.astype(rows.dtype), balance.astype(rows.dtype)
+    weights = np.zeros(rows.shape[1], dtype=rows.dtype)
     step = np.zeros_like(weights)
-    rate = 0.5 / max(1e-12, float((balance * (rows ** 2).sum(axis=1)).sum()))
+    rate = 0.5 / max(1e-12, float(balance @ np.einsum("ij,ij->i", rows, rows)))
     for _ in range(epochs):
         miss = np.maximum(0, 1 - signs * (rows @ weights))
         slope = strength * weights - 2 * (balance * signs * miss) @ rows
@@ -124,14 +125,13 @@ def train(texts: list[str], languages: list[str]) -> Machines:
     if not known:
         return Machines([], [], np.zeros((0, FEATURES), dtype=np.float32))
     data, offsets = text_bytes(pa.array(texts, pa.string()))
-    rows = np.zeros((len(texts), FEATURES), dtype=np.float32)
-    for k in range(len(texts)):
-        for grams in _features(data[offsets[k]:offsets[k + 1]]):
-            np.add.at(rows[k], grams, 1)
-    used = np.flatnonzero(rows.any(axis=0))
-    rows = rows[:, used] / np.maximum(1, np.diff(offsets))[:, None]
-    scale = np.sqrt((rows ** 2).mean(axis=0)) + 1e-3
-    rows = rows / scale
+    counts = [np.unique(np.concatenate(_features(data[a:b])), return_counts=True) for a, b in zip(offsets[:-1], offsets[1:])]
+    used = np.unique(np.concatenate([grams for grams, _ in counts]))
+    rows = np.zeros((len(texts), len(used)), dtype=np.float32)
+    for k, (grams, times) in enumerate(counts):
+        rows[k, np.searchsorted(used, grams)] = times / max(1, int(offsets[k + 1] - offsets[k]))
+    scale = np.sqrt(np.einsum("ij,ij->j", rows, rows) / len(rows)) + np.float32(1e-3)
+    rows /= scale
     labels = np.array(languages)
     kin = np.array([family_of(lang) for lang in languages])
     tasks = [(kin, pair) for pair in combinations(sorted(set(kin)), 2)]
