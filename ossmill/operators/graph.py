@@ -1,7 +1,7 @@
 """Circuit graph: connected components and hop distance from core elements.
 
 Both run as iterated DataFrame joins and aggregations. Each round's result
-is checkpointed to the shared checkpoint folder to cut the plan lineage, and
+is written to the shared folder to cut the plan lineage, and
 the loop stops on a scalar convergence test.
 
 Components use the alternating large-star / small-star rounds of Kiveris et
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ossmill.config import shared_dir
+from ossmill.config import new_run_dir
 
 
 def undirected_edges(circuits: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ def graph_nodes(circuits: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = new_run_dir(df.sparkSession, "graph")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two sets of edges are equal. Neither may repeat an edge."""
+    lone = a.unionByName(b).groupBy("u", "v").agg(F.count(F.lit(1)).alias("n")).where("n = 1")
+    return lone.agg(F.count(F.lit(1)).alias("n")).first()["n"] == 0
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
