@@ -117,10 +117,13 @@ def alarm_bursts(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> D
 
 
 def alarm_clear_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time from each raised alarm to the next CLEARED alarm of its equipment and type."""
-    return alarm_ops.alarm_clear_times(bronze_alarm_rows(Sources(spark, data_dir)))
+    """Time from each raised alarm to the next CLEARED alarm of its equipment and type.
+
+    A redelivered alarm counts once, with its earliest delivery.
+    """
+    return alarm_ops.alarm_clear_times(alarm_dedup(spark, data_dir))
 
 
 def element_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean time to clear per element and month, from the clear times."""
-    return alarm_ops.element_mttr(alarm_ops.alarm_clear_times(bronze_alarm_rows(Sources(spark, data_dir))))
+    return alarm_ops.element_mttr(alarm_clear_times(spark, data_dir))

@@ -32,7 +32,7 @@ def ingest_from(spark: SparkSession, folder: str, file_glob: str | None, ws: Wor
 def provisioning_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incrementally pick up provisioning lines into bronze.provisioning_events."""
     ws = Workspace(spark, label="provisioning_ingest")
-    store = prov.SchemaStore(ws.path("_schemas", "provisioning_events.json"))
+    store = prov.SchemaStore(spark, ws.path("_schemas", "provisioning_events.json"))
     return ingest_from(spark, data_dir, f"{LINES}.parquet", ws, store, ws.checkpoint("provisioning_ingest"))
 
 

@@ -665,8 +665,8 @@ SELECT s.service_id, s.customer_id, s.service_price,
                                ORDER BY s.service_price * c.active_services DESC NULLS LAST) AS INTEGER) AS service_rank
 FROM services s JOIN c360 c ON c.customer_id = s.customer_id"""
 
-ALARM_CLEAR_TIMES_SQL = f"""WITH {BRONZE_CTE},
-a AS (SELECT * FROM bronze WHERE equipment_id IS NOT NULL AND alarm_type IS NOT NULL AND "timestamp" IS NOT NULL),
+ALARM_CLEAR_TIMES_SQL = f"""WITH deliveries AS ({ALARM_DEDUP_STREAM_SQL}),
+a AS (SELECT * FROM deliveries WHERE equipment_id IS NOT NULL AND alarm_type IS NOT NULL AND "timestamp" IS NOT NULL),
 raised AS (SELECT * FROM a WHERE severity IS DISTINCT FROM 'CLEARED'),
 cleared AS (SELECT equipment_id, alarm_type, "timestamp" AS cleared_at FROM a WHERE severity = 'CLEARED')
 SELECT r.alarm_id, r.equipment_id, r.alarm_type, r.severity, r."timestamp" AS raised_at, c.cleared_at,

@@ -228,20 +228,18 @@ def ticket_volume_forecast(
 
     Seasonal mean: the forecast for a day is the mean count on the same
     weekday over the last ``history_weeks`` weeks before as_of (missing days
-    count as zero). Tickets dated after as_of are mis-keyed and left out.
+    count as zero). A severity seen only before that is forecast as zero.
+    Tickets dated after as_of are mis-keyed and left out.
     """
     end = as_of_date(as_of)
     start = end - dt.timedelta(weeks=history_weeks)
-    hist = tickets.where(
-        F.col("created_date").isNotNull()
-        & (F.col("created_date") >= F.lit(start))
-        & (F.col("created_date") < F.lit(end))
-    )
+    past = tickets.where(F.col("created_date") < F.lit(end))
+    hist = past.where(F.col("created_date") >= F.lit(start))
     per_weekday = hist.groupBy("severity", F.dayofweek("created_date").alias("dow")).agg(
         F.count(F.lit(1)).alias("tickets")
     )
     days = F.explode(F.sequence(F.lit(end), F.lit(end + dt.timedelta(days=horizon_days - 1))))
-    severities = hist.select("severity").distinct().select("severity", days.alias("forecast_date"))
+    severities = past.select("severity").distinct().select("severity", days.alias("forecast_date"))
     plan = severities.withColumn("dow", F.dayofweek("forecast_date"))
     hist_counts = per_weekday.select(F.col("severity").alias("__sev"), F.col("dow").alias("__dow"), "tickets")
     match = F.col("severity").eqNullSafe(F.col("__sev")) & (F.col("dow") == F.col("__dow"))

@@ -347,8 +347,10 @@ def alarm_anomaly_scores(alarms: DataFrame, elements: DataFrame, z_threshold: fl
 
     The norm of a type is its mean alarms per element-day over the observed
     days (days without alarms count as zero): total alarms / (elements x
-    days). Counts are scored as Poisson deviations ``(x - mean) / sqrt(mean)``.
-    The number of observed days is one scalar action.
+    days). Counts are scored as Poisson deviations ``(x - mean) / sqrt(mean)``,
+    NULL for a type without alarms. Every element has a row for every observed
+    day, so one that falls silent shows up too. The list of observed days is
+    one small action.
     """
     known = elements.where(F.col("element_id").isNotNull()).groupBy("element_id").agg(
         F.min("element_type").alias("element_type")
@@ -358,15 +360,19 @@ def alarm_anomaly_scores(alarms: DataFrame, elements: DataFrame, z_threshold: fl
         F.count(F.lit(1)).alias("alarms")
     )
     daily = daily.join(known, "element_id")
-    days = daily.agg(F.count_distinct("alarm_date").alias("days")).first()["days"] or 1
+    days = sorted(r["alarm_date"] for r in daily.select("alarm_date").distinct().collect())
     types = known.groupBy("element_type").agg(F.count(F.lit(1)).alias("elements"))
-    totals = daily.groupBy("element_type").agg(F.sum("alarms").alias("type_alarms"))
-    norm = types.join(totals, "element_type", "left").select(
+    totals = daily.groupBy(F.col("element_type").alias("__of")).agg(F.sum("alarms").alias("type_alarms"))
+    norm = types.join(totals, F.col("element_type").eqNullSafe(F.col("__of")), "left").select(
         "element_type",
-        (F.coalesce("type_alarms", F.lit(0)) / (F.col("elements") * F.lit(days))).alias("expected_alarms"),
+        (F.coalesce("type_alarms", F.lit(0)) / (F.col("elements") * F.lit(max(1, len(days))))).alias("expected_alarms"),
     )
-    scored = daily.join(norm, "element_type").withColumn(
-        "z_score", (F.col("alarms") - F.col("expected_alarms")) / F.sqrt("expected_alarms")
+    every_day = known.select("element_id", "element_type", F.explode(F.array(*map(F.lit, days)).cast("array<date>")).alias("alarm_date"))
+    counts = daily.select("element_id", "alarm_date", "alarms")
+    filled = every_day.join(counts, ["element_id", "alarm_date"], "left").withColumn("alarms", F.coalesce("alarms", F.lit(0)).cast("long"))
+    own = norm.withColumnRenamed("element_type", "__type")
+    scored = filled.join(own, F.col("element_type").eqNullSafe(F.col("__type"))).withColumn(
+        "z_score", (F.col("alarms") - F.col("expected_alarms")) / F.nullif(F.sqrt("expected_alarms"), F.lit(0.0))
     )
     return scored.select(
         "element_id",
@@ -375,5 +381,5 @@ def alarm_anomaly_scores(alarms: DataFrame, elements: DataFrame, z_threshold: fl
         "alarms",
         "expected_alarms",
         "z_score",
-        (F.col("z_score") > z_threshold).alias("is_anomaly"),
+        F.coalesce(F.abs("z_score") > z_threshold, F.lit(False)).alias("is_anomaly"),
     )

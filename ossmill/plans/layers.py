@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ossmill.config import new_run_dir
+from ossmill.sources import shared_files
 
 LAYERS = ("bronze", "silver", "gold", "metrics")
 
@@ -48,19 +49,13 @@ class Workspace:
         opened again on the same root (a restarted job) finds it through the
         table's pointer file."""
         if name not in self._versions:
-            pointer = os.path.join(self.table_root(name), "_current")
-            if os.path.exists(pointer):
-                with open(pointer, encoding="utf-8") as fh:
-                    self._versions[name] = fh.read().strip()
+            pointer = shared_files.read_text(self.spark, os.path.join(self.table_root(name), "_current"))
+            if pointer is not None:
+                self._versions[name] = pointer.strip()
         return self._versions.get(name)
 
     def _point(self, name: str, location: str) -> None:
-        root = self.table_root(name)
-        os.makedirs(root, exist_ok=True)
-        tmp = os.path.join(root, f"_current.{uuid.uuid4().hex[:8]}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(location)
-        os.replace(tmp, os.path.join(root, "_current"))
+        shared_files.write_text(self.spark, os.path.join(self.table_root(name), "_current"), location)
 
     def _ensure_db(self, name: str) -> None:
         db = name.split(".", 1)[0]

@@ -32,6 +32,17 @@ def replace_keys(existing: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     return kept.select(*existing.columns).unionByName(updates.select(*existing.columns))
 
 
+def touched_partitions(table: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """The rows of ``table`` in the partitions that ``touched`` names.
+
+    The few partition values become a plain filter, so Spark lists and reads
+    no other partition.
+    """
+    values = [r[0] for r in touched.select(column).distinct().collect()]
+    named = F.col(column).isin([v for v in values if v is not None])
+    return table.where(named | F.col(column).isNull() if None in values else named)
+
+
 def replace_partitions(ws: Workspace, name: str, rows: DataFrame, partition_col: str) -> None:
     """Replace the partitions of table ``name`` that ``rows`` touch with ``rows``
     (created when absent). ``rows`` are staged first, so they may be computed
@@ -79,6 +90,5 @@ def upsert(
     if partition_col is None:
         ws.overwrite(replace_keys(current, staged_updates, keys), name)
         return
-    touched = staged_updates.select(partition_col).distinct()
-    existing = current.join(touched, partition_col, "left_semi")
+    existing = touched_partitions(current, staged_updates, partition_col)
     replace_partitions(ws, name, replace_keys(existing, staged_updates, keys), partition_col)

@@ -9,9 +9,11 @@ for dry runs and for systems that collect files instead of calls.
 from __future__ import annotations
 
 import hashlib
-import os
 import urllib.error
 import urllib.request
+import uuid
+
+from pyarrow import fs
 
 
 class HttpTransport:
@@ -44,11 +46,12 @@ class OutboxTransport:
         if self.closed:
             return 503, "outbox closed"
         key = headers.get("Idempotency-Key") or hashlib.sha256(body).hexdigest()
-        os.makedirs(self.folder, exist_ok=True)
-        target = os.path.join(self.folder, f"{key}.json")
-        existed = os.path.exists(target)
-        tmp = f"{target}.{os.getpid()}.tmp"
-        with open(tmp, "wb") as fh:
-            fh.write(body)
-        os.replace(tmp, target)
+        store, folder = fs.FileSystem.from_uri(self.folder)
+        store.create_dir(folder, recursive=True)
+        target = f"{folder}/{key}.json"
+        existed = store.get_file_info(target).type != fs.FileType.NotFound
+        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+        with store.open_output_stream(tmp) as out:
+            out.write(body)
+        store.move(tmp, target)
         return (200, "updated") if existed else (201, "created")

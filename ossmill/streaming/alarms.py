@@ -24,6 +24,7 @@ from ossmill.operators import alarms as alarm_ops
 from ossmill.operators import network as net
 from ossmill.plans.layers import Workspace
 from ossmill.plans.merge import upsert
+from ossmill.sources import shared_files
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -106,7 +107,7 @@ def land_alarms(
         .option("path", path)
     )
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
-    if available_now and os.path.isdir(os.path.join(path, "_spark_metadata")):
+    if available_now and shared_files.exists(ws.spark, os.path.join(path, "_spark_metadata")):
         ws.register(table, path, ["ingestion_date"])
     return query
 
@@ -142,7 +143,7 @@ def dedup_alarm_stream(
         best = alarm_ops.dedup_alarms(alarms).drop("deliveries")
         # Ids are remembered for the retention before the oldest alarm of this batch, however long the batch spans.
         oldest = alarms.agg(F.min("ingestion_date").alias("d")).first()["d"]
-        if os.path.isdir(keys_root) and oldest is not None:
+        if shared_files.exists(spark, keys_root) and oldest is not None:
             seen = (
                 spark.read.parquet(keys_root)
                 .where((F.col("batch") != batch_id) & (F.col("ingestion_date") >= F.lit(oldest - span)))
@@ -165,7 +166,7 @@ def dedup_alarm_stream(
     parsed = alarm_ops.bronze_alarms(messages)
     writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
-    if available_now and _batch_dirs(out_root):
+    if available_now and _has_batches(ws.spark, out_root):
         ws.register(table, out_root, ["batch"])
     return query
 
@@ -176,10 +177,8 @@ def _interval_days(text: str) -> dt.timedelta:
     return dt.timedelta(days=math.ceil(float(number) * days))
 
 
-def _batch_dirs(root: str) -> list[str]:
-    if not os.path.isdir(root):
-        return []
-    return sorted(d for d in os.listdir(root) if d.startswith("batch="))
+def _has_batches(spark: SparkSession, root: str) -> bool:
+    return any(name.startswith("batch=") for name in shared_files.folder_names(spark, root))
 
 
 def window_count_stream(
@@ -258,7 +257,7 @@ def enrichment_stream(
     parsed = alarm_ops.bronze_alarms(messages)
     writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
-    if available_now and _batch_dirs(out_root):
+    if available_now and _has_batches(ws.spark, out_root):
         ws.register(table, out_root, ["batch"])
     return query
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ossmill.operators.services import merge_events, service_state, valid_events
-from ossmill.plans.merge import replace_partitions
+from ossmill.plans.merge import replace_partitions, touched_partitions
 from ossmill.plans.layers import Workspace
+from ossmill.sources import shared_files
 from ossmill.sources.provisioning import PROVISIONING_COLUMNS, SchemaStore, evolve_fields, parse_lines
 from ossmill.streaming.alarms import LANDING_TRIGGER, _finish, _trigger
 
@@ -44,7 +45,7 @@ def ingest_provisioning(
         .option("path", path)
     )
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
-    if available_now and os.path.isdir(os.path.join(path, "_spark_metadata")):
+    if available_now and shared_files.exists(ws.spark, os.path.join(path, "_spark_metadata")):
         ws.register(table, path)
     return query
 
@@ -82,8 +83,8 @@ def upsert_services_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = parse_lines(batch)
-        touched = valid_events(events).select(state_bucket(F.col("service_id"), buckets).alias("_bucket")).distinct()
-        current = ws.table(table).join(touched, "_bucket", "left_semi").drop("_bucket")
+        touched = valid_events(events).select(state_bucket(F.col("service_id"), buckets).alias("_bucket"))
+        current = touched_partitions(ws.table(table), touched, "_bucket").drop("_bucket")
         merged = merge_events(current, events).withColumn("_bucket", state_bucket(F.col("service_id"), buckets))
         replace_partitions(ws, table, merged, "_bucket")
 

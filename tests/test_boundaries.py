@@ -21,6 +21,8 @@ from ossmill.operators import services as S
 from ossmill.operators.quantiles import lower_median
 from ossmill.operators.sequence import with_previous_value, with_trailing_count
 from ossmill.plans import exports as X
+from ossmill.plans.layers import Workspace
+from ossmill.plans.merge import touched_partitions
 from ossmill.sources import jdbc
 
 UTC = dt.timezone.utc
@@ -373,12 +375,14 @@ def test_ticket_forecast_keeps_null_severity(spark):
     as_of = dt.date(2026, 7, 1)
     rows = [(i, 1, None if i % 2 else "CRITICAL", as_of - dt.timedelta(days=7 * (1 + i % 8))) for i in range(16)]
     rows.append((99, 1, "MINOR", as_of + dt.timedelta(days=300)))
+    rows.append((98, 1, "MAJOR", as_of - dt.timedelta(days=300)))
     tickets = spark.createDataFrame(rows, TICKET_SCHEMA)
     got = C.ticket_volume_forecast(tickets, horizon_days=14).collect()
     per = {}
     for r in got:
         per.setdefault(r["severity"], []).append(r["expected_tickets"])
-    assert set(per) == {None, "CRITICAL"}
+    assert set(per) == {None, "CRITICAL", "MAJOR"}
+    assert sum(per["MAJOR"]) == 0
     assert all(len(v) == 14 for v in per.values())
     assert sum(per[None]) == 8 / 8 * 2 and sum(per["CRITICAL"]) == 8 / 8 * 2
 
@@ -423,3 +427,23 @@ def test_only_valid_input_is_parsed(spark):
     values = ['"1d"', '"NaN"', '"1.5"', "2", '"x"', '"-3e2"']
     details = spark.createDataFrame([(f'{{"value": {v}}}',) for v in values], "d string")
     assert [r[0] for r in details.select(alarm_value(F.col("d"))).collect()] == [None, None, 1.5, 2.0, None, -300.0]
+
+
+def test_silent_element_is_an_anomaly(spark):
+    day = dt.timedelta(days=1)
+    rows = [alarm(f"{e}{d}{k}", e, T0 + d * day) for e in ("NE-1", "NE-2") for d in range(3) for k in range(30) if (e, d) != ("NE-2", 2)]
+    elements = spark.createDataFrame([element("NE-1"), element("NE-2")], ELEMENT_SCHEMA)
+    scores = N.alarm_anomaly_scores(spark.createDataFrame(rows, ALARM_SCHEMA), elements).collect()
+    assert len(scores) == 6
+    assert [(r.element_id, r.alarm_date, r.alarms) for r in scores if r.is_anomaly] == [("NE-2", (T0 + 2 * day).date(), 0)]
+    assert N.alarm_anomaly_scores(spark.createDataFrame([], ALARM_SCHEMA), elements).count() == 0
+
+
+def test_upserts_filter_by_the_touched_partitions(spark):
+    folder = Workspace(spark, label="test-touched").path("t")
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, p string").write.partitionBy("p").parquet(folder)
+    table = spark.read.parquet(folder)
+    some = touched_partitions(table, spark.createDataFrame([("a",), (None,)], "p string"), "p")
+    assert sorted(r.id for r in some.collect()) == [1, 3]
+    assert {f.rsplit("/", 2)[1] for f in (r.f for r in some.select(F.col("_metadata.file_path").alias("f")).collect())} == {"p=a", "p=__HIVE_DEFAULT_PARTITION__"}
+    assert "p#" in some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]

@@ -109,7 +109,7 @@ def test_provisioning_ingest_restart_and_schema_growth(spark):
     ws = Workspace(spark, label="test-provisioning")
     folder = ws.path("landing")
     ck = ws.checkpoint("prov")
-    store = P.SchemaStore(ws.path("_schemas", "prov.json"))
+    store = P.SchemaStore(spark, ws.path("_schemas", "prov.json"))
     ev = lambda i, extra=None: json.dumps({"event_id": f"e{i}", "service_id": i, "customer_id": 1, "service_status": "ACTIVE",
                                           "service_price": "12.50" if i % 2 else 12.5, "plan_name": "p",
                                           "event_time": "2026-06-10T00:00:00Z", **(extra or {})})
@@ -188,3 +188,22 @@ def test_restart_in_a_new_workspace_keeps_stream_state(spark):
     streams.window_count_stream(streams.message_stream(spark, folder), again, checkpoint=ck)
     got = again.table("gold.alarm_window_counts").agg(F.sum("alarms")).first()[0]
     assert got == 10
+
+
+def test_streams_continue_in_a_shared_folder_given_as_a_uri(spark):
+    root = "file://" + tempfile.mkdtemp(prefix="ossmill-uri-")
+    folder = f"{root}/landing"
+    for day in range(2):
+        ws = Workspace(spark, root=f"{root}/lake")
+        _drop(_messages(spark, [(0, day, T0 + dt.timedelta(days=day), _body("A1")), (1, day, T0, _body(f"B{day}"))]), folder)
+        streams.land_alarms(streams.message_stream(spark, folder), ws)
+        streams.dedup_alarm_stream(streams.message_stream(spark, folder), ws)
+    again = Workspace(spark, root=f"{root}/lake")
+    assert again.table("bronze.network_events").count() == 4
+    kept = again.table("silver.network_events_dedup").select("alarm_id").collect()
+    assert sorted(r.alarm_id for r in kept) == ["A1", "B0", "B1"]
+    store = P.SchemaStore(spark, f"{root}/lake/_schemas/lines.json")
+    assert store.load() is None
+    store.save(["a"])
+    store.save(["a", "b"])
+    assert store.load() == ["a", "b"]
