@@ -24,6 +24,7 @@ from ossmill.plans import exports as X
 from ossmill.plans.layers import Workspace
 from ossmill.plans.merge import touched_partitions
 from ossmill.sources import jdbc
+from ossmill.sources.xml_feed import parse_xml_alarms
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 6, 10, 12, 0, tzinfo=UTC)
@@ -447,3 +448,10 @@ def test_upserts_filter_by_the_touched_partitions(spark):
     assert sorted(r.id for r in some.collect()) == [1, 3]
     assert {f.rsplit("/", 2)[1] for f in (r.f for r in some.select(F.col("_metadata.file_path").alias("f")).collect())} == {"p=a", "p=__HIVE_DEFAULT_PARTITION__"}
     assert "p#" in some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_xml_with_text_after_the_root_gives_no_alarms(spark):
+    good = "<alarms><alarm><alarm_id>A1</alarm_id></alarm></alarms>"
+    docs = spark.createDataFrame([("good", good + "\n"), ("text after", good + " more"), ("none", None)], "file_name string, xml_text string")
+    found = {r.file_name: (r.is_alarm, r.alarm_id) for r in parse_xml_alarms(docs).collect()}
+    assert found == {"good": (True, "A1"), "text after": (False, None), "none": (False, None)}
