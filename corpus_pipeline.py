@@ -16,6 +16,9 @@ from ossmill.config import new_run_dir
 from ossmill.llm import decontaminate, language_id, near_duplicates, packing, suffix_dedup
 from ossmill.sources.tables import read_source
 
+#: Least similarity of near duplicates, in hundredths.
+SIMILAR = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a known language, and fill in the language where it is missing."""
@@ -26,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.one_of_each_group(docs)
+    return near_duplicates.one_of_each_group(docs, similar=SIMILAR)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

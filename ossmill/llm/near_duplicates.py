@@ -32,7 +32,7 @@ from ossmill.operators.graph import component_labels
 WORDS = 5
 #: Least similarity, in hundredths.
 SIMILAR = 85
-#: A pair of similarity 0.85 shares no band of 5 coordinates with a chance of 7 in 10**9.
+#: A pair of similarity 0.85 shares no band of 5 coordinates with a chance of 7 in 10**9, one of 0.8 with 3 in 10**6.
 BANDS = 32
 BAND_ROWS = 5
 #: Texts that are sketched together; their number and a shingle's hash share 64 bits.

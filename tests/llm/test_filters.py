@@ -66,6 +66,14 @@ def test_leaks(spark):
     assert find_leaks(docs.where("false"), benchmark).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles; each changed word replaces five
+    changed = lambda *places: " ".join("new" if k in places else w for k, w in enumerate(words))
+    docs = spark.createDataFrame([(1, changed()), (2, changed(20, 60)), (3, changed(10, 40, 70))], "doc_id long, text string")
+    # 90 of 110 shingles are shared by 1 and 2, 85 of 115 by 1 and 3.
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 @pytest.mark.parametrize("odd", [False, True])
 def test_pipeline(spark, tmp_path, odd):
     docs = spark.read.parquet(os.path.join(DATA, "sf0.001", "documents.parquet"))
