@@ -2,11 +2,16 @@
 
 Texts are scored as their words in lower case (A-Z), one space between, and an
 end mark. Each byte is eight binary choices. For each choice, every context of
-zero to three preceding symbols has a Krichevsky-Trofimov estimate from the
-counts of the whole training corpus, and context-tree weighting mixes the
-estimates of all depths. Contexts see bytes in 32 classes, so the finished
-model is a table of fixed size (32 MB) whatever the corpus, and its logarithms
-add up to the code length of a text.
+zero to six preceding bytes has a Krichevsky-Trofimov estimate from the counts
+of the whole training corpus, and context-tree weighting mixes the estimates of
+all depths.
+
+The tree is a table with one row per context and byte, which grows with the
+corpus. Contexts that share their nearest three bytes meet in one task, which
+weighs the deeper part of the tree; what lies above is small. Texts are taken
+in chunks: a chunk's distinct contexts are joined with the table, and come back
+to the chunk's texts with their probabilities. Contexts that only texts outside
+the training corpus have are rows with a count of zero.
 
 Beside it stands a word unigram model with add-one smoothing. The most frequent
 words, a bounded number, are looked up where the texts are read; all others
@@ -26,28 +31,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from ossmill.config import new_run_dir
-from ossmill.llm.arrays import lower_ascii, ragged, text_bytes, words_of
+from ossmill.llm.arrays import lower_ascii, mix, ragged, text_bytes, text_slices, words_of
 
-DEPTH = 3
-SYMBOLS = 32
+#: Bytes of context. With the byte that follows they make a key of 56 bits.
+DEPTH = 6
+#: Contexts of up to so many bytes are weighed in one place: at most 65,536, whatever the corpus.
+TOP = 2
 END = 10
 #: Stands for the end mark among word hashes.
 END_WORD = 0
 #: Words looked up without a join, at 16 bytes each.
 FREQUENT_WORDS = 1_000_000
-TEXTS_AT_A_TIME = 500
-
-
-def _classes() -> np.ndarray:
-    """a-z, space and end by themselves; digits, other ASCII, and the two kinds of UTF-8 bytes above it."""
-    found = np.full(256, 29, dtype=np.int64)
-    found[97:123] = np.arange(26)
-    found[32], found[END], found[48:58] = 26, 27, 28
-    found[128:192], found[192:] = 30, 31
-    return found
-
-
-CLASSES = _classes()
+#: Bytes of text whose distinct contexts are looked up together.
+CHUNK_BYTES = 64 << 20
+#: Rows of the tree in one task, on average.
+TREE_ROWS = 500_000
 
 
 def word_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,42 +64,81 @@ def word_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return stream, np.concatenate([[0], close[last][:-1]]) if len(last) else last, hashes, at
 
 
-def cells(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For every byte, its cell in a table of contexts (nearest symbol first) by bytes."""
-    classes = CLASSES[stream]
-    context = np.zeros(len(stream), dtype=np.int64)
+def context_keys(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For every byte, the bytes before it (the nearest in the upper bits) and itself. End marks stand before a text."""
+    keys = stream.astype(np.int64)
     for back in range(1, DEPTH + 1):
-        before = np.concatenate([np.full(min(back, len(stream)), CLASSES[END]), classes[:-back]])
-        for k in range(back - 1):  # what precedes the text before is not part of this one
+        before = np.concatenate([np.full(min(back, len(stream)), END, dtype=np.uint8), stream[:-back]])
+        for k in range(back):  # what precedes the text before is not part of this one
             own = starts + k
-            before[own[own < len(stream)]] = CLASSES[END]
-        context = context * SYMBOLS + before
-    return context * 256 + stream
+            before[own[own < len(stream)]] = END
+        keys |= before.astype(np.int64) << (8 * (DEPTH + 1 - back))
+    return keys
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the rows, and name each chunk after its first row."""
+    row = chunk = TaskContext.get().partitionId() << 33
+    held = 0
+    for batch in text_slices(batches):
+        size = batch.column("text").nbytes
+        if held and held + size > CHUNK_BYTES:
+            chunk, held = row, 0
+        held += size
+        yield pa.RecordBatch.from_arrays([pa.array(row + np.arange(len(batch))), pa.array(np.full(len(batch), chunk)), *batch.columns],
+                                         names=["row", "chunk", *batch.schema.names])
+        row += len(batch)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate([np.ones(min(1, len(values)), dtype=bool), values[1:] != values[:-1]])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(_changes(keys))
+    return keys[new], np.add.reduceat(counts[order], new)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts: of words (kind 0) and of cells (kind 1)."""
-    table = np.zeros(SYMBOLS ** DEPTH * 256, dtype=np.int64)
-    held: list[np.ndarray] = []
+    """Partial counts in the training texts: of words (kind 0), and of the contexts of each chunk's texts (kind 1)."""
+    words: list[np.ndarray] = []
+    tree: list[tuple[np.ndarray, np.ndarray]] = []
+    current = 0
 
     def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))],
-                                          names=["kind", "key", "n"])
-
-    for whole in batches:
-        for at in range(0, len(whole), TEXTS_AT_A_TIME):
-            data, offsets = text_bytes(whole.column("text").slice(at, TEXTS_AT_A_TIME))
-            stream, starts, words, _ = word_stream(data, offsets)
-            key, n = np.unique(cells(stream, starts), return_counts=True)
-            table[key] += n
-            held += [words, np.full(len(starts), END_WORD, dtype=np.uint64)]
-            if sum(map(len, held)) > 4_000_000:
-                yield rows(0, *np.unique(np.concatenate(held), return_counts=True))
-                held = []
-    if held:
-        yield rows(0, *np.unique(np.concatenate(held), return_counts=True))
-    used = np.flatnonzero(table)
-    yield rows(1, used, table[used])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(keys), kind, np.int32)), pa.array(np.full(len(keys), current)), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))],
+            names=["kind", "chunk", "key", "n"])
+
+    for batch in text_slices(batches):
+        chunks = batch.column("chunk").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(batch)]
+        for at, to in zip(cuts[:-1], cuts[1:]):
+            if tree and chunks[at] != current:
+                yield rows(1, *_summed(*map(np.concatenate, zip(*tree))))
+                tree = []
+            current = int(chunks[at])
+            part = batch.slice(at, to - at)
+            stream, starts, hashes, offsets = word_stream(*text_bytes(part.column("text")))
+            trained = ~np.asarray(part.column("held_out"))
+            keys = context_keys(stream, starts) << 1 | np.repeat(trained, np.diff(np.append(starts, len(stream))))
+            keys.sort()
+            new = np.flatnonzero(_changes(keys))
+            tree.append((keys[new] >> 1, np.diff(np.append(new, len(keys))) * (keys[new] & 1)))
+            if sum(len(k) for k, _ in tree[1:]) > max(4_000_000, len(tree[0][0])):
+                tree = [_summed(*map(np.concatenate, zip(*tree)))]
+            words += [hashes[np.repeat(trained, np.diff(offsets))], np.full(trained.sum(), END_WORD, dtype=np.uint64)]
+            if sum(map(len, words)) > 4_000_000:
+                yield rows(0, *np.unique(np.concatenate(words), return_counts=True))
+                words = []
+    if words:
+        yield rows(0, *np.unique(np.concatenate(words), return_counts=True))
+    if tree:
+        yield rows(1, *_summed(*map(np.concatenate, zip(*tree))))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -113,74 +150,164 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(shift)
 
 
-def _bit_counts(counts: np.ndarray) -> np.ndarray:
-    """(contexts, 255, 2): how often each binary choice of a byte went 0 and 1."""
-    levels = [counts.reshape(len(counts), 1 << level, 2, -1).sum(axis=3) for level in range(8)]
-    return np.concatenate(levels, axis=1).astype(np.float64)
-
-
-def weigh(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte in each context, from counts of all cells, shaped alike."""
-    def mixed(counts: np.ndarray, depth: int) -> tuple[np.ndarray, list]:
-        """Log probability of the counted choices under the weighted tree of one context, and the tree."""
-        bits = _bit_counts(counts.reshape(1, -1, 256).sum(axis=1))[0]
-        a, b = bits[:, 0], bits[:, 1]
-        own = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - math.log(math.pi)
-        estimate = (b + 0.5) / (a + b + 1)
-        if depth == DEPTH - 1:
-            leaves = _bit_counts(counts.reshape(-1, 256))
-            x, y = leaves[:, :, 0], leaves[:, :, 1]
-            below = (_log_gamma(x + 0.5) + _log_gamma(y + 0.5) - _log_gamma(x + y + 1) - math.log(math.pi)).sum(axis=0)
-            longer = (y + 0.5) / (x + y + 1)
-        else:
-            parts = [mixed(part, depth + 1) for part in counts.reshape(SYMBOLS, -1, 256)]
-            below = sum(part[0] for part in parts)
-            longer = np.concatenate([part[1] for part in parts])
-        total = np.logaddexp(own, below) - math.log(2)
-        here = np.exp(own - math.log(2) - total)
-        return total, (here * estimate + (1 - here) * longer).astype(np.float32)
-
-    ones = np.clip(mixed(counts.reshape(-1, 256), 0)[1], 1e-9, 1 - 1e-7)
-    scores = np.zeros((len(ones), 256), dtype=np.float32)
-    byte = np.arange(256)
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability of the choices of a context by its own counts."""
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+
+def climb(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray, steps: int):
+    """Weigh `steps` shorter depths of the tree above sorted nodes, whose lowest byte is the furthest of the context.
+
+    Returns the nodes reached, their zeros, ones and log probability, and for each node given the (fixed, passed)
+    parts of its mixture: the chance of a one is fixed + passed * the chance that the node itself gives.
+    """
+    above = np.arange(len(nodes))
+    fixed, passed = np.zeros(len(nodes)), np.ones(len(nodes))
+    for _ in range(steps):
+        nodes = nodes >> 8
+        new = _changes(nodes)
+        above, first = (np.cumsum(new) - 1)[above], np.flatnonzero(new)
+        nodes, zeros, ones, below = nodes[first], np.add.reduceat(zeros, first), np.add.reduceat(ones, first), np.add.reduceat(below, first)
+        own = _estimate(zeros, ones)
+        below = np.logaddexp(own, below) - math.log(2)
+        share = np.exp(own - math.log(2) - below)
+        fixed = (share * (ones + 0.5) / (zeros + ones + 1))[above] + (1 - share)[above] * fixed
+        passed *= (1 - share)[above]
+    return nodes, zeros, ones, below, fixed, passed
+
+
+def _choices(keys: np.ndarray, counts: np.ndarray):
+    """For each of a byte's eight choices: its bit, the place of each key's node, and the deepest nodes with zeros and ones.
+
+    A node is the choice's number from 1 to 255 and, below it, the context.
+    """
     for level in range(8):
-        node = (1 << level) - 1 + (byte >> (8 - level))
-        one = (byte >> (7 - level)) & 1 == 1
-        for k in range(0, len(ones), 4096):
-            chance = ones[k:k + 4096, node]
-            scores[k:k + 4096] += np.log10(np.where(one, chance, 1 - chance))
-    return scores
+        byte = keys & 255
+        node = ((1 << level) + (byte >> (8 - level))) << (8 * DEPTH) | keys >> 8
+        bit = byte >> (7 - level) & 1
+        order = np.argsort(node)
+        ordered = node[order]
+        new = _changes(ordered)
+        first, place = np.flatnonzero(new), np.empty(len(keys), dtype=np.int64)
+        place[order] = np.cumsum(new) - 1
+        zeros, ones = (np.add.reduceat((counts * (bit == k))[order], first).astype(np.float64) for k in (0, 1))
+        yield bit, place, ordered[first], zeros, ones
+
+
+def _table(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    held = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches]
+    return tuple(np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, np.int64),) * 2
+
+
+def _weigh_deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums for the nodes of depth TOP over the weighed nodes one deeper."""
+    keys, counts = _table(batches)
+    for _, _, nodes, zeros, ones in _choices(keys, counts) if len(keys) else []:
+        nodes, zeros, ones, below, _, _ = climb(nodes, zeros, ones, _estimate(zeros, ones), DEPTH - TOP - 1)
+        new = np.flatnonzero(_changes(nodes >> 8))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[new] >> 8), *(pa.array(np.add.reduceat(x, new)) for x in (zeros, ones, below))],
+                                         names=["node", "zeros", "ones", "below"])
+
+
+def weigh_top(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of depth TOP in order, and the fixed and passed parts of the mixture from there up."""
+    order = np.argsort(nodes)
+    nodes = nodes[order]
+    # One more byte below makes the nodes themselves the first depth that is climbed to.
+    return nodes, *climb(nodes << 8, zeros[order], ones[order], below[order], TOP + 1)[4:]
+
+
+def _chances(sent):
+    """log10 probability of each byte in its context."""
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tops, top_fixed, top_passed = sent.value
+        keys, counts = _table(batches)
+        scores = np.zeros(len(keys))
+        for bit, place, nodes, zeros, ones in _choices(keys, counts) if len(keys) else []:
+            fixed, passed = climb(nodes, zeros, ones, _estimate(zeros, ones), DEPTH - TOP - 1)[4:]
+            top = np.searchsorted(tops, nodes >> (8 * (DEPTH - TOP)))
+            one = top_fixed[top] + top_passed[top] * (fixed + passed * (ones + 0.5) / (zeros + ones + 1))
+            one = np.clip(one, 1e-12, 1 - 1e-12)[place]
+            scores += np.log10(np.where(bit == 1, one, 1 - one))
+        for at in range(0, len(keys), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + 100_000]), pa.array(scores[at:at + 100_000].astype(np.float32))], names=["key", "chance"])
+
+    return chances
+
+
+class Lookup:
+    """Values by key, in hash tables: keys whose place is taken go to the next one."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables = []
+        while len(keys):
+            bits = max(4, int(len(keys)).bit_length() + 1)
+            place = self._place(keys, len(self.tables), bits)
+            own, held = np.full(1 << bits, -1), np.zeros(1 << bits, dtype=values.dtype)
+            own[place] = keys
+            here = own[place] == keys
+            held[place[here]] = values[here]
+            self.tables.append((bits, own, held))
+            keys, values = keys[~here], values[~here]
+
+    @staticmethod
+    def _place(keys: np.ndarray, turn: int, bits: int) -> np.ndarray:
+        return (mix(keys.view(np.uint64) + np.uint64(turn << 56)) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        """Values of keys that are all known."""
+        found, left = np.zeros(len(keys)), np.arange(len(keys))
+        for turn, (bits, own, held) in enumerate(self.tables):
+            place = self._place(keys, turn, bits)
+            here = own[place] == keys
+            found[left[here]] = held[place[here]]
+            left, keys = left[~here], keys[~here]
+        return found
 
 
 def _score(sent):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, frequent, counts, total = sent.value
-        row = TaskContext.get().partitionId() << 33
-        for whole in batches:
-            for at in range(0, len(whole), TEXTS_AT_A_TIME):
-                batch = whole.slice(at, TEXTS_AT_A_TIME)
-                stream, starts, words, offsets = word_stream(*text_bytes(batch.column("text")))
-                scores = np.add.reduceat(table[cells(stream, starts)].astype(np.float64), starts)
-                distinct, which = np.unique(words, return_inverse=True)
-                place = np.minimum(np.searchsorted(frequent, distinct.view(np.int64)), len(frequent) - 1)
-                common = frequent[place] == distinct.view(np.int64)
-                n = np.where(common, counts[place], 0)
-                sums = np.concatenate([[0.0], np.cumsum(np.log10(n + 1.0)[which])])
-                known = np.concatenate([[0], np.cumsum(common[which])])
-                rest = ~common[which]
-                left = np.concatenate([[0], np.cumsum(rest)])[offsets].astype(np.int32)
-                end = counts[np.searchsorted(frequent, END_WORD)] if total else 0
-                n_tokens = np.diff(offsets) + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(len(batch))), batch.column("id"), batch.column("held_out"), pa.array(n_tokens),
-                     pa.array(np.diff(known[offsets]) + int(end > 0)), pa.array(np.diff(sums[offsets]) + math.log10(end + 1)), pa.array(scores),
-                     pa.ListArray.from_arrays(pa.array(left), pa.array(words[rest].view(np.int64)))],
-                    names=["row", "id", "held_out", "n_tokens", "n_known", "log_counts", "score", "rare"])
-                row += len(batch)
+    def score(texts: pa.Table, contexts: pa.Table) -> pa.Table:
+        frequent, counts, total = sent.value
+        chances = Lookup(contexts.column("key").to_numpy(), contexts.column("chance").to_numpy())
+        scored = []
+        for batch in text_slices(texts.to_batches(), size=1 << 20):
+            stream, starts, words, offsets = word_stream(*text_bytes(batch.column("text")))
+            scores = np.add.reduceat(chances[context_keys(stream, starts)], starts)
+            distinct, which = np.unique(words, return_inverse=True)
+            place = np.minimum(np.searchsorted(frequent, distinct.view(np.int64)), len(frequent) - 1)
+            common = frequent[place] == distinct.view(np.int64)
+            n = np.where(common, counts[place], 0)
+            sums = np.concatenate([[0.0], np.cumsum(np.log10(n + 1.0)[which])])
+            known = np.concatenate([[0], np.cumsum(common[which])])
+            rest = ~common[which]
+            left = np.concatenate([[0], np.cumsum(rest)])[offsets].astype(np.int32)
+            end = counts[np.searchsorted(frequent, END_WORD)] if total else 0
+            n_tokens = np.diff(offsets) + 1
+            scored.append(pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("id"), batch.column("held_out"), pa.array(n_tokens),
+                 pa.array(np.diff(known[offsets]) + int(end > 0)), pa.array(np.diff(sums[offsets]) + math.log10(end + 1)), pa.array(scores),
+                 pa.ListArray.from_arrays(pa.array(left), pa.array(words[rest].view(np.int64)))],
+                names=["row", "id", "held_out", "n_tokens", "n_known", "log_counts", "score", "rare"]))
+        return pa.Table.from_batches(scored)
 
     return score
 
 
+def context_chances(parts: DataFrame, folder: str) -> DataFrame:
+    """key and chance (log10 probability of the byte in its context) of all contexts in `parts`, which has key and n."""
+    spark = parts.sparkSession
+    parts.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/tree")
+    tree = spark.read.schema("key long, n long").parquet(f"{folder}/tree")
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(tree.count() / TREE_ROWS))
+    dealt = tree.repartition(tasks, F.shiftright("key", 8 * (DEPTH - TOP)))
+    deep = dealt.mapInArrow(_weigh_deep, "node long, zeros double, ones double, below double")
+    top = deep.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow()
+    sent = spark.sparkContext.broadcast(weigh_top(*(top.column(c).to_numpy() for c in ("node", "zeros", "ones", "below"))))
+    dealt.mapInArrow(_chances(sent), "key long, chance float").write.parquet(f"{folder}/chances")
+    sent.unpersist()
+    return spark.read.schema("key long, chance float").parquet(f"{folder}/chances")
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of `docs`: id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
@@ -191,15 +318,15 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "language-model")
     held_out = F.coalesce(F.crc32(F.col(f"`{id_col}`").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), held_out.alias("held_out"))
-    partial = rows.where("not held_out").select("text").mapInArrow(_count, "kind int, key long, n long")
-    partial.groupBy("kind", "key").agg(F.sum("n").alias("n")).write.partitionBy("kind").parquet(f"{folder}/counts")
-    counts = spark.read.schema("key long, n long, kind int").parquet(f"{folder}/counts")
-    words = counts.where("kind = 0").select("key", "n")
+    numbered = StructType([StructField("row", LongType()), StructField("chunk", LongType()), *rows.schema])
+    rows.mapInArrow(_number, numbered).write.option("compression", "zstd").parquet(f"{folder}/texts")
+    texts = spark.read.schema(numbered).parquet(f"{folder}/texts")
+    texts.select("chunk", "text", "held_out").mapInArrow(_count, "kind int, chunk long, key long, n long").write.partitionBy("kind").option("compression", "zstd").parquet(f"{folder}/counts")
+    counts = spark.read.schema("chunk long, key long, n long, kind int").parquet(f"{folder}/counts")
+    counts.where("kind = 0").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
+    words = spark.read.schema("key long, n long").parquet(f"{folder}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
-    table = np.zeros(SYMBOLS ** DEPTH * 256, dtype=np.int64)
-    found = counts.where("kind = 1").select("key", "n").toArrow()  # at most as many rows as the table has cells
-    table[found.column("key").to_numpy()] = found.column("n").to_numpy()
     # How often each count occurs tells from which count on the words fit into the bound.
     least, room = 1, FREQUENT_WORDS
     sizes = words.groupBy(F.least("n", F.lit(1_000_000)).alias("n")).count().orderBy(F.desc("n")).collect()
@@ -212,12 +339,14 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     key, n = (frequent.column(c).to_numpy() for c in ("key", "n"))
     order = np.argsort(key)
     key, n = (key[order], n[order]) if total else (np.array([END_WORD]), np.array([0]))
-    sent = spark.sparkContext.broadcast((weigh(table).ravel(), key, n, total))
+    sent = spark.sparkContext.broadcast((key, n, total))
 
     schema = StructType([StructField("row", LongType()), rows.schema["id"], StructField("held_out", BooleanType()), StructField("n_tokens", LongType()),
                          StructField("n_known", LongType()), StructField("log_counts", DoubleType()), StructField("score", DoubleType()),
                          StructField("rare", ArrayType(LongType()))])
-    rows.mapInArrow(_score(sent), schema).write.parquet(f"{folder}/scored")
+    contexts = counts.where("kind = 1")
+    met = contexts.select("chunk", "key").join(context_chances(contexts.select("key", "n"), folder), "key")
+    texts.groupBy("chunk").cogroup(met.groupBy("chunk")).applyInArrow(_score(sent), schema).write.parquet(f"{folder}/scored")
     sent.unpersist()
     scored = spark.read.schema(schema).parquet(f"{folder}/scored")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < least), "key")

@@ -1,6 +1,7 @@
 """The word model against plain counts, and the byte model against direct mixing over a tree."""
 
 import collections
+import functools
 import math
 import random
 import re
@@ -11,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ossmill.llm import language_model
-from ossmill.llm.language_model import CLASSES, DEPTH, END, score_texts
+from ossmill.llm.language_model import END, score_texts
+
+DEPTH = 6
 
 
 def tokens(text):
@@ -22,8 +25,8 @@ def tokens(text):
 def byte_steps(text):
     """(context, byte) of a text, the nearest symbol first."""
     stream = " ".join(tokens(text)).encode() + bytes([END])
-    padded = [CLASSES[END]] * DEPTH + [CLASSES[b] for b in stream]
-    return [(tuple(int(c) for c in padded[k:k + DEPTH][::-1]), b) for k, b in enumerate(stream)]
+    padded = [END] * DEPTH + list(stream)
+    return [(tuple(padded[k:k + DEPTH][::-1]), b) for k, b in enumerate(stream)]
 
 
 def tree_score(training, text):
@@ -41,6 +44,7 @@ def tree_score(training, text):
     def estimate(a, b):
         return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
 
+    @functools.cache
     def weighted(context, *choice):
         own = estimate(*counts.get((context, *choice), (0, 0)))
         if len(context) == DEPTH:
