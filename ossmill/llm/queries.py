@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ossmill.config import DEFAULT_AS_OF
 from ossmill.llm import (
     decontaminate,
     language_id,
@@ -15,8 +16,10 @@ from ossmill.llm import (
     passage_dedup,
     quality_rules,
     suffix_dedup,
+    token_alignment,
     token_files,
     url_filter,
+    web_archive,
 )
 from ossmill.sources.tables import read_source
 
@@ -72,5 +75,16 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(read_source(spark, data_dir, "documents"))
 
 
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.alignment_report(read_source(spark, data_dir, "documents"), _tokenizer(), pieces)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, look them up in the capture index and report what the records hold."""
+    return web_archive.archive_report(read_source(spark, data_dir, "pages"), f"{DEFAULT_AS_OF:%Y-%m-%dT%H:%M:%SZ}")
+
+
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
