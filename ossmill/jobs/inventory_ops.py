@@ -114,3 +114,6 @@ def hop_distance_from_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.hop_distance(Sources(spark, data_dir).circuits, lambda c: c.startswith(CORE_PREFIX))
 
 
+def circuit_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements that one other element's failure cuts off from the core, with that element."""
+    return graph.single_points_of_failure(Sources(spark, data_dir).circuits, lambda c: c.startswith(CORE_PREFIX))

@@ -11,6 +11,7 @@ from ossmill.functions.parsing import BRONZE_ALARM_COLUMNS
 from ossmill.operators import alarms as alarm_ops
 from ossmill.operators import inventory as inv
 from ossmill.operators import network as net
+from ossmill.operators import outages
 from ossmill.plans.layers import Workspace
 from ossmill.sources.tables import Sources, spread
 
@@ -127,3 +128,15 @@ def element_ticket_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_alarm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return net.ticket_alarm_correlation(src.trouble_tickets, bronze_alarm_rows(src))
+
+
+def element_availability(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Downtime and availability of every element in the last whole month."""
+    src = Sources(spark, data_dir)
+    return outages.element_availability(inventory_frame(src, as_of), bronze_alarm_rows(src), as_of)
+
+
+def alarm_probable_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alarm with the linked element that alarmed first shortly before it."""
+    src = Sources(spark, data_dir)
+    return outages.alarm_probable_cause(bronze_alarm_rows(src), src.circuits)

@@ -680,3 +680,43 @@ SELECT equipment_id, CAST(date_trunc('month', CAST(timezone('UTC', raised_at) AS
        COUNT(*) AS raised, COUNT(cleared_at) AS cleared, AVG(clear_seconds) AS mean_clear_seconds,
        MAX(clear_seconds) AS max_clear_seconds
 FROM clears GROUP BY 1, 2"""
+
+MONTH_START, MONTH_END = "TIMESTAMPTZ '2026-06-01 00:00:00+00'", "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+
+ELEMENT_AVAILABILITY_SQL = f"""WITH {BRONZE_CTE},{INVENTORY_CTE},
+links AS (SELECT * FROM bronze WHERE alarm_type IN ('LINK_DOWN', 'INTERFACE_DOWN') AND "timestamp" IS NOT NULL),
+clears AS (SELECT equipment_id, alarm_type, "timestamp" AS cleared_at FROM links WHERE severity = 'CLEARED'),
+outages AS (
+    SELECT r.equipment_id, greatest(r."timestamp", {MONTH_START}) AS s, least(COALESCE(c.cleared_at, {MONTH_END}), {MONTH_END}) AS e
+    FROM links r ASOF LEFT JOIN clears c
+      ON c.equipment_id = r.equipment_id AND c.alarm_type = r.alarm_type AND c.cleared_at >= r."timestamp"
+    WHERE r.severity IS DISTINCT FROM 'CLEARED'
+),
+ordered AS (
+    SELECT *, MAX(e) OVER (PARTITION BY equipment_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    FROM outages WHERE s < e
+),
+down AS (
+    SELECT equipment_id, SUM(greatest(0, epoch_us(e) - greatest(epoch_us(s), COALESCE(epoch_us(reach), epoch_us(s))))) / 1e6 AS seconds
+    FROM ordered GROUP BY 1
+)
+SELECT i.element_id, COALESCE(d.seconds, 0) AS down_seconds,
+       100 * (1 - COALESCE(d.seconds, 0) / ((epoch_us({MONTH_END}) - epoch_us({MONTH_START})) / 1e6)) AS availability_pct
+FROM inventory i LEFT JOIN down d ON d.equipment_id = i.element_id"""
+
+ALARM_PROBABLE_CAUSE_SQL = f"""WITH {BRONZE_CTE},
+raised AS (
+    SELECT *, ROW_NUMBER() OVER () AS n FROM bronze
+    WHERE equipment_id IS NOT NULL AND "timestamp" IS NOT NULL AND severity IS DISTINCT FROM 'CLEARED'
+),
+links AS (
+    SELECT source_element_id AS a, target_element_id AS b FROM circuits WHERE source_element_id <> target_element_id
+    UNION SELECT target_element_id, source_element_id FROM circuits WHERE source_element_id <> target_element_id
+),
+candidates AS (
+    SELECT r.n, c.equipment_id, c."timestamp", ROW_NUMBER() OVER (PARTITION BY r.n ORDER BY c."timestamp", c.equipment_id) AS place
+    FROM raised r JOIN links l ON l.a = r.equipment_id JOIN raised c ON c.equipment_id = l.b
+     AND c."timestamp" < r."timestamp" AND c."timestamp" >= r."timestamp" - INTERVAL 5 MINUTE
+)
+SELECT r.alarm_id, r.equipment_id, r."timestamp", r.ingestion_time, c.equipment_id AS cause_equipment_id, c."timestamp" AS cause_time
+FROM raised r LEFT JOIN candidates c ON c.n = r.n AND c.place = 1"""

@@ -1,6 +1,7 @@
-"""Circuit graph: connected components and hop distance from core elements.
+"""Circuit graph: connected components, hop distance from core elements and
+single points of failure.
 
-Both run as iterated DataFrame joins and aggregations. Each round's result
+All run as iterated DataFrame joins and aggregations. Each round's result
 is written to the shared folder to cut the plan lineage, and
 the loop stops on a scalar convergence test.
 
@@ -116,3 +117,63 @@ def hop_distance(circuits: DataFrame, is_core) -> DataFrame:
         )
         reached.append(frontier)
     return reduce(DataFrame.unionByName, reached).select("element_id", F.col("hops").cast("int").alias("hops"), "nearest_core")
+
+
+def _rings(tree: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Links (u, v) between nodes whose tree edges lie on a common ring.
+
+    ``tree`` has node, parent (NULL for core elements) and hops; ``pairs`` has the edges (a, b) outside
+    the tree with their hops. Every such edge closes a ring that climbs from
+    both ends to where they meet. All rings climb together, level by level
+    from the outermost, and rings that come to share a pair go on as one.
+    """
+    at = tree.select("node", "parent", "hops")
+    # An edge whose ends differ in level starts at the inner one's level, linked to the outer one below it.
+    slanted = pairs.where("ha > hb").join(at.select(F.col("node").alias("a"), "parent"), "a")
+    links = [slanted.select(F.col("a").alias("u"), F.col("parent").alias("v"))]
+    level_pairs = _cut(
+        pairs.where("ha = hb").select("a", "b", F.col("ha").alias("hops"))
+        .unionByName(slanted.select(F.col("parent").alias("a"), "b", F.col("hb").alias("hops")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "hops").where("a <> b").distinct())
+    level = level_pairs.agg(F.max("hops")).first()[0]
+    climbing = level_pairs.limit(0)
+    while level is not None and level >= 0:
+        here = level_pairs.where(F.col("hops") == level).unionByName(climbing).distinct()
+        above = at.where(F.col("hops") == level)
+        met = _cut(
+            here.join(above.select(F.col("node").alias("a"), F.col("parent").alias("pa")), "a")
+            .join(above.select(F.col("node").alias("b"), F.col("parent").alias("pb")), "b"))
+        apart = met.where("pa <> pb")
+        links += [met.select(F.col("a").alias("u"), F.col("b").alias("v")),
+                  apart.select(F.col("a").alias("u"), F.col("pa").alias("v")), apart.select(F.col("b").alias("u"), F.col("pb").alias("v"))]
+        climbing = apart.select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"), F.lit(level - 1).alias("hops"))
+        level -= 1
+    return reduce(DataFrame.unionByName, links)
+
+
+def single_points_of_failure(circuits: DataFrame, is_core) -> DataFrame:
+    """Per element that loses every path to the core when one other element
+    fails: element_id and cut_element_id, the nearest such element.
+
+    In the tree of shortest ways to the core, an element stays connected
+    around its parent if its tree edge lies on a ring that passes the parent
+    by. Tree edges on common rings form blocks, and what lies in a block
+    depends on the block's innermost element alone. Core elements hang on one
+    common root, so a ring may lead over two of them. Takes one round per hop.
+    """
+    reached = _cut(hop_distance(circuits, is_core).select(F.col("element_id").alias("node"), "hops"))
+    edges = undirected_edges(circuits)
+    both = _cut(
+        edges.join(reached.select(F.col("node").alias("u"), F.col("hops").alias("hu")), "u")
+        .join(reached.select(F.col("node").alias("v"), F.col("hops").alias("hv")), "v"))
+    # Every edge from its outer to its inner end.
+    inward = both.select(*(F.when(F.col("hu") >= F.col("hv"), F.col(x)).otherwise(F.col(y)).alias(n)
+                           for x, y, n in (("u", "v", "a"), ("v", "u", "b"), ("hu", "hv", "ha"), ("hv", "hu", "hb"))))
+    parents = inward.where("ha > hb").groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+    tree = _cut(reached.join(parents, "node", "left").select("node", "parent", "hops"))
+    outside = inward.join(parents.select(F.col("node").alias("a"), F.col("parent").alias("b")), ["a", "b"], "left_anti")
+    blocks = component_labels(_rings(tree, outside))
+    placed = tree.join(blocks, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    tops = placed.groupBy("component").agg(F.min_by("parent", "hops").alias("top"), F.min("hops").alias("top_hops"))
+    found = placed.where("hops > 0").join(tops.where("top_hops > 0"), "component")
+    return found.select(F.col("node").alias("element_id"), F.col("top").alias("cut_element_id"))

@@ -58,6 +58,8 @@ CASES = {
     "bronze_snapshot": (exports.bronze_snapshot, ref.BRONZE_SNAPSHOT_SQL),
     "jdbc_range_scan": (exports.jdbc_range_scan, ref.JDBC_RANGE_SCAN_SQL),
     "jdbc_modulo_scan": (exports.jdbc_modulo_scan, ref.JDBC_MODULO_SCAN_SQL),
+    "element_availability": (network.element_availability, ref.ELEMENT_AVAILABILITY_SQL),
+    "alarm_probable_cause": (network.alarm_probable_cause, ref.ALARM_PROBABLE_CAUSE_SQL),
     "compact_table": (exports.compact_table, ref.COMPACT_TABLE_SQL),
 }
 
