@@ -35,13 +35,16 @@ def as_of_date(as_of: dt.datetime | str | None) -> dt.date:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in local tests, a fresh local folder is made and
-    registered so that ``DataFrame.checkpoint`` works too.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). When
+    neither is set, a local session gets a fresh local folder, registered so
+    that ``DataFrame.checkpoint`` works too; on a cluster that is an error,
+    because its machines would not share the folder.
     """
     base = spark.conf.get(_CONF_BASE, None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{_CONF_BASE} must name a folder that all machines of the cluster share")
     if not base:
         base = tempfile.mkdtemp(prefix="ossmill-")
         spark.conf.set(_CONF_BASE, base)

@@ -15,16 +15,12 @@ from ossmill.operators import network as net
 from ossmill.plans import exports as ex
 from ossmill.plans import tables as tbl
 from ossmill.plans.layers import Workspace
-from ossmill.plans.transport import HttpTransport, OutboxTransport
+from ossmill.plans.transport import OutboxTransport
 from ossmill.sources import jdbc
 from ossmill.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-CMDB_URL_CONF = "spark.ossmill.cmdb.url"
-CMDB_USER_CONF = "spark.ossmill.cmdb.user"
-CMDB_PASSWORD_CONF = "spark.ossmill.cmdb.password"
-
 
 def stage_crm_export(ws: Workspace, insights: DataFrame, as_of=None) -> DataFrame:
     """Stage the export rows (gold.crm_export) and report how many there are."""
@@ -64,27 +60,14 @@ def crm_sync_diff(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return ex.crm_sync_diff(src.crm_accounts, ex.crm_export_rows(insights_frame(src, as_of), as_of))
 
 
-def _cmdb_settings(spark: SparkSession) -> tuple[str, str, str]:
-    return (
-        spark.conf.get(CMDB_URL_CONF, ex.DEFAULT_CMDB_URL),
-        spark.conf.get(CMDB_USER_CONF, ""),
-        spark.conf.get(CMDB_PASSWORD_CONF, ""),
-    )
-
-
-def _cmdb_transport(spark: SparkSession, ws: Workspace):
-    """HTTP if an address is set; else an outbox folder of the run."""
-    return HttpTransport() if spark.conf.get(CMDB_URL_CONF, None) else OutboxTransport(ws.path("cmdb_outbox"))
-
-
 def cmdb_export(spark: SparkSession, data_dir: str, as_of=None, transport=None) -> DataFrame:
     """Send every element's metrics to the CMDB; receipts to gold.cmdb_receipts.
 
     Without a transport the records go to the address that is set, or else to an outbox folder of the run.
     """
     ws = Workspace(spark, label="cmdb_export")
-    url, user, password = _cmdb_settings(spark)
-    send = transport or _cmdb_transport(spark, ws)
+    url, user, password = ex.cmdb_settings(spark)
+    send = transport or ex.cmdb_transport(ws)
     records = ex.cmdb_payload(metrics_frame(Sources(spark, data_dir), as_of), as_of)
     return ex.deliver(ws, ex.post_records(records, url, user, password, send))
 
@@ -92,8 +75,8 @@ def cmdb_export(spark: SparkSession, data_dir: str, as_of=None, transport=None)
 def cmdb_export_limited(spark: SparkSession, data_dir: str, n: int = 1000, as_of=None, transport=None) -> DataFrame:
     """Send a trial batch: the ``n`` elements with the smallest ids."""
     ws = Workspace(spark, label="cmdb_export_limited")
-    url, user, password = _cmdb_settings(spark)
-    send = transport or _cmdb_transport(spark, ws)
+    url, user, password = ex.cmdb_settings(spark)
+    send = transport or ex.cmdb_transport(ws)
     records = ex.first_by_key(ex.cmdb_payload(metrics_frame(Sources(spark, data_dir), as_of), as_of), "cmdb_id", n)
     return ex.deliver(ws, ex.post_records(records, url, user, password, send))
 
@@ -102,7 +85,7 @@ def cmdb_retry_failed(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     """Deliver while the outbox is closed (every record fails), then resend the
     failed records once it is open and update their receipts."""
     ws = Workspace(spark, label="cmdb_retry_failed")
-    url, user, password = _cmdb_settings(spark)
+    url, user, password = ex.cmdb_settings(spark)
     records = ex.cmdb_payload(metrics_frame(Sources(spark, data_dir), as_of), as_of)
     closed = OutboxTransport(ws.path("cmdb_outbox"), closed=True)
     ex.deliver(ws, ex.post_records(records, url, user, password, closed, retries=1, backoff=0))

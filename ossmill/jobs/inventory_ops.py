@@ -3,7 +3,8 @@ and the circuit graph."""
 
 from __future__ import annotations
 
-import os
+import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from ossmill.operators.inventory import ELEMENT_COLUMNS
 from ossmill.plans.layers import Workspace
 from ossmill.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 ENCRYPTION_KEY_CONF = "spark.ossmill.encryption.key"
 CORE_PREFIX = "NE-CORE-"
 
@@ -65,12 +68,15 @@ def live_copy_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encryption_key(spark: SparkSession) -> F.Column:
-    """The column-encryption key from the session setting; a fresh random key
-    per run when it is unset (the output then cannot be decrypted later)."""
-    value = spark.conf.get(ENCRYPTION_KEY_CONF, None)
-    if value:
-        return F.lit(value.encode("utf-8"))
-    return F.lit(os.urandom(32))
+    """The column-encryption key from the session setting.
+
+    When it is unset, a new key is made and put there, so that the caller can
+    read it, keep it and decrypt with it later.
+    """
+    if not spark.conf.get(ENCRYPTION_KEY_CONF, None):
+        log.warning("%s was not set; a new key is in that setting now, keep it to decrypt the contacts", ENCRYPTION_KEY_CONF)
+        spark.conf.set(ENCRYPTION_KEY_CONF, secrets.token_hex(16))
+    return F.lit(spark.conf.get(ENCRYPTION_KEY_CONF).encode("utf-8"))
 
 
 def prepare_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +123,8 @@ def hop_distance_from_core(spark: SparkSession, data_dir: str) -> DataFrame:
 def circuit_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements that one other element's failure cuts off from the core, with that element."""
     return graph.single_points_of_failure(Sources(spark, data_dir).circuits, lambda c: c.startswith(CORE_PREFIX))
+
+
+def migration_schedule(spark: SparkSession, data_dir: str, gbps: float = 1) -> DataFrame:
+    """On which day each file of the manifest moves over one link of ``gbps``."""
+    return mig.migration_schedule(Sources(spark, data_dir).file_manifest, gbps)

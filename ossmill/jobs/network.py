@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,11 @@ from ossmill.operators import inventory as inv
 from ossmill.operators import network as net
 from ossmill.operators import outages
 from ossmill.plans.layers import Workspace
+from ossmill.plans.restatements import restate_metrics
 from ossmill.sources.tables import Sources, spread
 
+RESTATED_COLUMNS = ("ingestion_date", "alarm_date", "region_id", "alarms_added", "alarms", "critical_alarms", "affected_elements")
+
 
 def bronze_alarm_rows(src: Sources) -> DataFrame:
     """Bronze alarms as the landing stream parses them, read as a batch.
@@ -140,3 +144,15 @@ def alarm_probable_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alarm with the linked element that alarmed first shortly before it."""
     src = Sources(spark, data_dir)
     return outages.alarm_probable_cause(bronze_alarm_rows(src), src.circuits)
+
+
+def operational_metrics_restated(
+    spark: SparkSession, data_dir: str, landing_date: dt.date | None = None, region_id: int | None = None, root: str | None = None
+) -> DataFrame:
+    """What each landing day's new and late alarms changed in the daily region metrics.
+
+    With ``root``, the folder of lasting tables, a run for one ``landing_date`` counts that day's alarms only.
+    """
+    src = Sources(spark, data_dir)
+    ws = Workspace(spark, root=root, label="operational_metrics_restated")
+    return restate_metrics(ws, bronze_alarm_rows(src), src.network_elements, landing_date, region_id).select(*RESTATED_COLUMNS)

@@ -20,12 +20,8 @@ def parsed_events(src: Sources) -> DataFrame:
 def ingest_from(spark: SparkSession, folder: str, file_glob: str | None, ws: Workspace, store: prov.SchemaStore,
                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain provisioning line files in ``folder`` into bronze.provisioning_events."""
-    sample_reader = spark.read.schema(prov.LINE_SCHEMA)
-    if file_glob:
-        sample_reader = sample_reader.option("pathGlobFilter", file_glob)
-    sample = sample_reader.parquet(folder)
     lines = prov.line_stream(spark, folder, file_glob, max_files_per_trigger)
-    ingest_provisioning(lines, ws, store, sample=sample, checkpoint=checkpoint)
+    ingest_provisioning(lines, ws, store, checkpoint=checkpoint)
     return ws.table("bronze.provisioning_events").select(*prov.PROVISIONING_COLUMNS)
 
 
@@ -59,3 +55,9 @@ def upsert_stream_from(spark: SparkSession, folder: str, services: DataFrame, ws
 def service_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return svc.service_status_history(src.services, parsed_events(src))
+
+
+def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's provisioning events changed in recurring revenue."""
+    src = Sources(spark, data_dir)
+    return svc.revenue_movements(src.services, parsed_events(src))

@@ -720,3 +720,55 @@ candidates AS (
 )
 SELECT r.alarm_id, r.equipment_id, r."timestamp", r.ingestion_time, c.equipment_id AS cause_equipment_id, c."timestamp" AS cause_time
 FROM raised r LEFT JOIN candidates c ON c.n = r.n AND c.place = 1"""
+
+
+OPERATIONAL_METRICS_RESTATED_SQL = f"""WITH {ENRICHED_CTE},
+e AS (SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS alarm_date FROM enriched),
+days AS (SELECT ingestion_date, alarm_date, region_id, COUNT(*) AS alarms_added FROM e GROUP BY 1, 2, 3)
+SELECT d.ingestion_date, d.alarm_date, d.region_id, d.alarms_added, COUNT(*) AS alarms,
+       COUNT(*) FILTER (WHERE e.severity = 'CRITICAL') AS critical_alarms, COUNT(DISTINCT e.equipment_id) AS affected_elements
+FROM days d JOIN e ON e.alarm_date IS NOT DISTINCT FROM d.alarm_date AND e.region_id IS NOT DISTINCT FROM d.region_id
+                  AND e.ingestion_date <= d.ingestion_date
+GROUP BY 1, 2, 3, 4"""
+
+# The services' whole state at the end of every day, compared with the day before.
+REVENUE_MOVEMENTS_SQL = f"""WITH {PROVISIONING_CTE},
+ev AS (
+    SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM parsed
+    WHERE corrupt_record IS NULL AND service_id IS NOT NULL AND event_time IS NOT NULL
+),
+days AS (SELECT DISTINCT day FROM ev),
+latest AS (
+    SELECT d.day, e.service_id, e.event_time, CASE WHEN e.service_status = 'ACTIVE' THEN COALESCE(e.service_price, 0) ELSE 0 END AS fee
+    FROM days d JOIN ev e ON e.day <= d.day
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY d.day, e.service_id ORDER BY e.event_time DESC, e.file_name DESC, e.line_no DESC) = 1
+),
+own AS (
+    SELECT d.day, s.service_id, s.updated_at, CASE WHEN s.service_status = 'ACTIVE' THEN COALESCE(s.service_price, 0) ELSE 0 END AS fee
+    FROM days d CROSS JOIN services s
+),
+state AS (
+    SELECT COALESCE(o.day, l.day) AS day, COALESCE(o.service_id, l.service_id) AS service_id, COALESCE(o.fee, 0) AS own_fee,
+           CASE WHEN l.service_id IS NOT NULL AND (o.service_id IS NULL OR o.updated_at IS NULL OR l.event_time > o.updated_at)
+                THEN l.fee ELSE o.fee END AS fee
+    FROM own o FULL JOIN latest l ON l.day = o.day AND l.service_id = o.service_id
+),
+moves AS (SELECT *, LAG(fee, 1, own_fee) OVER (PARTITION BY service_id ORDER BY day) AS old FROM state)
+SELECT day AS revenue_date, SUM(old) AS opening,
+       COALESCE(SUM(fee - old) FILTER (WHERE old = 0), 0) AS new_revenue,
+       COALESCE(SUM(fee - old) FILTER (WHERE old <> 0 AND fee = 0), 0) AS lost_revenue,
+       COALESCE(SUM(fee - old) FILTER (WHERE old <> 0 AND fee <> 0 AND fee > old), 0) AS raised,
+       COALESCE(SUM(fee - old) FILTER (WHERE old <> 0 AND fee <> 0 AND fee < old), 0) AS lowered,
+       SUM(fee) AS closing
+FROM moves GROUP BY 1"""
+
+MIGRATION_SCHEDULE_SQL = """WITH files AS (
+    SELECT file_id, source, modified_at, greatest(COALESCE(bytes, 0), 0)::HUGEINT AS size FROM file_manifest
+),
+queue AS (
+    SELECT *, ROW_NUMBER() OVER w AS queue_no, SUM(size) OVER w - size AS bytes_before
+    FROM files WINDOW w AS (ORDER BY source NULLS LAST, modified_at, file_id, size ROWS UNBOUNDED PRECEDING)
+)
+SELECT file_id, source, queue_no, bytes_before::DECIMAL(38, 0) AS bytes_before, bytes_before::DOUBLE * 8 / 1e9 AS start_seconds,
+       (bytes_before // 10800000000000)::BIGINT AS transfer_day
+FROM queue"""

@@ -4,10 +4,13 @@ sync, column preparation and transfer estimates."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ossmill.operators.sequence import with_running_totals
+
 # Link speeds the transfer estimate reports, in gigabits per second.
 LINK_GBPS = (1, 10, 100)
 
@@ -117,3 +120,26 @@ def transfer_estimate(manifest: DataFrame, speeds: Sequence[int] = LINK_GBPS) ->
         .withColumn("days", F.col("seconds") / F.lit(86400.0))
         .select("source", F.col("gbps").cast("int").alias("gbps"), "files", "bytes", "gigabits", "seconds", "days")
     )
+
+
+#: Bytes that a link of 1 Gbps moves in a day, in decimal units.
+BYTES_PER_GBPS_DAY = 86_400 * 10**9 // 8
+
+
+def migration_schedule(manifest: DataFrame, gbps: float = 1) -> DataFrame:
+    """Per file, its place in the queue over one link of ``gbps``, the bytes
+    before it, when it starts and on which day (0 is the first).
+
+    Sources move one after another, in binary order with unnamed ones last,
+    and each source's oldest files first. Missing and negative sizes count as 0.
+    """
+    files = manifest.select("file_id", "source", "modified_at", F.greatest(F.coalesce("bytes", F.lit(0)), F.lit(0)).alias("size"))
+    order = [F.col("source").asc_nulls_last(), F.col("modified_at"), F.col("file_id"), F.col("size")]
+    queue = with_running_totals(files, order, "size", "queue_no", "bytes_before")
+    # As whole numbers, so that a file at the very start of a day is not rounded into the day before.
+    speed = Fraction(str(gbps))
+    day = F.expr(f"(CAST(bytes_before AS DECIMAL(30,0)) * {speed.denominator}) DIV {BYTES_PER_GBPS_DAY * speed.numerator}")
+    return queue.select(
+        "file_id", "source", "queue_no", "bytes_before",
+        (F.col("bytes_before").cast("double") * 8 / F.lit(1e9) / F.lit(float(gbps))).alias("start_seconds"),
+        day.cast("long").alias("transfer_day"))

@@ -214,6 +214,33 @@ def operational_metrics(alarms: DataFrame, elements: DataFrame) -> DataFrame:
     )
 
 
+def landed_alarm_counts(alarms: DataFrame) -> DataFrame:
+    """Alarms and critical alarms per landing day, alarm day and equipment."""
+    return alarms.groupBy("ingestion_date", utc_date(F.col("timestamp")).alias("alarm_date"), "equipment_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("severity") == "CRITICAL").alias("c"))
+
+
+def restated_metrics(counts: DataFrame, elements: DataFrame, region_id: int | None = None) -> DataFrame:
+    """Operational metrics as they stood after each landing day that changed them.
+
+    An element is counted on the landing day that brings its first alarm of
+    the alarm day and region, so the affected elements add up like the alarms.
+    """
+    regions = _element_regions(elements).groupBy("equipment_id", "region_id").agg(F.count(F.lit(1)).alias("k"))
+    placed = counts.join(regions, "equipment_id", "left")
+    if region_id is not None:
+        placed = placed.where(F.col("region_id") == region_id)
+    k = F.coalesce("k", F.lit(1))
+    first = F.min("ingestion_date").over(Window.partitionBy("alarm_date", "region_id", "equipment_id"))
+    is_new = F.col("equipment_id").isNotNull() & (F.col("ingestion_date") == first)
+    days = placed.withColumn("is_new", is_new).groupBy("ingestion_date", "alarm_date", "region_id").agg(
+        F.sum(F.col("n") * k).alias("alarms_added"), F.sum(F.col("c") * k).alias("c"), F.count_if("is_new").alias("e"))
+    so_far = Window.partitionBy("alarm_date", "region_id").orderBy("ingestion_date")
+    return days.select(
+        "ingestion_date", "alarm_date", "region_id", "alarms_added", F.sum("alarms_added").over(so_far).alias("alarms"),
+        F.sum("c").over(so_far).alias("critical_alarms"), F.sum("e").over(so_far).alias("affected_elements"))
+
+
 def top_noisy_elements(metrics: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` elements with the most alarms per region (a per-group limit)."""
     w = Window.partitionBy("region_id").orderBy(

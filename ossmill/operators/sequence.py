@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ossmill.config import new_run_dir
+
 _B = "__bucket"
 
 
@@ -173,3 +175,29 @@ def with_previous_row(
     return joined.select(
         *df.columns, *[F.col("__prev")[c].alias(prefix + c) for c in payload]
     )
+
+
+def with_running_totals(df: DataFrame, order: Sequence[Column], value: str, number: str, before: str) -> DataFrame:
+    """Add a row's ``number`` in the order of the whole table, from 1, and
+    ``before``, the exact sum of ``value`` (a long) over all earlier rows.
+
+    Rows are dealt to tasks by ranges of the order. Each range is summed, and
+    the sums of the ranges before a range are added to its own running ones.
+    The ranges are written to the shared folder first, since Spark may draw
+    other bounds when it computes them again. ``order`` should tell rows
+    apart; rows equal in it are numbered in any order.
+    """
+    folder = new_run_dir(df.sparkSession, "ordered")
+    df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
+    amount = F.col(value).cast("decimal(20,0)")
+    sums = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"), F.sum(amount).alias("__s"))
+    # One row per range.
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("__range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("__n", "__s")])
+    inside = Window.partitionBy("__range").orderBy(*order)
+    own = F.coalesce(F.sum(amount).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return ranged.join(sums, "__range").select(
+        *df.columns,
+        (F.col("__n") + F.row_number().over(inside)).cast("long").alias(number),
+        (F.col("__s") + own).cast("decimal(38,0)").alias(before))

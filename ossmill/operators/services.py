@@ -8,10 +8,10 @@ the row was created by events (``_new``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ossmill.functions.timecols import MICROS_PER_DAY
+from ossmill.functions.timecols import MICROS_PER_DAY, utc_date
 from ossmill.operators.sequence import with_previous_row
 
 SERVICE_COLUMNS = (
@@ -165,3 +165,40 @@ def service_status_history(services: DataFrame, events: DataFrame, bucket_days:
         "valid_to",
         F.col("__sid").isNull().alias("is_current"),
     )
+
+
+MONEY = "decimal(38,2)"
+
+
+def monthly_fee(row: str = "") -> F.Column:
+    """What a service brings in: its price while it is ACTIVE, else nothing."""
+    return F.coalesce(F.when(F.col(f"{row}service_status") == "ACTIVE", F.col(f"{row}service_price")), F.lit(0)).cast(MONEY)
+
+
+def revenue_movements(services: DataFrame, events: DataFrame) -> DataFrame:
+    """Per UTC date with events, recurring revenue before and after it and why
+    it changed: fees that began, ended, rose and fell.
+
+    Events are reduced to each service's last one of the day first. From the
+    first event newer than the service's row on, the service has the state of
+    its latest event, so only the day before is needed to find a change.
+    """
+    timed = valid_events(events).where(F.col("event_time").isNotNull())
+    last = timed.groupBy("service_id", utc_date(F.col("event_time")).alias("revenue_date")).agg(
+        F.max_by(F.struct("service_status", "service_price", "event_time"), _event_key()).alias("e"))
+    rows = services.select("service_id", "updated_at", monthly_fee().alias("own_fee"), F.lit(True).alias("known"))
+    counts = F.col("known").isNull() | F.col("updated_at").isNull() | (F.col("e.event_time") > F.col("updated_at"))
+    own = F.coalesce("own_fee", F.lit(0)).cast(MONEY)
+    days = last.join(rows, "service_id", "left").withColumn("fee", F.when(counts, monthly_fee("e.")).otherwise(own))
+    before = F.coalesce(F.lag("fee").over(Window.partitionBy("service_id").orderBy("revenue_date")), own)
+    changes = days.select("revenue_date", "fee", before.alias("old"), (F.col("fee") - before).alias("change"))
+    kinds = {"new_revenue": "old = 0", "lost_revenue": "old <> 0 AND fee = 0",
+             "raised": "old <> 0 AND fee <> 0 AND change > 0", "lowered": "old <> 0 AND fee <> 0 AND change < 0"}
+    per_day = changes.groupBy("revenue_date").agg(
+        F.sum("change").alias("change"),
+        *[F.sum(F.when(F.expr(rule), F.col("change")).otherwise(F.lit(0))).cast(MONEY).alias(name) for name, rule in kinds.items()])
+    start = services.agg(F.sum(monthly_fee())).first()[0] or 0
+    # One row per day: the running total needs no split.
+    closing = (F.lit(start) + F.sum("change").over(Window.orderBy("revenue_date"))).cast(MONEY)
+    return per_day.withColumn("closing", closing).select(
+        "revenue_date", (F.col("closing") - F.col("change")).cast(MONEY).alias("opening"), *kinds, "closing")

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ossmill.config import as_of_instant
 from ossmill.functions.timecols import iso_text
 from ossmill.plans.layers import Workspace
+from ossmill.plans.transport import HttpTransport, OutboxTransport
 
 # CRM Account fields: insight column -> CRM field, keyed on the first.
 CRM_FIELDS = (
@@ -186,6 +187,21 @@ RECEIPT_COLUMNS = tuple(f.name for f in RECEIPT_SCHEMA.fields)
 OK_STATUSES = (200, 201)
 
 
+CMDB_URL_CONF = "spark.ossmill.cmdb.url"
+CMDB_USER_CONF = "spark.ossmill.cmdb.user"
+CMDB_PASSWORD_CONF = "spark.ossmill.cmdb.password"
+
+
+def cmdb_settings(spark: SparkSession) -> tuple[str, str, str]:
+    """Address, user and password of the CMDB from the session's settings."""
+    return (spark.conf.get(CMDB_URL_CONF, DEFAULT_CMDB_URL), spark.conf.get(CMDB_USER_CONF, ""), spark.conf.get(CMDB_PASSWORD_CONF, ""))
+
+
+def cmdb_transport(ws: Workspace):
+    """HTTP if an address is set; else an outbox folder of the run."""
+    return HttpTransport() if ws.spark.conf.get(CMDB_URL_CONF, None) else OutboxTransport(ws.path("cmdb_outbox"))
+
+
 def cmdb_payload(metrics: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """(cmdb_id, payload) with the device record as JSON; NULLs kept as JSON null."""
     record = F.struct(
@@ -257,7 +273,7 @@ def post_records(
     ``partitions`` bounds the number of concurrent senders. The returned
     frame posts when evaluated; write it once (see ``deliver``).
     """
-    send = transport or _default_transport()
+    send = transport or HttpTransport()
     _ship_by_value(send)
     rows = records.repartition(partitions) if partitions else records
     fn = _post_partition(url, _auth_header(user, password), send, retries, timeout, backoff)
@@ -277,12 +293,6 @@ def _ship_by_value(transport) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
-def _default_transport():
-    from ossmill.plans.transport import HttpTransport
-
-    return HttpTransport()
-
-
 def deliver(ws: Workspace, receipts: DataFrame, table: str = "gold.cmdb_receipts") -> DataFrame:
     """Run the delivery once by writing its receipts; return them as stored."""
     return ws.overwrite(receipts, table).select(*RECEIPT_COLUMNS)

@@ -9,11 +9,13 @@ reader between them may see the table missing.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ossmill.config import new_run_dir
 from ossmill.sources import shared_files
@@ -57,6 +59,15 @@ class Workspace:
     def _point(self, name: str, location: str) -> None:
         shared_files.write_text(self.spark, os.path.join(self.table_root(name), "_current"), location)
 
+    def schema(self, name: str) -> T.StructType | None:
+        """The stored schema of a table that grows with its feed, if it is one."""
+        text = shared_files.read_text(self.spark, os.path.join(self.table_root(name), "_schema"))
+        return None if text is None else T.StructType.fromJson(json.loads(text))
+
+    def keep_schema(self, name: str, schema: T.StructType) -> None:
+        """Store a table's schema, so that files written before a column came read it as NULL."""
+        shared_files.write_text(self.spark, os.path.join(self.table_root(name), "_schema"), schema.json())
+
     def _ensure_db(self, name: str) -> None:
         db = name.split(".", 1)[0]
         self.spark.sql(
@@ -67,7 +78,12 @@ class Workspace:
         """Point catalog table ``name`` at a Parquet folder (the swap)."""
         self._ensure_db(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        self.spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
+        schema = self.schema(name)
+        columns, parts = "", ""
+        if schema is not None:
+            columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema) + ")"
+            parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {_quote(name)} {columns} USING parquet {parts} LOCATION '{location}'")
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
         self._versions[name] = location
@@ -89,6 +105,8 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
+        if self.schema(name) is not None:
+            self.keep_schema(name, df.schema)
         self.register(name, location, partition_by)
         return self.table(name)
 
@@ -101,9 +119,7 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
-        self.spark.catalog.refreshTable(name)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        self.register(name, location, partition_by)
         return self.table(name)
 
     def create_view(self, name: str, select_sql: str) -> DataFrame:
@@ -120,4 +136,6 @@ class Workspace:
         location = self.location(name)
         if location is None:
             return self.spark.table(name)
-        return self.spark.read.parquet(location)
+        schema = self.schema(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(location)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ossmill.config import as_of_date
+from ossmill.plans.landing import LANDING, MERGED, unfinished_landings
 from ossmill.plans.layers import Workspace
 from ossmill.sources import jdbc
 
@@ -61,31 +62,39 @@ def compact_table(ws: Workspace, name: str, partition_col: str, target_bytes: in
     partition has now. Rows are spread over that many writers per partition
     by a hash of the whole row (deterministic, so a retried task writes the
     same rows). The result is staged as a new version, checked against the
-    old per-partition row counts, then swapped in.
+    old per-partition row counts, then swapped in. Batches that a stream has
+    landed are merged; one that it stopped in is left for it to write again.
     """
     spark = ws.spark
     table = ws.table(name)
+    parts = [partition_col]
+    if LANDING in table.columns:
+        parts.append(LANDING)
+        table = table.where(~F.col(LANDING).isin(unfinished_landings(ws)))
     files = table.select(partition_col, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b")).distinct()
     layout = files.groupBy(partition_col).agg(F.count(F.lit(1)).alias("files"), F.sum("b").alias("bytes"))
     plan = layout.select(
-        partition_col,
+        F.col(partition_col).alias("__partition"),
         F.least(F.col("files"), F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes)))).alias("__n"),
     )
     before = table.groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"))
     total = plan.agg(F.sum("__n").alias("n")).first()["n"] or 1
     cols = table.columns
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("__n"))
-    spread = table.join(plan, partition_col).withColumn("__salt", salt)
-    rewritten = spread.repartition(int(total), partition_col, "__salt").drop("__n", "__salt")
+    spread = table.join(plan, F.col(partition_col).eqNullSafe(F.col("__partition"))).withColumn("__salt", salt)
+    if LANDING in cols:
+        spread = spread.withColumn(LANDING, F.lit(MERGED))
+    rewritten = spread.repartition(int(total), partition_col, "__salt").drop("__n", "__salt", "__partition")
     location = os.path.join(ws.table_root(name), f"v-{uuid.uuid4().hex[:12]}")
-    rewritten.write.mode("overwrite").partitionBy(partition_col).parquet(location)
-    after = spark.read.parquet(location).groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"))
-    mismatch = before.alias("a").join(after.alias("b"), partition_col, "full_outer").where(
+    rewritten.write.mode("overwrite").partitionBy(*parts).parquet(location)
+    after = spark.read.schema(table.schema).parquet(location).groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"))
+    same = F.col(f"a.{partition_col}").eqNullSafe(F.col(f"b.{partition_col}"))
+    mismatch = before.alias("a").join(after.alias("b"), same, "full_outer").where(
         ~F.col("a.row_count").eqNullSafe(F.col("b.row_count"))
     )
     if not mismatch.isEmpty():
         raise RuntimeError(f"compaction of {name} changed row counts; the old version stays in place")
-    ws.register(name, location, [partition_col])
+    ws.register(name, location, parts)
     return ws.table(name).groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(where)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path as Spark's file sources report it, with its file system."""
+    store, where = _open(spark, path)
+    return store.makeQualified(where).toString()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, sorted; none if the folder is missing."""
     store, where = _open(spark, path)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ from ossmill.functions.parsing import BRONZE_ALARM_COLUMNS
 from ossmill.functions.timecols import utc_date
 from ossmill.operators import alarms as alarm_ops
 from ossmill.operators import network as net
+from ossmill.plans.landing import LANDING, StreamBatch, create_table, stream_id
 from ossmill.plans.layers import Workspace
 from ossmill.plans.merge import upsert
 from ossmill.sources import shared_files
@@ -95,20 +98,23 @@ def land_alarms(
     """Append parsed alarms to ``table`` partitioned by ingestion_date.
 
     With ``available_now`` the run drains the input, is awaited and the table
-    is registered; otherwise the running query is returned.
+    is registered; otherwise the running query is returned. Later runs on the
+    same checkpoint land new messages only, in the table's current version.
     """
-    path = os.path.join(ws.table_root(table), "stream")
-    writer = (
-        alarm_ops.bronze_alarms(messages)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("ingestion_date")
-        .option("checkpointLocation", checkpoint or ws.checkpoint(table))
-        .option("path", path)
-    )
+    checkpoint = checkpoint or ws.checkpoint(table)
+    alarms = alarm_ops.bronze_alarms(messages)
+    create_table(ws, table, alarms.schema, ["ingestion_date"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        landing = StreamBatch(ws, stream_id(ws, checkpoint), batch_id)
+        if not landing.landed:
+            landing.write(batch, table, ["ingestion_date"])
+            landing.finish()
+
+    writer = alarms.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
-    if available_now and shared_files.exists(ws.spark, os.path.join(path, "_spark_metadata")):
-        ws.register(table, path, ["ingestion_date"])
+    if available_now:
+        ws.register(table, ws.location(table), ["ingestion_date", LANDING])
     return query
 
 
@@ -121,56 +127,59 @@ def dedup_alarm_stream(
     available_now: bool = True,
     processing_time: str = LANDING_TRIGGER,
 ) -> StreamingQuery:
-    """Append each alarm_id once, with the fields of its earliest-enqueued delivery.
-
-    Each micro-batch keeps its earliest delivery per alarm_id and drops ids
-    already landed. The dedup state is the landed (alarm_id, ingestion_date)
-    keys, partitioned by ingestion date and batch; a batch reads only the
-    dates within ``retention`` of the newest enqueue time seen so far (the
-    watermark, kept in a small file beside the table), so the state read per
-    batch stays bounded. A batch's output and keys are written under its
-    batch id and replace themselves when the batch is replayed; a replay
-    ignores its own earlier keys. Deliveries of one alarm that land in
-    different batches keep the first batch's row.
+    """Keep each alarm_id once, with the fields of its earliest-enqueued delivery.
+
+    A delivery that is enqueued before the one kept so far takes its place,
+    whichever batch brings it. The table is its own state: it is partitioned
+    by the day on which an alarm's first delivery landed (``first_landed``)
+    and by batch, and a batch looks up its ids within ``retention`` of its own
+    days only. New alarms are added; of the rest, only the partitions whose
+    row is replaced are rewritten.
     """
-    out_root = os.path.join(ws.table_root(table), "batches")
-    keys_root = os.path.join(ws.table_root(table), "_keys")
-    spark = ws.spark
-    span = _interval_days(retention)
+    checkpoint = checkpoint or ws.checkpoint(table)
+    spark, span = ws.spark, _interval_days(retention)
+    parsed = alarm_ops.bronze_alarms(messages)
+    create_table(ws, table, T.StructType([*parsed.schema.fields, T.StructField("first_landed", T.DateType())]), ["first_landed"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        alarms = batch.select(*BRONZE_ALARM_COLUMNS)
-        best = alarm_ops.dedup_alarms(alarms).drop("deliveries")
-        # Ids are remembered for the retention before the oldest alarm of this batch, however long the batch spans.
-        oldest = alarms.agg(F.min("ingestion_date").alias("d")).first()["d"]
-        if shared_files.exists(spark, keys_root) and oldest is not None:
-            seen = (
-                spark.read.parquet(keys_root)
-                .where((F.col("batch") != batch_id) & (F.col("ingestion_date") >= F.lit(oldest - span)))
-                .select("alarm_id")
-            )
-            keyed = best.where(F.col("alarm_id").isNotNull()).join(seen, "alarm_id", "left_anti")
-            best = keyed.unionByName(best.where(F.col("alarm_id").isNull()))
-        stage = os.path.join(out_root, f"batch={batch_id}")
-        best.write.mode("overwrite").parquet(stage)
-        landed = spark.read.parquet(stage)
-        (
-            landed.where(F.col("alarm_id").isNotNull())
-            .select("alarm_id", "ingestion_date", F.lit(batch_id).alias("batch"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingestion_date", "batch")
-            .parquet(keys_root)
-        )
-
-    parsed = alarm_ops.bronze_alarms(messages)
-    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
+        landing = StreamBatch(ws, stream_id(ws, checkpoint), batch_id)
+        if landing.landed:
+            return
+        best = alarm_ops.dedup_alarms(batch.select(*BRONZE_ALARM_COLUMNS)).drop("deliveries")
+        days = batch.agg(F.min("ingestion_date").alias("first"), F.max("ingestion_date").alias("last")).first()
+        if days["first"] is None:
+            landing.finish()
+            return
+        kept = ws.table(table).where(
+            F.col("first_landed").between(F.lit(days["first"] - span), F.lit(days["last"] + span)) & (F.col(LANDING) != landing.key))
+        seen = kept.where(F.col("alarm_id").isNotNull()).select(
+            "alarm_id", F.struct(F.col("ingestion_time").alias("time"), F.col("first_landed").alias("day"), F.col(LANDING).alias("landing")).alias("seen"))
+        stage = os.path.join(ws.table_root(table), "_stages", uuid.uuid4().hex[:12])
+        best.join(seen, "alarm_id", "left").write.parquet(stage)
+        matched = spark.read.parquet(stage)
+        landing.write(matched.where("seen IS NULL").select(*BRONZE_ALARM_COLUMNS, F.col("ingestion_date").alias("first_landed")), table, ["first_landed"])
+        earlier = matched.where("ingestion_time < seen.time")
+        if not earlier.isEmpty():
+            updates = earlier.select(*BRONZE_ALARM_COLUMNS, F.col("seen.day").alias("first_landed"), F.col("seen.landing").alias(LANDING))
+            parts = ["first_landed", LANDING]
+            held = kept.join(updates.select(*parts).distinct(), parts, "left_semi")
+            _replace_rows(ws, table, held.join(updates.select("alarm_id"), "alarm_id", "left_anti").unionByName(updates), parts)
+        landing.finish()
+
+    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
-    if available_now and _has_batches(ws.spark, out_root):
-        ws.register(table, out_root, ["batch"])
+    if available_now:
+        ws.register(table, ws.location(table), ["first_landed", LANDING])
     return query
 
 
+def _replace_rows(ws: Workspace, table: str, rows: DataFrame, parts: list[str]) -> None:
+    """Put ``rows``, computed from the table itself, in place of the partitions that they name."""
+    stage = os.path.join(ws.table_root(table), "_stages", uuid.uuid4().hex[:12])
+    rows.write.parquet(stage)
+    ws.spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(ws.location(table))
+
+
 def _interval_days(text: str) -> dt.timedelta:
     number, unit = text.split()
     days = {"day": 1, "days": 1, "hour": 1 / 24, "hours": 1 / 24}[unit.lower()]

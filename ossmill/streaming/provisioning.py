@@ -3,17 +3,15 @@ per-batch service upserts."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ossmill.operators.services import merge_events, service_state, valid_events
-from ossmill.plans.merge import replace_partitions, touched_partitions
+from ossmill.plans.landing import LANDING, StreamBatch, create_table, stream_id
 from ossmill.plans.layers import Workspace
-from ossmill.sources import shared_files
-from ossmill.sources.provisioning import PROVISIONING_COLUMNS, SchemaStore, evolve_fields, parse_lines
+from ossmill.plans.merge import replace_partitions, touched_partitions
+from ossmill.sources.provisioning import SchemaStore, evolve_fields, parse_lines
 from ossmill.streaming.alarms import LANDING_TRIGGER, _finish, _trigger
 
 
@@ -21,7 +19,6 @@ def ingest_provisioning(
     lines: DataFrame,
     ws: Workspace,
     store: SchemaStore,
-    sample: DataFrame | None = None,
     table: str = "bronze.provisioning_events",
     checkpoint: str | None = None,
     available_now: bool = True,
@@ -29,24 +26,23 @@ def ingest_provisioning(
 ) -> StreamingQuery:
     """Append parsed provisioning lines to ``table`` from a line stream.
 
-    The parse schema comes from ``store``; ``sample`` (a batch read of the
-    files present at start) widens it with new fields before the stream
-    starts. A restart on the same checkpoint reads each file once.
+    Each batch adds the fields that are new in its own lines to the schema in
+    ``store`` and to the table; older rows read them as NULL. A restart on the
+    same checkpoint reads each file once.
     """
-    fields = evolve_fields(store, sample)
-    parsed = parse_lines(lines, fields)
-    extra = [c for c in parsed.columns if c not in PROVISIONING_COLUMNS and c != "arrived_at"]
-    path = os.path.join(ws.table_root(table), "stream")
-    writer = (
-        parsed.select(*PROVISIONING_COLUMNS, *extra, "arrived_at")
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint or ws.checkpoint(table))
-        .option("path", path)
-    )
+    checkpoint = checkpoint or ws.checkpoint(table)
+    create_table(ws, table, parse_lines(lines).schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        landing = StreamBatch(ws, stream_id(ws, checkpoint), batch_id)
+        if not landing.landed:
+            landing.write(parse_lines(batch, evolve_fields(store, batch)), table)
+            landing.finish()
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     query = _finish(_trigger(writer, available_now, processing_time).start(), available_now)
-    if available_now and shared_files.exists(ws.spark, os.path.join(path, "_spark_metadata")):
-        ws.register(table, path)
+    if available_now:
+        ws.register(table, ws.location(table), [LANDING])
     return query
 
 

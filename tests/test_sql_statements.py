@@ -60,6 +60,9 @@ CASES = {
     "jdbc_modulo_scan": (exports.jdbc_modulo_scan, ref.JDBC_MODULO_SCAN_SQL),
     "element_availability": (network.element_availability, ref.ELEMENT_AVAILABILITY_SQL),
     "alarm_probable_cause": (network.alarm_probable_cause, ref.ALARM_PROBABLE_CAUSE_SQL),
+    "operational_metrics_restated": (network.operational_metrics_restated, ref.OPERATIONAL_METRICS_RESTATED_SQL),
+    "revenue_movements": (provisioning.revenue_movements, ref.REVENUE_MOVEMENTS_SQL),
+    "migration_schedule": (inventory_ops.migration_schedule, ref.MIGRATION_SCHEDULE_SQL),
     "compact_table": (exports.compact_table, ref.COMPACT_TABLE_SQL),
 }
 

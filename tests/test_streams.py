@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ossmill.functions.parsing import BRONZE_ALARM_COLUMNS
 from ossmill.operators import alarms as A
 from ossmill.operators import services as S
+from ossmill.plans.landing import StreamBatch
 from ossmill.plans.layers import Workspace
+from ossmill.plans.tables import compact_table
 from ossmill.sources import provisioning as P
 from ossmill.streaming import alarms as streams
 from ossmill.streaming.provisioning import ingest_provisioning, upsert_services_stream
@@ -71,6 +73,47 @@ def test_dedup_stream_keeps_first_delivery_across_batches(spark):
     assert a1["ingestion_time"].timestamp() == T0.timestamp()
 
 
+def test_dedup_stream_prefers_the_earliest_delivery_of_any_batch(spark):
+    ws = Workspace(spark, label="test-dedup-late")
+    folder, ck, hour = ws.path("landing"), ws.checkpoint("dedup"), dt.timedelta(hours=1)
+    deliveries = [[("A1", 5), ("A2", 5), (None, 5)], [("A1", 2), ("A2", 7), ("A3", 2)], [("A1", 3), ("A3", -30)], [("A1", 1)]]
+    for at, batch in enumerate(deliveries):
+        _drop(_messages(spark, [(at, i, T0 + h * hour, _body(a)) for i, (a, h) in enumerate(batch)]), folder)
+        streams.dedup_alarm_stream(streams.message_stream(spark, folder), ws, checkpoint=ck)
+    got = ws.table("silver.network_events_dedup").select("alarm_id", "ingestion_time").collect()
+    assert sorted((r[0] or "", (r[1].timestamp() - T0.timestamp()) / 3600) for r in got) == [("", 5), ("A1", 1), ("A2", 5), ("A3", -30)]
+
+
+def test_landing_leaves_a_compacted_table_compacted(spark):
+    ws = Workspace(spark, label="test-compacted")
+    folder, ck, name = ws.path("landing"), ws.checkpoint("landing"), "bronze.network_events"
+    for n in range(3):
+        _drop(_messages(spark, [(n, i, T0, _body(f"A{n}{i}")) for i in range(5)]), folder)
+        streams.land_alarms(streams.message_stream(spark, folder), ws, checkpoint=ck)
+    compact_table(ws, name, "ingestion_date")
+    files = {r[0] for r in ws.table(name).select("_metadata.file_path").distinct().collect()}
+    assert len(files) == 1
+    _drop(_messages(spark, [(9, 1, T0, _body("B"))]), folder)
+    streams.land_alarms(streams.message_stream(spark, folder), ws, checkpoint=ck)
+    after = {r[0] for r in ws.table(name).select("_metadata.file_path").distinct().collect()}
+    assert files < after and len(after) == 2 and ws.table(name).count() == 16 == spark.table(name).count()
+
+
+def test_a_batch_that_is_sent_again_lands_once(spark):
+    ws = Workspace(spark, label="test-replay")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, day string")
+    StreamBatch(ws, "s", 0).write(rows, "bronze.t", ["day"])
+    # A stop before the end of batch 0, then a compaction, then the batch again.
+    compact_table(ws, "bronze.t", "day")
+    assert ws.table("bronze.t").count() == 0
+    again = StreamBatch(ws, "s", 0)
+    assert not again.landed
+    again.write(rows, "bronze.t", ["day"])
+    again.finish()
+    compact_table(ws, "bronze.t", "day")
+    assert StreamBatch(ws, "s", 0).landed and ws.table("bronze.t").count() == 2
+
+
 def test_dedup_stream_remembers_ids_for_a_batch_of_many_days(spark):
     ws = Workspace(spark, label="test-dedup-days")
     folder, ck, day = ws.path("landing"), ws.checkpoint("dedup"), dt.timedelta(days=1)
@@ -114,16 +157,16 @@ def test_provisioning_ingest_restart_and_schema_growth(spark):
                                           "service_price": "12.50" if i % 2 else 12.5, "plan_name": "p",
                                           "event_time": "2026-06-10T00:00:00Z", **(extra or {})})
     _drop(_lines(spark, [("f1", 1, T0, ev(1)), ("f1", 2, T0, "{truncated")]), folder)
-    sample = spark.read.parquet(folder)
-    ingest_provisioning(P.line_stream(spark, folder), ws, store, sample=sample, checkpoint=ck)
-    _drop(_lines(spark, [("f2", 1, T0, ev(2, {"channel": "web"}))]), folder)
-    ingest_provisioning(P.line_stream(spark, folder), ws, store, sample=spark.read.parquet(folder), checkpoint=ck)
-    ingest_provisioning(P.line_stream(spark, folder), ws, store, sample=spark.read.parquet(folder), checkpoint=ck)
+    ingest_provisioning(P.line_stream(spark, folder), ws, store, checkpoint=ck)
+    _drop(_lines(spark, [("f2", 1, T0, ev(2, {"channel": "web", "region": "north"}))]), folder)
+    ingest_provisioning(P.line_stream(spark, folder), ws, store, checkpoint=ck)
+    ingest_provisioning(P.line_stream(spark, folder), ws, store, checkpoint=ck)
     got = {(r["file_name"], r["line_no"]): r for r in ws.table("bronze.provisioning_events").collect()}
     assert len(got) == 3
     assert got[("f1", 2)]["corrupt_record"] == "{truncated" and got[("f1", 2)]["service_id"] is None
     assert str(got[("f1", 1)]["service_price"]) == "12.50" and got[("f2", 1)]["channel"] == "web"
-    assert "channel" in store.load()
+    assert got[("f2", 1)]["region"] == "north" and got[("f1", 1)]["region"] is None
+    assert "region" in store.load()
 
 
 def test_services_stream_equals_batch_merge(spark):
