@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", rows: int = 1 << 62, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """All rows in order, in slices of at most `rows` rows and `size` bytes of text; a longer text has a slice of its own."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", rows: int = 1 << 62, size: int = SLICE_BYTES,
+                text: Callable[[pa.RecordBatch], pa.Array] | None = None) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in slices of at most `rows` rows and `size` bytes of text; a longer text has a slice of its own.
+
+    `text` gets the texts from a batch if they are no column of it.
+    """
     for batch in batches:
-        ends = np.cumsum(np.asarray(pc.binary_length(batch.column(column)).fill_null(0)), dtype=np.int64)
+        texts = text(batch) if text else batch.column(column)
+        ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)), dtype=np.int64)
         at = 0
         while at < len(batch):
             done = ends[at - 1] if at else 0

@@ -15,11 +15,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ossmill.llm.arrays import BLOCK, lower_ascii, mix, text_bytes
+from ossmill.llm.arrays import BLOCK, lower_ascii, mix, text_bytes, text_slices
 
 #: Language families. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -30,9 +30,8 @@ FAMILIES = {
 UNKNOWN = "und"
 MAX_GRAM = 3
 FEATURES = 1 << 14
-#: Labelled texts per language that training reads, and bytes of each. They bound the sample, not the scoring.
+#: Labelled texts per language that training reads, each of them whole.
 SAMPLE_PER_LANGUAGE = 400
-SAMPLE_BYTES = 4000
 
 
 def _features(data: np.ndarray) -> list[np.ndarray]:
@@ -119,17 +118,33 @@ def fit_machine(rows: np.ndarray, signs: np.ndarray, epochs: int = 60, strength:
     return weights
 
 
-def train(texts: list[str], languages: list[str]) -> Machines:
-    """Machines for every pair of families, and every pair of languages within one."""
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every text the features it has, and how often each occurs per byte."""
+    for batch in text_slices(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        grams, shares = [], []
+        for start, end in zip(offsets[:-1], offsets[1:]):
+            counts = np.zeros(FEATURES)
+            for at in range(start, end, BLOCK):
+                before = min(MAX_GRAM - 1, at - start)
+                for found in _features(data[at - before:min(end, at + BLOCK)]):
+                    counts += np.bincount(found[before:], minlength=FEATURES)
+            grams.append(np.flatnonzero(counts).astype(np.int32))
+            shares.append((counts[grams[-1]] / max(1, end - start)).astype(np.float32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("lang"), pa.array(grams, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], names=["lang", "grams", "shares"])
+
+
+def train(languages: list[str], features: list[tuple[np.ndarray, np.ndarray]]) -> Machines:
+    """Machines for every pair of families, and every pair of languages within
+    one, from each text's language and its features with their shares."""
     known = sorted(set(languages))
     if not known:
         return Machines([], [], np.zeros((0, FEATURES), dtype=np.float32))
-    data, offsets = text_bytes(pa.array(texts, pa.string()))
-    counts = [np.unique(np.concatenate(_features(data[a:b])), return_counts=True) for a, b in zip(offsets[:-1], offsets[1:])]
-    used = np.unique(np.concatenate([grams for grams, _ in counts]))
-    rows = np.zeros((len(texts), len(used)), dtype=np.float32)
-    for k, (grams, times) in enumerate(counts):
-        rows[k, np.searchsorted(used, grams)] = times / max(1, int(offsets[k + 1] - offsets[k]))
+    used = np.unique(np.concatenate([grams for grams, _ in features]))
+    rows = np.zeros((len(features), len(used)), dtype=np.float32)
+    for k, (grams, shares) in enumerate(features):
+        rows[k, np.searchsorted(used, grams)] = shares
     scale = np.sqrt(np.einsum("ij,ij->j", rows, rows) / len(rows)) + np.float32(1e-3)
     rows /= scale
     labels = np.array(languages)
@@ -155,11 +170,12 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     within = F.lit(False)
     for lang, count in counts.items():
         within = within | ((F.col(lang_col) == lang) & (spread < F.lit(min(1 << 40, int((1 << 40) * per_language * 1.5 / count) + 1))))
-    rows = labelled.where(within).select(F.col(lang_col), F.substring(text_col, 1, SAMPLE_BYTES), spread).collect()
-    rows.sort(key=lambda r: (r[0], r[2], r[1]))
-    taken: dict[str, int] = {}
-    chosen = [r for r in rows if taken.setdefault(r[0], 0) < per_language and not taken.update({r[0]: taken[r[0]] + 1})]
-    return train([r[1] for r in chosen], [r[0] for r in chosen])
+    first = Window.partitionBy("lang").orderBy("spread", "text")
+    chosen = labelled.where(within).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), spread.alias("spread")).withColumn(
+        "place", F.row_number().over(first)).where(F.col("place") <= per_language)
+    found = chosen.select("lang", "text").mapInArrow(_shares, "lang string, grams array<int>, shares array<float>").toArrow().sort_by("lang")
+    lists = zip(found.column("grams"), found.column("shares"))
+    return train(found.column("lang").to_pylist(), [(g.values.to_numpy(), x.values.to_numpy()) for g, x in lists])
 
 
 def identify(docs: DataFrame, machines: Machines, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,7 +187,7 @@ def identify(docs: DataFrame, machines: Machines, id_col: str = "doc_id", text_c
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
-        for batch in batches:
+        for batch in text_slices(batches, text=lambda b: b.column("row").field(text_col)):
             names = np.array([*own.languages, UNKNOWN], dtype=object)
             data, offsets = text_bytes(batch.column("row").field(text_col))
             if own.languages:

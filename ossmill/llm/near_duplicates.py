@@ -37,6 +37,8 @@ BANDS = 32
 BAND_ROWS = 5
 #: Texts that are sketched together; their number and a shingle's hash share 64 bits.
 TOGETHER_BITS = 10
+#: Bytes of text that are sketched together; the arrays of their shingles take up to 100 times as much.
+TOGETHER_BYTES = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> np.ndarray:
@@ -77,7 +79,7 @@ def sketches(shingles: np.ndarray, texts: int, bins: int) -> np.ndarray:
 def _describe(bands: int, rows: int):
     """Per text: the size and a 128-bit name of its shingle set, and the set's band hashes."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, rows=1 << TOGETHER_BITS):
+        for batch in text_slices(batches, rows=1 << TOGETHER_BITS, size=TOGETHER_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             shingles, n = shingle_sets(data, offsets), len(batch)
             text = (shingles >> np.uint64(64 - TOGETHER_BITS)).astype(np.int64)
@@ -102,7 +104,7 @@ def _describe(bands: int, rows: int):
 def _confirm(similar: int):
     """Keep the pairs whose full shingle sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text_u", rows=1 << TOGETHER_BITS):
+        for batch in text_slices(batches, "text_u", rows=1 << TOGETHER_BITS, size=TOGETHER_BYTES):
             left, right = (shingle_sets(*text_bytes(batch.column(c))) for c in ("text_u", "text_v"))
             both = np.sort(np.concatenate([left, right]))
             pair = lambda x: np.bincount((x >> np.uint64(64 - TOGETHER_BITS)).astype(np.int64), minlength=len(batch))

@@ -128,13 +128,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, grams: tuple[int, int]
     return settled.unionByName(repeats.whole_text(in_parts))
 
 
-def _cut(window: int):
+def _cut(window: int, whole_characters: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             row, start, n = repeats.span_arrays(batch.column("spans"))
             at = offsets[row] + start
             gone = repeats.covered(len(data), at, at + n + window - 1)
+            if whole_characters:
+                character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
+                gone = np.bincount(character[gone], minlength=int(character[-1]) + 1 if len(data) else 1)[character] > 0
             total = np.concatenate([[0], np.cumsum(gone)])
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
@@ -165,12 +168,13 @@ def remove_repeated_bytes(
     return _apply(rows.select("id", "text", *repeats.KEY), repeated_spans(rows, window, grams), window)
 
 
-def _apply(rows: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """The first column of `rows`, and what is left of their texts."""
+def _apply(rows: DataFrame, spans: DataFrame, window: int, whole_characters: bool = False) -> DataFrame:
+    """The first column of `rows`, and what is left of their texts. With
+    `whole_characters`, a character that loses a byte goes as a whole."""
     first = rows.schema[0]
     joined = rows.join(repeats.by_text(spans), repeats.KEY, "left").select(first.name, "text", "spans")
     schema = StructType([first, *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
-    return joined.mapInArrow(_cut(window), schema)
+    return joined.mapInArrow(_cut(window, whole_characters), schema)
 
 
 def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,9 +182,8 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
     spans = repeated_spans(repeats.keyed(docs, id_col, text_col))
     rows = docs.select(others.alias("others"), F.col(f"`{text_col}`").alias("text"), *repeats.row_key(id_col, text_col), F.lit(0).alias("part"))
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole)
-    return _apply(rows, spans, WINDOW).select(*(text.alias(c) if c == text_col else F.col(f"others.`{c}`") for c in docs.columns))
+    text = F.col("kept").cast("string")
+    return _apply(rows, spans, WINDOW, whole_characters=True).select(*(text.alias(c) if c == text_col else F.col(f"others.`{c}`") for c in docs.columns))
 
 
 def removal_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 #: (rule, verdict): host, then the start of a path. A rule holds for subdomains too; the longest wins.
 HOST_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 BLOCK_LABEL = "label:block"
-MIN_SUPPORT = 0.002
+#: Harmful pages that a rule needs, however many pages are labelled.
+MIN_PAGES = 20
 MIN_CONFIDENCE = 0.6
 
 
@@ -51,14 +52,16 @@ def host_rule(host: Column, path: Column, rules=HOST_RULES) -> Column:
     return found
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """tokens, confidence, support of the combinations that foretell a harmful page.
 
     `labelled` has tokens (array) and harmful (boolean). A rule goes if a part of it is at least as sure.
     """
     baskets = labelled.where("harmful is not null and size(tokens) > 0").select(
         F.when(F.col("harmful"), F.array_append("tokens", F.lit(BLOCK_LABEL))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    # The share is rounded up to pages, so half a page less keeps it exact.
+    share = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCK_LABEL))).select(
         F.array_sort("antecedent").alias("tokens"), "confidence", "support")
     less = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"), F.explode("tokens").alias("token"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ossmill.llm import url_filter
+from ossmill.llm import language_id, suffix_dedup, url_filter
 from ossmill.llm.decontaminate import find_leaks
 from ossmill.llm.language_id import held_out_predictions
 
@@ -74,6 +74,47 @@ def test_pipeline_drops_copies_from_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3]
 
 
+def test_pipeline_drops_leaking_rows_only(spark, tmp_path):
+    r = random.Random(7)
+    words = lambda n: " ".join("".join(r.choice("abcdefghij") for _ in range(r.randrange(2, 8))) for _ in range(n))
+    item, clean = words(40), words(60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, clean), (None, words(9) + " " + item), (1, item), (2, clean), (3, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("leaked", F.lit("clash")).withColumn("key", F.lit(1)).withColumn("row", F.lit(2))
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(((x.doc_id, x.text) for x in kept.collect()), key=str) == sorted([(None, clean), (2, clean), (3, None), (3, "")], key=str)
+
+
+def test_repeats_are_cut_at_whole_characters(spark):
+    r = random.Random(8)
+    words = lambda n: "".join(r.choice("äöüß€\ufffd𝄞") for _ in range(n))
+    shared = "\u00e4" + words(300) + "\u00e4"
+    # The passages begin and end with other characters that share a byte with the first and last one of `shared`.
+    own = [words(20) + "\u00e4" + shared[1:-1] + "\u00e5" + words(20), words(20) + "\u0124" + shared[1:-1] + "\u00e6" + words(20)]
+    docs = spark.createDataFrame([(1, own[0]), (2, own[1]), (3, "\ufffd alone"), (4, None), (5, "")], "doc_id long, text string")
+    got = {x.doc_id: x.text for x in suffix_dedup.without_repeated_bytes(docs).collect()}
+    assert got[3] == "\ufffd alone" and not got[4] and got[5] == ""
+    for k in (0, 1):
+        assert got[k + 1].startswith(own[k][:20]) and got[k + 1].endswith(own[k][-20:]) and len(got[k + 1]) <= 42
+
+
+def test_rules_need_a_fixed_number_of_harmful_pages(spark):
+    # Made-up pages: "few" is on 19 harmful ones and "some" on 20, among very many others.
+    rows = [(["few"], True)] * 19 + [(["some"], True)] * 20 + [([f"t{k % 50}"], False) for k in range(20_000)]
+    found = url_filter.mine_rules(spark.createDataFrame(rows, "tokens array<string>, harmful boolean"))
+    assert [x.tokens for x in found.collect()] == [["some"]]
+
+
+def test_training_reads_whole_texts(spark):
+    # Made-up texts that open with a long foreign passage.
+    foreign = "die und der das nicht mit " * 200
+    rows = [(k, foreign + "the and of with that this " * 900, "en") for k in range(20)] + [(100 + k, foreign + "die und der das nicht mit " * 900, "de") for k in range(20)]
+    machines = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, "this and that with the"), (2, "nicht mit der und das")], "doc_id long, text string")
+    assert {x.doc_id: x.lang_pred for x in language_id.identify(asked, machines).collect()} == {1: "en", 2: "de"}
+
+
 @pytest.mark.parametrize("odd", [False, True])
 def test_pipeline(spark, tmp_path, odd):
     docs = spark.read.parquet(os.path.join(DATA, "sf0.001", "documents.parquet"))
