@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ossmill.config import new_run_dir
 from ossmill.llm import decontaminate, language_id, near_duplicates, packing, suffix_dedup
+from ossmill.llm.repeats import row_key
 from ossmill.sources.tables import read_source
 
 #: Least similarity of near duplicates, in hundredths.
@@ -39,9 +40,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark text."""
-    leaks = decontaminate.find_leaks(docs, read_source(spark, data_dir, "benchmark")).select(F.col("id").alias("leaked")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    """Drop documents that contain a benchmark text. Rows are told apart by id and text, so those without an id are, too."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(whole, F.struct(*row_key("doc_id", "text")).alias("key"), F.col("text").alias("text"))
+    leaks = decontaminate.find_leaks(rows, read_source(spark, data_dir, "benchmark"), id_col="key").select(F.col("id").alias("key")).distinct()
+    return rows.join(leaks, "key", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
