@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 _WORD_START = re.compile(r" (?=\S)")
 
 #: Parts remembered per Python worker; at about 250 bytes each this bounds the memory.
-REMEMBERED_PARTS = 700_000
+REMEMBERED_PARTS = 300_000
 
 
 class TextEncoder:
