@@ -3,8 +3,6 @@ the continuous alarm consumers."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
