@@ -6,12 +6,12 @@ zero to six preceding bytes has a Krichevsky-Trofimov estimate from the counts
 of the whole training corpus, and context-tree weighting mixes the estimates of
 all depths.
 
-The tree is a table with one row per context and byte, which grows with the
-corpus. Contexts that share their nearest three bytes meet in one task, which
-weighs the deeper part of the tree; what lies above is small. Texts are taken
-in chunks: a chunk's distinct contexts are joined with the table, and come back
-to the chunk's texts with their probabilities. Contexts that only texts outside
-the training corpus have are rows with a count of zero.
+The tree is a table that grows with the corpus. Its rows are zones: all contexts
+that share their nearest three bytes, packed into one row. A zone holds the deeper
+part of the tree below it, so each is weighed by itself; what lies above is small.
+Texts are taken in chunks: a chunk's distinct contexts travel by zone, meet the
+zone's probabilities there, and come back to the chunk's texts with them. Contexts
+that only texts outside the training corpus have count zero.
 
 Beside it stands a word unigram model with add-one smoothing. The most frequent
 words, a bounded number, are looked up where the texts are read; all others
@@ -44,8 +44,16 @@ END_WORD = 0
 FREQUENT_WORDS = 1_000_000
 #: Bytes of text whose distinct contexts are looked up together.
 CHUNK_BYTES = 64 << 20
-#: Rows of the tree in one task, on average.
-TREE_ROWS = 500_000
+#: Bits of a key below its zone: the further bytes of the context, and the byte that follows.
+ZONE_BITS = 8 * (DEPTH - TOP)
+#: Contexts weighed at a time, unless one zone has more.
+SLICE_CONTEXTS = 500_000
+#: Packed contexts of all chunks in one task, on average.
+TASK_CONTEXTS = 4_000_000
+#: Stands for the whole tree where a row has the number of its chunk.
+TREE = -1
+#: One row per zone (key) and chunk.
+ZONES = "key long, chunk long, tails binary, counts binary"
 
 
 def word_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -103,6 +111,58 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[new], np.add.reduceat(counts[order], new)
 
 
+def pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value per range of numbers: their first bytes, then their second bytes, and so on, which compress well."""
+    width, sizes = values.itemsize, np.diff(np.append(starts, len(values)))
+    place = np.arange(len(values)) + np.repeat(starts * (width - 1), sizes)
+    step, raw, packed = np.repeat(sizes, sizes), values.view(np.uint8).reshape(-1, width), np.empty(len(values) * width, np.uint8)
+    for k in range(width):
+        packed[place] = raw[:, k]
+        place += step
+    offsets = np.append(starts, len(values)) * width
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]).cast(pa.binary())
+
+
+def unpack(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all values of a packed column, and how many each value has."""
+    data, offsets = text_bytes(column)
+    width = np.dtype(kind).itemsize
+    starts, sizes = offsets[:-1] // width, np.diff(offsets) // width
+    place = np.arange(len(data) // width) + np.repeat(starts * (width - 1), sizes)
+    step, raw = np.repeat(sizes, sizes), np.empty((len(place), width), np.uint8)
+    for k in range(width):
+        raw[:, k] = data[place]
+        place += step
+    return raw.reshape(-1).view(kind), sizes
+
+
+def zone_rows(keys: np.ndarray, counts: np.ndarray, chunk: int) -> pa.RecordBatch:
+    """Contexts in order, one row per zone."""
+    zones = keys >> ZONE_BITS
+    first = np.flatnonzero(_changes(zones))
+    return pa.RecordBatch.from_arrays([pa.array(zones[first]), pa.array(np.full(len(first), chunk)), pack(keys.astype(np.uint32), first), pack(counts, first)],
+                                      names=["key", "chunk", "tails", "counts"])
+
+
+def contexts_of(zones: pa.RecordBatch) -> np.ndarray:
+    """The contexts of all rows."""
+    tails, sizes = unpack(zones.column("tails"), np.uint32)
+    return np.repeat(zones.column("key").to_numpy(), sizes) << ZONE_BITS | tails
+
+
+def whole_zones(keys: np.ndarray) -> Iterator[slice]:
+    """Contexts in order, in slices that part no zone."""
+    at = 0
+    while at < len(keys):
+        to = len(keys)
+        if at + SLICE_CONTEXTS < to:
+            zone = keys[at + SLICE_CONTEXTS] >> ZONE_BITS
+            start, end = np.searchsorted(keys, [zone << ZONE_BITS, (zone + 1) << ZONE_BITS])
+            to = int(start if start > at else end)
+        yield slice(at, to)
+        at = to
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts in the training texts: of words (kind 0), and of the contexts of each chunk's texts (kind 1)."""
     words: list[np.ndarray] = []
@@ -110,9 +170,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current = 0
 
     def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), kind, np.int32)), pa.array(np.full(len(keys), current)), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))],
-            names=["kind", "chunk", "key", "n"])
+        if kind:
+            zones = zone_rows(keys, counts, current)
+            n = pa.nulls(len(zones), pa.int64())
+        else:
+            none = pa.nulls(len(keys), pa.binary())
+            zones = pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(np.full(len(keys), current)), none, none], names=["key", "chunk", "tails", "counts"])
+            n = pa.array(counts.astype(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(zones), kind, np.int32)), n, *zones.columns], names=["kind", "n", *zones.schema.names])
 
     for batch in text_slices(batches):
         chunks = batch.column("chunk").to_numpy()
@@ -194,19 +259,31 @@ def _choices(keys: np.ndarray, counts: np.ndarray):
         yield bit, place, ordered[first], zeros, ones
 
 
-def _table(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    held = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches]
-    return tuple(np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, np.int64),) * 2
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of all chunks. Rows come in the order of their zones."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        held.append((contexts_of(batch), unpack(batch.column("counts"), np.int64)[0]))
+        if sum(len(k) for k, _ in held[1:]) > max(SLICE_CONTEXTS, len(held[0][0])):
+            keys, counts = _summed(*map(np.concatenate, zip(*held)))
+            done = np.searchsorted(keys, keys[-1] >> ZONE_BITS << ZONE_BITS)  # the last zone may go on
+            if done:
+                yield zone_rows(keys[:done], counts[:done], TREE)
+            held = [(keys[done:], counts[done:])]
+    if held:
+        yield zone_rows(*_summed(*map(np.concatenate, zip(*held))), TREE)
 
 
 def _weigh_deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums for the nodes of depth TOP over the weighed nodes one deeper."""
-    keys, counts = _table(batches)
-    for _, _, nodes, zeros, ones in _choices(keys, counts) if len(keys) else []:
-        nodes, zeros, ones, below, _, _ = climb(nodes, zeros, ones, _estimate(zeros, ones), DEPTH - TOP - 1)
-        new = np.flatnonzero(_changes(nodes >> 8))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[new] >> 8), *(pa.array(np.add.reduceat(x, new)) for x in (zeros, ones, below))],
-                                         names=["node", "zeros", "ones", "below"])
+    for batch in batches:
+        all_keys, all_counts = contexts_of(batch), unpack(batch.column("counts"), np.int64)[0]
+        for part in whole_zones(all_keys):
+            for _, _, nodes, zeros, ones in _choices(all_keys[part], all_counts[part]):
+                nodes, zeros, ones, below, _, _ = climb(nodes, zeros, ones, _estimate(zeros, ones), DEPTH - TOP - 1)
+                new = np.flatnonzero(_changes(nodes >> 8))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[new] >> 8), *(pa.array(np.add.reduceat(x, new)) for x in (zeros, ones, below))],
+                                                 names=["node", "zeros", "ones", "below"])
 
 
 def weigh_top(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,19 +295,33 @@ def weigh_top(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.
 
 
 def _chances(sent):
-    """log10 probability of each byte in its context."""
-    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each chunk's contexts the log10 probability of the byte in its context. A zone of the tree comes before the chunks' rows of it."""
+    def weighed(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         tops, top_fixed, top_passed = sent.value
-        keys, counts = _table(batches)
         scores = np.zeros(len(keys))
-        for bit, place, nodes, zeros, ones in _choices(keys, counts) if len(keys) else []:
+        for bit, place, nodes, zeros, ones in _choices(keys, counts):
             fixed, passed = climb(nodes, zeros, ones, _estimate(zeros, ones), DEPTH - TOP - 1)[4:]
-            top = np.searchsorted(tops, nodes >> (8 * (DEPTH - TOP)))
+            top = np.searchsorted(tops, nodes >> ZONE_BITS)
             one = top_fixed[top] + top_passed[top] * (fixed + passed * (ones + 0.5) / (zeros + ones + 1))
             one = np.clip(one, 1e-12, 1 - 1e-12)[place]
             scores += np.log10(np.where(bit == 1, one, 1 - one))
-        for at in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + 100_000]), pa.array(scores[at:at + 100_000].astype(np.float32))], names=["key", "chance"])
+        return scores.astype(np.float32)
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = np.zeros(0, np.int64), np.zeros(0, np.float32)
+        for batch in batches:
+            of_tree = batch.column("chunk").to_numpy() == TREE
+            tree, asked = batch.filter(pa.array(of_tree)), batch.filter(pa.array(~of_tree))
+            if len(tree):
+                keys, counts = contexts_of(tree), unpack(tree.column("counts"), np.int64)[0]
+                last = np.searchsorted(known, known[-1] >> ZONE_BITS << ZONE_BITS) if len(known) else 0  # its chunks may go on
+                known = np.concatenate([known[last:], keys])
+                values = np.concatenate([values[last:], *(weighed(keys[part], counts[part]) for part in whole_zones(keys))])
+            if len(asked):
+                keys, sizes = contexts_of(asked), unpack(asked.column("tails"), np.uint32)[1]
+                found = values[np.searchsorted(known, keys)]
+                yield pa.RecordBatch.from_arrays([asked.column("key"), asked.column("chunk"), asked.column("tails"), pack(found, np.cumsum(sizes) - sizes)],
+                                                 names=["key", "chunk", "tails", "chances"])
 
     return chances
 
@@ -268,7 +359,8 @@ class Lookup:
 def _score(sent):
     def score(texts: pa.Table, contexts: pa.Table) -> pa.Table:
         frequent, counts, total = sent.value
-        chances = Lookup(contexts.column("key").to_numpy(), contexts.column("chance").to_numpy())
+        found = [(contexts_of(zones), unpack(zones.column("chances"), np.float32)[0]) for zones in contexts.to_batches()]
+        chances = Lookup(*map(np.concatenate, zip(*found)))
         scored = []
         for batch in text_slices(texts.to_batches(), size=1 << 20):
             stream, starts, words, offsets = word_stream(*text_bytes(batch.column("text")))
@@ -293,19 +385,19 @@ def _score(sent):
     return score
 
 
-def context_chances(parts: DataFrame, folder: str) -> DataFrame:
-    """key and chance (log10 probability of the byte in its context) of all contexts in `parts`, which has key and n."""
-    spark = parts.sparkSession
-    parts.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/tree")
-    tree = spark.read.schema("key long, n long").parquet(f"{folder}/tree")
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(tree.count() / TREE_ROWS))
-    dealt = tree.repartition(tasks, F.shiftright("key", 8 * (DEPTH - TOP)))
-    deep = dealt.mapInArrow(_weigh_deep, "node long, zeros double, ones double, below double")
+def context_chances(contexts: DataFrame, folder: str) -> DataFrame:
+    """The rows of `contexts` (see ZONES) with `chances`: the log10 probability of each byte in its context."""
+    spark = contexts.sparkSession
+    size = contexts.agg(F.coalesce(F.sum(F.octet_length("tails")), F.lit(0))).first()[0] // 4
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / TASK_CONTEXTS))
+    contexts.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(_merge, ZONES).write.option("compression", "zstd").parquet(f"{folder}/tree")
+    tree = spark.read.schema(ZONES).parquet(f"{folder}/tree")
+    deep = tree.mapInArrow(_weigh_deep, "node long, zeros double, ones double, below double")
     top = deep.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow()
     sent = spark.sparkContext.broadcast(weigh_top(*(top.column(c).to_numpy() for c in ("node", "zeros", "ones", "below"))))
-    dealt.mapInArrow(_chances(sent), "key long, chance float").write.parquet(f"{folder}/chances")
-    sent.unpersist()
-    return spark.read.schema("key long, chance float").parquet(f"{folder}/chances")
+    asked = contexts.withColumn("counts", F.lit(None).cast("binary"))
+    met = tree.unionByName(asked).repartition(tasks, "key").sortWithinPartitions("key", "chunk")
+    return met.mapInArrow(_chances(sent), "key long, chunk long, tails binary, chances binary")
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -321,8 +413,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     numbered = StructType([StructField("row", LongType()), StructField("chunk", LongType()), *rows.schema])
     rows.mapInArrow(_number, numbered).write.option("compression", "zstd").parquet(f"{folder}/texts")
     texts = spark.read.schema(numbered).parquet(f"{folder}/texts")
-    texts.select("chunk", "text", "held_out").mapInArrow(_count, "kind int, chunk long, key long, n long").write.partitionBy("kind").option("compression", "zstd").parquet(f"{folder}/counts")
-    counts = spark.read.schema("chunk long, key long, n long, kind int").parquet(f"{folder}/counts")
+    texts.select("chunk", "text", "held_out").mapInArrow(_count, f"kind int, n long, {ZONES}").write.partitionBy("kind").option("compression", "zstd").parquet(f"{folder}/counts")
+    counts = spark.read.schema(f"n long, {ZONES}, kind int").parquet(f"{folder}/counts")
     counts.where("kind = 0").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.schema("key long, n long").parquet(f"{folder}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -344,8 +436,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     schema = StructType([StructField("row", LongType()), rows.schema["id"], StructField("held_out", BooleanType()), StructField("n_tokens", LongType()),
                          StructField("n_known", LongType()), StructField("log_counts", DoubleType()), StructField("score", DoubleType()),
                          StructField("rare", ArrayType(LongType()))])
-    contexts = counts.where("kind = 1")
-    met = contexts.select("chunk", "key").join(context_chances(contexts.select("key", "n"), folder), "key")
+    met = context_chances(counts.where("kind = 1").select("key", "chunk", "tails", "counts"), folder)
     texts.groupBy("chunk").cogroup(met.groupBy("chunk")).applyInArrow(_score(sent), schema).write.parquet(f"{folder}/scored")
     sent.unpersist()
     scored = spark.read.schema(schema).parquet(f"{folder}/scored")

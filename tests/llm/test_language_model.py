@@ -92,3 +92,21 @@ def test_scores(spark, frequent, monkeypatch):
 
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_zones_merge_whole(monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_CONTEXTS", 3)
+    r, counts, rows = random.Random(5), collections.Counter(), []
+    for chunk in range(4):
+        own = collections.Counter(r.choice([0, 1, 1, 7]) << language_model.ZONE_BITS | r.randrange(20) << 27 for _ in range(40))
+        keys = np.array(sorted(own))
+        zones = language_model.zone_rows(keys, np.array([own[k] for k in keys]), chunk)
+        assert language_model.contexts_of(zones).tolist() == keys.tolist()
+        rows += [zones.slice(k, 1) for k in range(len(zones))]
+        counts += own
+    merged = list(language_model._merge(iter(sorted(rows, key=lambda z: z.column("key")[0].as_py()))))
+    keys = np.concatenate([language_model.contexts_of(z) for z in merged])
+    assert dict(zip(keys.tolist(), np.concatenate([language_model.unpack(z.column("counts"), np.int64)[0] for z in merged]).tolist())) == counts
+    assert [z for batch in merged for z in batch.column("key").to_pylist()] == [0, 1, 7]
+    parts = [set((keys[part] >> language_model.ZONE_BITS).tolist()) for part in language_model.whole_zones(keys)]
+    assert parts == [{0}, {1}, {7}]
