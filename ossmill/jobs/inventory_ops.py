@@ -3,17 +3,21 @@ and the circuit graph."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ossmill.jobs.network import bronze_alarm_rows
+from ossmill.jobs.network import bronze_alarm_rows, inventory_frame
+from ossmill.operators import alarms as alarm_ops
 from ossmill.operators import files as fops
 from ossmill.operators import graph
 from ossmill.operators import migration as mig
 from ossmill.operators import quality
+from ossmill.operators.compliance import config_compliance as compliance_rows
+from ossmill.operators.incidents import incident_timeline as timeline_rows
 from ossmill.operators.inventory import ELEMENT_COLUMNS
 from ossmill.plans.layers import Workspace
 from ossmill.sources.tables import Sources
@@ -35,6 +39,21 @@ def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return fops.config_change_log(Sources(spark, data_dir).device_files)
 
 
+def config_compliance(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
+    """Lines that a device's current configuration lacks and at least ``percent`` of its type's devices have."""
+    src = Sources(spark, data_dir)
+    return compliance_rows(src.device_files, inventory_frame(src), percent)
+
+
+def incident_timeline(
+    spark: SparkSession, data_dir: str, region_id: int | None = None, first_date: dt.date | None = None, last_date: dt.date | None = None
+) -> DataFrame:
+    """Alarms, tickets and configuration changes of the inventory's elements, optionally of one region or between two dates."""
+    src = Sources(spark, data_dir)
+    alarms, changes = alarm_ops.dedup_alarms(bronze_alarm_rows(src)), fops.config_change_log(src.device_files)
+    return timeline_rows(inventory_frame(src), alarms, src.trouble_tickets, changes, region_id, first_date, last_date)
+
+
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return fops.duplicate_files(Sources(spark, data_dir).device_files)
 
