@@ -14,6 +14,7 @@ from ossmill.plans.layers import Workspace
 from ossmill.sources.tables import Sources, spread
 from ossmill.sources.xml_feed import XML_ALARM_COLUMNS, parse_xml_alarms
 from ossmill.streaming import alarms as streams
+from ossmill.streaming import open_alarms as open_list
 
 MESSAGES = "alarm_messages"
 
@@ -54,6 +55,13 @@ def alarm_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operators' list of open alarms, kept by the alarm stream."""
+    ws = Workspace(spark, label="open_alarms_stream")
+    open_list.open_alarm_stream(_message_stream(spark, data_dir), ws)
+    return open_list.open_alarms(ws)
+
+
 def alarm_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, label="alarm_enrichment_stream")
     streams.enrichment_stream(_message_stream(spark, data_dir), Sources(spark, data_dir).network_elements, ws)

@@ -315,6 +315,18 @@ FROM keyed WHERE rn = 1
 UNION ALL
 SELECT *, CAST(1 AS BIGINT) AS deliveries FROM bronze WHERE alarm_id IS NULL"""
 
+OPEN_ALARMS_SQL = f"""WITH {BRONZE_CTE},
+timed AS (SELECT * FROM bronze WHERE equipment_id IS NOT NULL AND "timestamp" IS NOT NULL),
+open AS (
+  SELECT * FROM timed a
+  WHERE severity IS DISTINCT FROM 'CLEARED' AND NOT EXISTS (
+    SELECT 1 FROM timed c WHERE c.severity = 'CLEARED' AND c.equipment_id = a.equipment_id
+      AND c.alarm_type IS NOT DISTINCT FROM a.alarm_type AND c."timestamp" >= a."timestamp"))
+SELECT equipment_id, alarm_type,
+  (ARRAY['CRITICAL', 'MAJOR', 'MINOR', 'WARNING'])[min(list_position(['CRITICAL', 'MAJOR', 'MINOR', 'WARNING'], severity))] AS severity,
+  min("timestamp") AS raised_at, max("timestamp") AS last_alarm_at, count(DISTINCT alarm_id) AS alarms
+FROM open GROUP BY equipment_id, alarm_type"""
+
 ALARM_DEDUP_STREAM_SQL = f"""WITH {BRONZE_CTE},
 keyed AS (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY alarm_id ORDER BY ingestion_time) AS rn

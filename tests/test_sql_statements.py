@@ -32,6 +32,7 @@ CASES = {
     "alarm_dedup": (alarms.alarm_dedup, ref.ALARM_DEDUP_SQL),
     "alarm_dedup_stream": (alarms.alarm_dedup_stream, ref.ALARM_DEDUP_STREAM_SQL),
     "alarm_window_counts_stream": (alarms.alarm_window_counts_stream, ref.ALARM_WINDOW_COUNTS_SQL),
+    "open_alarms_stream": (alarms.open_alarms_stream, ref.OPEN_ALARMS_SQL),
     "alarm_enrichment_stream": (alarms.alarm_enrichment_stream, ref.NETWORK_EVENTS_ENRICHED_SQL),
     "element_health_stream": (alarms.element_health_stream, ref.ELEMENT_HEALTH_SQL),
     "late_alarms": (alarms.late_alarms, ref.LATE_ALARMS_SQL),
