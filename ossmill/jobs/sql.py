@@ -784,3 +784,21 @@ queue AS (
 SELECT file_id, source, queue_no, bytes_before::DECIMAL(38, 0) AS bytes_before, bytes_before::DOUBLE * 8 / 1e9 AS start_seconds,
        (bytes_before // 10800000000000)::BIGINT AS transfer_day
 FROM queue"""
+
+CUSTOMER_ERASURE_SQL = f"""WITH state AS ({SERVICES_UPSERT_SQL}),
+lines AS ({PROVISIONING_INGEST_SQL}),
+ids AS (
+    SELECT customer_id FROM state GROUP BY 1
+    HAVING bool_and(service_status IS NOT DISTINCT FROM 'TERMINATED') AND customer_id IN (SELECT customer_id FROM customers)
+),
+found AS (
+    SELECT 'customers' AS table_name, customer_id IN (FROM ids) AS erased FROM customers
+    UNION ALL SELECT 'services', customer_id IN (FROM ids) FROM services
+    UNION ALL SELECT 'trouble_tickets', customer_id IN (FROM ids) FROM trouble_tickets
+    UNION ALL SELECT 'crm_accounts', oss_customer_id__c IN (FROM ids) FROM crm_accounts
+    UNION ALL SELECT 'provisioning_events', CASE WHEN corrupt_record IS NULL THEN customer_id IN (FROM ids)
+        ELSE list_has_any(regexp_extract_all(corrupt_record, '[0-9]+'), (SELECT list(customer_id::VARCHAR) FROM ids)) END FROM lines
+)
+SELECT table_name, COUNT(*) AS rows_before, COUNT(*) FILTER (WHERE erased) AS rows_erased,
+       COUNT(*) - COUNT(*) FILTER (WHERE erased) AS rows_after
+FROM found GROUP BY 1"""

@@ -59,6 +59,14 @@ class Workspace:
     def _point(self, name: str, location: str) -> None:
         shared_files.write_text(self.spark, os.path.join(self.table_root(name), "_current"), location)
 
+    def partition_columns(self, name: str) -> list[str]:
+        """Columns that the current version of a table is partitioned by, outermost first."""
+        columns, folder = [], self.location(name)
+        while inner := next((f for f in shared_files.folder_names(self.spark, folder) if "=" in f), None):
+            columns.append(inner.split("=")[0])
+            folder = os.path.join(folder, inner)
+        return columns
+
     def schema(self, name: str) -> T.StructType | None:
         """The stored schema of a table that grows with its feed, if it is one."""
         text = shared_files.read_text(self.spark, os.path.join(self.table_root(name), "_schema"))

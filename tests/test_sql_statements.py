@@ -27,6 +27,7 @@ CASES = {
     "customer_ticket_top": (customers.customer_ticket_top, ref.CUSTOMER_TICKET_TOP_SQL),
     "revenue_rollup": (customers.revenue_rollup, ref.REVENUE_ROLLUP_SQL),
     "churn_upsell_cube": (customers.churn_upsell_cube, ref.CHURN_UPSELL_CUBE_SQL),
+    "customer_erasure": (customers.customer_erasure, ref.CUSTOMER_ERASURE_SQL),
     "service_revenue_rank": (customers.service_revenue_rank, ref.SERVICE_REVENUE_RANK_SQL),
     "bronze_alarms": (alarms.bronze_alarms, ref.BRONZE_ALARMS_SQL),
     "alarm_dedup": (alarms.alarm_dedup, ref.ALARM_DEDUP_SQL),
