@@ -6,6 +6,10 @@ of each other. So shared grams are counted in diagonal bands that overlap by
 half, bands that reach the bound are kept, and a banded alignment of the
 region confirms the match. Upper and lower case A-Z and kinds of white space
 count as equal. Texts are compared as UTF-8 bytes.
+
+A document may also hold only a part of a text, or one with many edits in one
+place. So the halves that begin at its start, its first quarter and its middle
+are searched like texts of their own, which finds any three quarters in a row.
 """
 
 from __future__ import annotations
@@ -25,8 +29,10 @@ from ossmill.llm.arrays import BLOCK, BYTE_CODES, RangeHash, lower_ascii, ragged
 GRAM = 12
 #: Edits allowed per character of a benchmark text. GRAM * EDIT_SHARE must be under 1.
 EDIT_SHARE = 0.06
+#: Fewest characters of a half that is searched by itself; shorter ones may be common phrases.
+LEAST_HALF = 40
 #: Bytes of benchmark text that tasks hold at a time. A larger benchmark takes several passes.
-PASS_BYTES = 16_000_000
+PASS_BYTES = 6_000_000
 _TABLE_BITS = 24
 
 
@@ -130,10 +136,22 @@ class BenchmarkIndex:
             yield doc, item, start, end, edits
 
 
+def with_halves(texts: list[str], least: int = LEAST_HALF) -> tuple[list[str], list[int], list[int]]:
+    """All texts, then their halves; for each the number of its text, and 0 for the whole or 1 to 3 for the quarter where a half begins."""
+    found = [(text, k, 0) for k, text in enumerate(texts)]
+    for k, text in enumerate(texts):
+        if len(text) >= 2 * least:
+            cuts = [len(text) * q // 4 for q in range(5)]
+            found += [(text[cuts[q]:cuts[q + 2]], k, q + 1) for q in range(3)]
+    return tuple(list(x) for x in zip(*found)) if found else ([], [], [])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """One row per document and benchmark text it contains: document id, item id, start, end (bytes) and edits.
+    """One row per document and benchmark text it contains: document id, item id, start, end (bytes), edits and part.
 
+    Part is 0 if the whole text was found, else 1, 2 or 3 for the half that begins at its first, second or third
+    quarter; start, end and edits are those of that part. Of several halves, the one with the fewest edits counts.
     Benchmark texts that are null or shorter than a gram match nothing, as do null documents. Repeated
     documents and items each get rows of their own. Other columns are not read.
     """
@@ -143,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     passes = max(1, math.ceil(size / PASS_BYTES))
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     schema = StructType([StructField("id", rows.schema["id"].dataType), StructField("item", items.schema["item"].dataType),
-                         *(StructField(c, LongType()) for c in ("start", "end")), StructField("edits", IntegerType())])
+                         *(StructField(c, LongType()) for c in ("start", "end")), StructField("edits", IntegerType()), StructField("part", IntegerType())])
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
         sent = spark.sparkContext.broadcast(([r["item"] for r in own], [r["text"] for r in own]))
@@ -155,14 +173,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def _match(sent, text_ids: bool):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = sent.value
-        index = BenchmarkIndex(texts)
+        searched, whole, part = with_halves(texts)
+        index = BenchmarkIndex(searched)
         for batch in text_slices(batches):
-            found = list(index.matches(*text_bytes(batch.column("text"))))
-            doc, item, start, end, edits = (list(x) for x in zip(*found)) if found else ([], [], [], [], [])
+            best: dict[tuple[int, int], tuple[bool, int, int, int, int]] = {}
+            for doc, k, start, end, edits in index.matches(*text_bytes(batch.column("text"))):
+                match = (part[k] > 0, edits, part[k], start, end)
+                best[doc, whole[k]] = min(match, best.get((doc, whole[k]), match))
+            found = [(*pair, *match[1:]) for pair, match in sorted(best.items())]
+            doc, item, edits, parts, start, end = (list(x) for x in zip(*found)) if found else ([],) * 6
             kind = pa.string() if text_ids else pa.int64()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(doc, pa.int64())), pa.array([ids[k] for k in item], kind),
-                 pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(edits, pa.int32())],
-                names=["id", "item", "start", "end", "edits"])
+                 pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(edits, pa.int32()), pa.array(parts, pa.int32())],
+                names=["id", "item", "start", "end", "edits", "part"])
 
     return match

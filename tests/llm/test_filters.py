@@ -66,6 +66,27 @@ def test_leaks(spark):
     assert find_leaks(docs.where("false"), benchmark).count() == 0
 
 
+def test_parts_of_benchmark_texts(spark):
+    r = random.Random(9)
+    words = lambda n: " ".join("".join(r.choice("abcdefghijé") for _ in range(r.randrange(2, 8))) for _ in range(n))
+    item, brief = words(40), words(40)[:79]
+    n = len(item)
+    texts = {
+        "whole": (item, 0), "no end": (item[:n * 3 // 4], 1), "no start": (item[n // 4 + 1:], 3), "middle": (item[n // 8:n * 7 // 8], 2),
+        "long word replaced": (item[:n // 8] + "x" * 30 + item[n // 8 + 30:], 3), "less than half": (item[:n // 2 - n // 16], None),
+        "half of a brief text": (brief[:40], None), "brief": (brief, 0), "clean": (words(40), None),
+    }
+    docs = spark.createDataFrame([(k, f"{words(9)}. {t}. {words(9)}") for k, (t, _) in texts.items()], "doc_id string, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, brief)], "item_id long, text string")
+    found = find_leaks(docs, benchmark).collect()
+    assert len(found) == len({x.id for x in found})
+    got = {x.id: x.part for x in found}
+    # A text without its end or its start holds two of the halves; either may be reported.
+    assert set(got) == {k for k, (_, part) in texts.items() if part is not None}
+    assert {k: got[k] for k in ("whole", "brief", "middle", "long word replaced")} == {"whole": 0, "brief": 0, "middle": 2, "long word replaced": 3}
+    assert got["no end"] in (1, 2) and got["no start"] in (2, 3)
+
+
 def test_pipeline_drops_copies_from_four_fifths(spark):
     words = [f"w{k}" for k in range(104)]  # 100 shingles; each changed word replaces five
     changed = lambda *places: " ".join("new" if k in places else w for k, w in enumerate(words))
