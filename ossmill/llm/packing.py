@@ -31,6 +31,8 @@ from ossmill.llm.tokens import encoder
 
 CAPACITY = 1024
 END_OF_TEXT = 2
+#: Bytes of text that a task encodes at a time.
+SLICE_BYTES = 2 << 20
 
 
 def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
@@ -80,7 +82,7 @@ def _cut(tokenizer_file: str, capacity: int, end_id: int):
     """Encode documents and cut them into pieces, ranked among those of equal length in this task."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, task, seen = encoder(tokenizer_file), TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
-        for batch in text_slices(batches, rows=2000):
+        for batch in text_slices(batches, rows=2000, size=SLICE_BYTES):
             ids, offsets = tokens.encode(batch.column("text"))
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
             offsets = offsets + np.arange(len(offsets))
