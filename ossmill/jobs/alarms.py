@@ -11,7 +11,7 @@ from ossmill.jobs.network import bronze_alarm_rows, inventory_frame
 from ossmill.operators import alarms as alarm_ops
 from ossmill.operators import network as net
 from ossmill.plans.layers import Workspace
-from ossmill.sources.tables import Sources, spread
+from ossmill.sources.tables import Sources, spread, stream_place
 from ossmill.sources.xml_feed import XML_ALARM_COLUMNS, parse_xml_alarms
 from ossmill.streaming import alarms as streams
 from ossmill.streaming import open_alarms as open_list
@@ -20,7 +20,7 @@ MESSAGES = "alarm_messages"
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.message_stream(spark, data_dir, file_glob=f"{MESSAGES}.parquet")
+    return streams.message_stream(spark, *stream_place(spark, data_dir, MESSAGES))
 
 
 def land_from(spark: SparkSession, folder: str, file_glob: str | None, ws: Workspace, checkpoint: str) -> DataFrame:
@@ -32,7 +32,7 @@ def land_from(spark: SparkSession, folder: str, file_glob: str | None, ws: Works
 def bronze_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alarm messages into bronze.network_events (bounded run, drained)."""
     ws = Workspace(spark, label="bronze_alarms")
-    return land_from(spark, data_dir, f"{MESSAGES}.parquet", ws, ws.checkpoint("bronze_alarms"))
+    return land_from(spark, *stream_place(spark, data_dir, MESSAGES), ws, ws.checkpoint("bronze_alarms"))
 
 
 def alarm_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

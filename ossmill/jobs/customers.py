@@ -12,7 +12,7 @@ from ossmill.plans import erasure
 from ossmill.plans.layers import Workspace
 from ossmill.plans.tables import bronze_snapshot
 from ossmill.sources.provisioning import SchemaStore
-from ossmill.sources.tables import Sources
+from ossmill.sources.tables import Sources, stream_place
 
 
 def c360_frame(src: Sources, counts: str = "true") -> DataFrame:
@@ -82,7 +82,7 @@ def land_customer_tables(spark: SparkSession, data_dir: str, ws: Workspace) -> N
         ws.overwrite(src.crm_accounts, "bronze.crm_accounts")
     if ws.location("bronze.provisioning_events") is None:
         store = SchemaStore(spark, ws.path("_schemas", "provisioning_events.json"))
-        provisioning.ingest_from(spark, data_dir, f"{provisioning.LINES}.parquet", ws, store, ws.checkpoint("provisioning_ingest"))
+        provisioning.ingest_from(spark, *stream_place(spark, data_dir, provisioning.LINES), ws, store, ws.checkpoint("provisioning_ingest"))
     customers, services, tickets = (ws.table(f"bronze.oss_{n}") for n in ("customers", "services", "trouble_tickets"))
     if ws.location("silver.services") is None:
         ws.overwrite(svc.merge_events(svc.service_state(services), ws.table("bronze.provisioning_events")), "silver.services")

@@ -17,7 +17,7 @@ from ossmill.plans import tables as tbl
 from ossmill.plans.layers import Workspace
 from ossmill.plans.transport import OutboxTransport
 from ossmill.sources import jdbc
-from ossmill.sources.tables import Sources
+from ossmill.sources.tables import Sources, stream_place
 
 log = logging.getLogger(__name__)
 
@@ -127,7 +127,7 @@ def jdbc_modulo_scan(spark: SparkSession, data_dir: str, buckets: int = 100) ->
 def compact_table(spark: SparkSession, data_dir: str, target_bytes: int = 1 << 30) -> DataFrame:
     """Land bronze alarms, then compact bronze.network_events toward ``target_bytes`` files."""
     ws = Workspace(spark, label="compact_table")
-    land_from(spark, data_dir, "alarm_messages.parquet", ws, ws.checkpoint("compact_landing"))
+    land_from(spark, *stream_place(spark, data_dir, "alarm_messages"), ws, ws.checkpoint("compact_landing"))
     return tbl.compact_table(ws, "bronze.network_events", "ingestion_date", target_bytes)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ossmill.operators import services as svc
 from ossmill.plans.layers import Workspace
 from ossmill.sources import provisioning as prov
-from ossmill.sources.tables import Sources
+from ossmill.sources.tables import Sources, stream_place
 from ossmill.streaming.provisioning import ingest_provisioning, upsert_services_stream
 
 LINES = "provisioning_events"
@@ -29,7 +29,7 @@ def provisioning_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incrementally pick up provisioning lines into bronze.provisioning_events."""
     ws = Workspace(spark, label="provisioning_ingest")
     store = prov.SchemaStore(spark, ws.path("_schemas", "provisioning_events.json"))
-    return ingest_from(spark, data_dir, f"{LINES}.parquet", ws, store, ws.checkpoint("provisioning_ingest"))
+    return ingest_from(spark, *stream_place(spark, data_dir, LINES), ws, store, ws.checkpoint("provisioning_ingest"))
 
 
 def provisioning_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ The alarm messages and provisioning lines here are made up for the tests.
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ossmill.functions.parsing import BRONZE_ALARM_COLUMNS
+from ossmill.jobs import alarms as jobs
 from ossmill.operators import alarms as A
 from ossmill.operators import services as S
 from ossmill.plans.landing import StreamBatch
@@ -144,6 +146,23 @@ def test_window_counts_stream_equals_batch_grouping(spark):
     assert sorted(got.collect()) == sorted(batch.collect())
 
 
+def test_stream_jobs_read_a_table_of_one_file_or_of_many(spark):
+    ws = Workspace(spark, label="test-places")
+    rows = [(0, i, T0, _body(f"A{i}")) for i in range(4)]
+    spark.createDataFrame([("NE-1", 1, "h", "ip", "ACTIVE")], "element_id string, region_id int, hostname string, ip_address string, operational_status string").write.parquet(
+        ws.path("many", "network_elements.parquet"))
+    for half in (rows[:2], rows[2:]):
+        _drop(_messages(spark, half), ws.path("many", "alarm_messages.parquet"))
+    _drop(_messages(spark, rows), ws.path("staged"))
+    single = next(f for f in os.listdir(ws.path("staged")) if f.endswith(".parquet"))
+    os.makedirs(ws.path("one"))
+    shutil.copy(ws.path("staged", single), ws.path("one", "alarm_messages.parquet"))
+    assert [tuple(r)[3:] for r in jobs.alarm_window_counts_stream(spark, ws.path("many")).collect()] == [(4, 0)]
+    assert jobs.alarm_enrichment_stream(spark, ws.path("many")).where("hostname = 'h'").count() == 4
+    for place in ("many", "one"):
+        assert jobs.bronze_alarms(spark, ws.path(place)).count() == 4
+
+
 def _lines(spark, items):
     return spark.createDataFrame(items, P.LINE_SCHEMA)
 
