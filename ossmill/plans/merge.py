@@ -86,7 +86,7 @@ def upsert(
     if location is None:
         ws.overwrite(staged_updates, name, [partition_col] if partition_col else ())
         return
-    current = spark.read.parquet(location)
+    current = ws.table(name)
     if partition_col is None:
         ws.overwrite(replace_keys(current, staged_updates, keys), name)
         return

@@ -227,8 +227,16 @@ def window_count_stream(
         )
     )
 
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_date", utc_date(F.col("window_start")))
+
+    if ws.location(table) is None:
+        empty = dated(ws.spark.createDataFrame([], counts.schema))
+        ws.keep_schema(table, empty.schema)
+        ws.overwrite(empty, table, ["window_date"])
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_date", utc_date(F.col("window_start")))
+        rows = dated(batch)
         upsert(ws, table, rows, ["equipment_id", "window_start"], "window_date")
 
     writer = (

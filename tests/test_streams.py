@@ -163,6 +163,14 @@ def test_stream_jobs_read_a_table_of_one_file_or_of_many(spark):
         assert jobs.bronze_alarms(spark, ws.path(place)).count() == 4
 
 
+def test_window_counts_of_no_alarms_are_an_empty_table(spark):
+    ws = Workspace(spark, label="test-no-windows")
+    _drop(_messages(spark, []), ws.path("landing"))
+    for _ in range(2):
+        streams.window_count_stream(streams.message_stream(spark, ws.path("landing")), ws)
+        assert ws.table("gold.alarm_window_counts").count() == 0
+
+
 def _lines(spark, items):
     return spark.createDataFrame(items, P.LINE_SCHEMA)
 
