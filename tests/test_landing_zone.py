@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from ossmill.plans.layers import Workspace
+from ossmill.sources.shared_files import new_empty_files
 from ossmill.streaming import landing_zone as zone
 
 
@@ -71,3 +74,19 @@ def test_a_stop_between_table_and_ledger_loses_and_repeats_nothing(spark, monkey
 def test_an_empty_drop_folder_has_an_empty_ledger(spark):
     ws = Workspace(spark, label="test-zone-empty")
     assert zone.land_drop_folder(ws, ws.path("drop")).collect() == []
+
+
+def test_a_batch_of_many_files_is_read_in_few_tasks(spark):
+    ws = Workspace(spark, label="test-zone-many")
+    drop = ws.path("drop")
+    for i in range(60):
+        _put(drop, f"legacy/d/{i} +%41é.xml", b"<alarms><alarm/></alarms>" if i % 3 else b"")
+    ledger = _ledger(zone.land_drop_folder(ws, drop))
+    assert ledger == {("XML", f"legacy/d/{i} +%41é.xml"): (25, 1, 0) if i % 3 else (0, 0, 1) for i in range(60)}
+    # One file of a table for each core and batch, not one for each few files that landed.
+    files = ws.table("bronze.network_events_xml").select("_metadata.file_path").distinct().count()
+    assert files <= 2 * spark.sparkContext.defaultParallelism
+    # Files that are in the ledger are not looked at again, one by one.
+    entered = ws.table(zone.LEDGER).select(F.concat(F.lit(f"file:{drop}/"), "path").alias("path"))
+    assert new_empty_files(spark, drop, entered) == []
+    assert len(new_empty_files(spark, drop, entered.where("size_bytes > 0"))) == 20
