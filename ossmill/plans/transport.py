@@ -31,7 +31,10 @@ class HttpTransport:
 
 
 class OutboxTransport:
-    """Write each request body to ``folder/<idempotency key>.json``.
+    """Write each request body to ``folder/<start of the key>/<idempotency key>.json``.
+
+    A folder takes one new file at a time, so that many senders would wait for
+    each other in a single one.
 
     Answers 201 when the key is new and 200 when it was already delivered, as
     an upsert API would. With ``closed=True`` every request is refused with
@@ -46,7 +49,8 @@ class OutboxTransport:
         if self.closed:
             return 503, "outbox closed"
         key = headers.get("Idempotency-Key") or hashlib.sha256(body).hexdigest()
-        store, folder = fs.FileSystem.from_uri(self.folder)
+        store, root = fs.FileSystem.from_uri(self.folder)
+        folder = f"{root}/{key[:2]}"
         store.create_dir(folder, recursive=True)
         target = f"{folder}/{key}.json"
         existed = store.get_file_info(target).type != fs.FileType.NotFound

@@ -6,6 +6,7 @@ All rows in this file are made up for the tests.
 import datetime as dt
 import json
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -430,6 +431,12 @@ def test_only_valid_input_is_parsed(spark):
     assert [r[0] for r in details.select(alarm_value(F.col("d"))).collect()] == [None, None, 1.5, 2.0, None, -300.0]
 
 
+def test_alarm_messages_are_parsed_once(spark):
+    messages = spark.createDataFrame([(b"{}", T0)], "body binary, enqueued_time timestamp")
+    plan = A.bronze_alarms(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(set(re.findall(r"from_json\((\w+)\(", plan))) == 1
+
+
 def test_silent_element_is_an_anomaly(spark):
     day = dt.timedelta(days=1)
     rows = [alarm(f"{e}{d}{k}", e, T0 + d * day) for e in ("NE-1", "NE-2") for d in range(3) for k in range(30) if (e, d) != ("NE-2", 2)]

@@ -6,6 +6,7 @@ Rows built in this file are made up for the tests.
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ossmill.plans import exports as X
 from ossmill.plans import tables as tbl
 from ossmill.plans.layers import Workspace
 from ossmill.plans.refresh import run_full_refresh
+from ossmill.plans.transport import OutboxTransport
 from tests.conftest import SF
 
 
@@ -52,6 +54,16 @@ def test_extracts_read_back_equal(spark):
     assert sorted(spark.read.parquet(os.path.join(folder, "b")).collect()) == sorted(b.collect())
 
 
+def test_outbox_spreads_records_over_folders():
+    folder = tempfile.mkdtemp(prefix="ossmill-outbox-")
+    bodies = [f"record {k}".encode() for k in range(200)]
+    assert {OutboxTransport(folder)("", b, {}, 1)[0] for b in bodies} == {201}
+    assert {OutboxTransport(folder)("", b, {}, 1)[0] for b in bodies} == {200}
+    files = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names]
+    assert sorted(open(f, "rb").read() for f in files) == sorted(bodies)
+    assert max(Counter(map(os.path.dirname, files)).values()) < 20
+
+
 def test_failed_refresh_logs_failure_and_stops(spark):
     empty = tempfile.mkdtemp(prefix="ossmill-empty-")
     ws = Workspace(spark, label="test-refresh")
