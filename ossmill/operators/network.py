@@ -96,30 +96,35 @@ def network_events_enriched(
     per salt, so one noisy element never lands in one join task, whether or
     not adaptive skew handling is on. ``hot`` ({id: rows}, or a list of ids)
     only steers distribution; when omitted it is counted from ``alarms``.
-    On a streaming frame each micro-batch is joined as a whole.
+    On a streaming frame each micro-batch is joined as a whole. Categories and
+    values are found before the join, once per alarm and not once per element row.
     """
     attrs = elements.where(F.col("element_id").isNotNull()).select(
         F.col("element_id").alias("__eid"), *ELEMENT_ATTRS
     )
     plain = alarms.isStreaming
+    rated = with_category(alarms)
     salts = {} if plain else salt_counts(hot_key_counts(alarms, "equipment_id") if hot is None else hot, rows_per_task)
     if not salts:
-        joined = alarms.join(attrs, alarms["equipment_id"] == attrs["__eid"], "left").drop("__eid")
-        return with_category(joined).select(*ENRICHED_COLUMNS)
-    per_key = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
+        return rated.join(attrs, rated["equipment_id"] == attrs["__eid"], "left").select(*ENRICHED_COLUMNS)
+
+    def salts_of(key: F.Column) -> F.Column:
+        """Salts of a hot key, else NULL. Keys with equally many are looked up as a set, whose cost does not grow with their number."""
+        counts = {n: [k for k in salts if salts[k] == n] for n in sorted(set(salts.values()))}
+        return F.coalesce(*[F.when(key.isin(keys), F.lit(n)) for n, keys in counts.items()])
+
     spread_key = F.xxhash64("alarm_id", "timestamp", "ingestion_time", "details")
-    n_alarm = per_key[F.col("equipment_id")]
-    salted = alarms.withColumn(
+    n_alarm = salts_of(F.col("equipment_id"))
+    salted = rated.withColumn(
         "__salt", F.when(n_alarm.isNotNull(), F.pmod(spread_key, n_alarm)).otherwise(F.lit(0)).cast("long")
     )
-    n_elem = per_key[F.col("__eid")]
+    n_elem = salts_of(F.col("__eid"))
     copies = F.when(n_elem.isNotNull(), F.sequence(F.lit(0).cast("long"), (n_elem - 1).cast("long"))).otherwise(
         F.array(F.lit(0).cast("long"))
     )
     salted_attrs = attrs.withColumn("__esalt", F.explode(copies))
     cond = (F.col("equipment_id") == F.col("__eid")) & (F.col("__salt") == F.col("__esalt"))
-    joined = salted.join(salted_attrs, cond, "left").drop("__eid", "__salt", "__esalt")
-    return with_category(joined).select(*ENRICHED_COLUMNS)
+    return salted.join(salted_attrs, cond, "left").select(*ENRICHED_COLUMNS)
 
 
 def alarm_stats_per_equipment(alarms: DataFrame) -> DataFrame:

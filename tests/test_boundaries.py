@@ -437,6 +437,15 @@ def test_alarm_messages_are_parsed_once(spark):
     assert len(set(re.findall(r"from_json\((\w+)\(", plan))) == 1
 
 
+def test_alarms_are_rated_before_they_meet_elements(spark):
+    alarms = spark.createDataFrame([alarm("a1", "NE-1", T0)], ALARM_SCHEMA)
+    elements = spark.createDataFrame([element("NE-1"), element("NE-1")], ELEMENT_SCHEMA)
+    for hot in ([], ["NE-1"]):
+        rows = N.network_events_enriched(alarms, elements, hot)
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert rows.count() == 2 and "get_json_object" not in plan.split("Join")[0] and "get_json_object" in plan
+
+
 def test_silent_element_is_an_anomaly(spark):
     day = dt.timedelta(days=1)
     rows = [alarm(f"{e}{d}{k}", e, T0 + d * day) for e in ("NE-1", "NE-2") for d in range(3) for k in range(30) if (e, d) != ("NE-2", 2)]
