@@ -65,7 +65,11 @@ def merge_events(state: DataFrame, events: DataFrame) -> DataFrame:
     takes a later batch's event when its key is larger. Services first seen
     in events become rows whose activated_at is their earliest event_time.
     """
-    ev = latest_events(valid_events(events))
+    return merge_latest(state, latest_events(valid_events(events)))
+
+
+def merge_latest(state: DataFrame, ev: DataFrame) -> DataFrame:
+    """`merge_events` for events that are reduced to `latest_events` already."""
     j = state.alias("s").join(ev.alias("e"), "service_id", "full_outer")
     has_state = F.col("s._new").isNotNull()
     has_event = F.col("e.key").isNotNull()

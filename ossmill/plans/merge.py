@@ -1,10 +1,10 @@
 """Upserts into Parquet layer tables.
 
 Parquet has no MERGE, so an upsert is: read the target's touched partitions,
-drop rows whose key is in the update set, add the updates, stage the result,
-then replace only those partitions (dynamic partition overwrite). The stage
-keeps the job from overwriting files it is reading. Unpartitioned targets are
-rewritten whole into a new version and swapped in.
+drop rows whose key is in the update set, add the updates, then replace only
+those partitions (dynamic partition overwrite), once all of their new files
+are written. Unpartitioned targets are rewritten whole into a new version and
+swapped in.
 """
 
 from __future__ import annotations
@@ -45,21 +45,16 @@ def touched_partitions(table: DataFrame, touched: DataFrame, column: str) -> Dat
 
 def replace_partitions(ws: Workspace, name: str, rows: DataFrame, partition_col: str) -> None:
     """Replace the partitions of table ``name`` that ``rows`` touch with ``rows``
-    (created when absent). ``rows`` are staged first, so they may be computed
-    from the table itself."""
+    (created when absent). ``rows`` may be computed from the table itself: a
+    dynamic overwrite swaps partitions in only after all rows are written."""
     spark = ws.spark
-    stage = os.path.join(ws.table_root(name), f"stage-{uuid.uuid4().hex[:12]}")
-    rows.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-    staged = spark.read.parquet(stage)
-    if staged.isEmpty():
-        return
     location = ws.location(name)
     if location is None:
-        ws.overwrite(staged.select(*rows.columns), name, [partition_col])
+        if not rows.isEmpty():
+            ws.overwrite(rows, name, [partition_col])
         return
     (
-        staged.select(*rows.columns)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(location)

@@ -3,15 +3,19 @@ per-batch service upserts."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ossmill.operators.services import merge_events, service_state, valid_events
+from ossmill.operators.services import latest_events, merge_latest, service_state, valid_events
 from ossmill.plans.landing import LANDING, StreamBatch, create_table, stream_id
 from ossmill.plans.layers import Workspace
 from ossmill.plans.merge import replace_partitions, touched_partitions
 from ossmill.sources.provisioning import SchemaStore, evolve_fields, parse_lines
+from ossmill.sources.tables import spread
 from ossmill.streaming.alarms import LANDING_TRIGGER, _finish, _trigger
 
 
@@ -70,19 +74,21 @@ def upsert_services_stream(
 
     The table is seeded from ``services`` on first use and partitioned by a
     hash bucket of service_id; a batch reads and rewrites only the buckets
-    of the services it mentions. The merge is idempotent, so a replayed
+    of the services it mentions. Its lines are parsed once, on all cores, and
+    kept as one row per service. The merge is idempotent, so a replayed
     batch changes nothing.
     """
+    bucket = state_bucket(F.col("service_id"), buckets).alias("_bucket")
     if ws.location(table) is None:
-        seed = service_state(services).withColumn("_bucket", state_bucket(F.col("service_id"), buckets))
-        ws.overwrite(seed, table, ["_bucket"])
+        ws.overwrite(service_state(services).select("*", bucket).hint("rebalance", "_bucket"), table, ["_bucket"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = parse_lines(batch)
-        touched = valid_events(events).select(state_bucket(F.col("service_id"), buckets).alias("_bucket"))
-        current = touched_partitions(ws.table(table), touched, "_bucket").drop("_bucket")
-        merged = merge_events(current, events).withColumn("_bucket", state_bucket(F.col("service_id"), buckets))
-        replace_partitions(ws, table, merged, "_bucket")
+        folder = os.path.join(ws.table_root(table), f"batch-{uuid.uuid4().hex[:12]}")
+        latest = latest_events(valid_events(parse_lines(spread(batch))))
+        latest.write.parquet(folder)
+        latest = ws.spark.read.schema(latest.schema).parquet(folder)
+        current = touched_partitions(ws.table(table), latest.select(bucket), "_bucket").drop("_bucket")
+        replace_partitions(ws, table, merge_latest(current, latest).select("*", bucket).hint("rebalance", "_bucket"), "_bucket")
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or ws.checkpoint(table))
     return _finish(_trigger(writer, available_now, processing_time).start(), available_now)

@@ -23,8 +23,8 @@ from ossmill.operators.quantiles import lower_median
 from ossmill.operators.sequence import with_previous_value, with_trailing_count
 from ossmill.plans import exports as X
 from ossmill.plans.layers import Workspace
-from ossmill.plans.merge import touched_partitions
-from ossmill.sources import jdbc
+from ossmill.plans.merge import replace_partitions, touched_partitions
+from ossmill.sources import jdbc, shared_files
 from ossmill.sources.xml_feed import parse_xml_alarms
 
 UTC = dt.timezone.utc
@@ -466,6 +466,15 @@ def test_upserts_filter_by_the_touched_partitions(spark):
     assert "p#" in some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_partitions_are_replaced_by_one_write(spark):
+    ws = Workspace(spark, label="test-replace")
+    table = ws.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "id int, p string"), "silver.replaced", ["p"])
+    replace_partitions(ws, "silver.replaced", table.where("p = 'a'").select((F.col("id") + 10).alias("id"), "p"), "p")
+    assert sorted(tuple(r) for r in ws.table("silver.replaced").collect()) == [(2, "b"), (11, "a")]
+    version = ws.location("silver.replaced").rsplit("/", 1)[1]
+    assert shared_files.folder_names(spark, ws.table_root("silver.replaced")) == ["_current", version]
+
+
 def test_xml_with_text_after_the_root_gives_no_alarms(spark):
     good = "<alarms><alarm><alarm_id>A1</alarm_id></alarm></alarms>"
     docs = spark.createDataFrame([("good", good + "\n"), ("text after", good + " more"), ("none", None)], "file_name string, xml_text string")
