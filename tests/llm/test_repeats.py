@@ -3,7 +3,9 @@
 import collections
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,15 @@ def test_repeated_rows_and_ids(spark):
     empty = docs.where("false")
     assert suffix_dedup.removal_report(empty).count() == 0
     assert passage_dedup.removal_report(empty).count() == 0
+
+
+def test_cutting_takes_memory_for_a_few_texts_only():
+    texts = ["made up " * 500] * 2000
+    spans = pa.array([[{"start": 0, "n": 50}]] * len(texts), pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32())])))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), spans], names=["id", "text", "spans"])
+    tracemalloc.start()
+    rows = sum(len(cut) for cut in suffix_dedup._cut(400, whole_characters=True)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 80 << 20
