@@ -19,6 +19,8 @@ from ossmill.sources.tables import read_source
 
 #: Least similarity of near duplicates, in hundredths.
 SIMILAR = 80
+#: Words of the shortest passage that is cut where it occurs more than once.
+PASSAGE_WORDS = 51
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,9 +36,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long strings that occur more than once. Documents of which nothing is left go."""
-    cut = suffix_dedup.without_repeated_bytes(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where(F.length(F.trim("text")) > 0)
+    """Cut long strings and passages of over 50 words that occur more than once. Documents of which no word is left go."""
+    cut = suffix_dedup.without_repeated_bytes(docs, words=PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

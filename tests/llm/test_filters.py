@@ -120,6 +120,19 @@ def test_repeats_are_cut_at_whole_characters(spark):
         assert got[k + 1].startswith(own[k][:20]) and got[k + 1].endswith(own[k][-20:]) and len(got[k + 1]) <= 42
 
 
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    r = random.Random(9)
+    words = lambda n: " ".join("".join(r.choice("abcdefghijklmn") for _ in range(5)) for _ in range(n))
+    own, passage, shorter = [words(20) for _ in range(6)], words(51), words(50)
+    assert len(passage) < suffix_dedup.WINDOW
+    rows = [(1, f"{own[0]}\n{passage}\n{own[1]}"), (2, f"{own[2]} é {passage.replace(' ', '  ', 3)}"), (3, f"{shorter} {own[3]}"),
+            (4, f"{own[4]} {shorter}"), (5, f"\n{passage}\n"), (6, None), (7, own[5])]
+    docs = spark.createDataFrame([(k, t, len(t or "")) for k, t in rows], "doc_id long, text string, n_chars int")
+    got = {x.doc_id: (x.text, x.n_chars) for x in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    texts = {1: f"{own[0]}\n\n{own[1]}", 2: f"{own[2]} é ", 3: rows[2][1], 4: rows[3][1], 7: own[5]}
+    assert got == {k: (t, len(t)) for k, t in texts.items()}
+
+
 def test_rules_need_a_fixed_number_of_harmful_pages(spark):
     # Made-up pages: "few" is on 19 harmful ones and "some" on 20, among very many others.
     rows = [(["few"], True)] * 19 + [(["some"], True)] * 20 + [([f"t{k % 50}"], False) for k in range(20_000)]
